@@ -200,16 +200,57 @@ def exact_quartiles(bronze: DataFrame) -> DataFrame:
     )
 
 
-def approx_quartiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles from Spark's mergeable quantile sketch; rank error at most n / accuracy."""
-    long = channel_values(bronze)
-    stats = long.groupBy("ReadingType", "channel").agg(
+MAX_QUANTILE_GROUPS = 1_000
+
+
+def approx_quantiles(
+    long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10_000
+) -> DataFrame:
+    """Approximate quantiles of ``value`` per group, aimed at the nearest rank.
+
+    Spark's sketch answers rank ceil(p * n); to land on the rank nearest
+    p * n instead, a first pass counts each group (a handful of rows reach
+    the driver) and the second pass asks every group's own sketch for the
+    adjusted probability.  Memory per group stays bounded by the sketch
+    size, whatever the row count; the rank error is at most n / accuracy
+    plus one half.
+    """
+    counted = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).limit(MAX_QUANTILE_GROUPS + 1).collect()
+    if len(counted) > MAX_QUANTILE_GROUPS:
+        raise ValueError(f"more than {MAX_QUANTILE_GROUPS} quantile groups")
+    if not counted:
+        key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in long.select(*keys).schema.fields)
+        return long.sparkSession.createDataFrame([], f"{key_schema}, n bigint, p double, q double")
+    # Every group's sketch answers the adjusted probabilities of all groups
+    # (a constant list); each group then keeps its own slice.
+    all_adjusted: list[float] = []
+    offset = None
+    for gi, row in enumerate(counted):
+        n = row["n"]
+        all_adjusted += [(max(1, int(p * n + 0.5)) - 0.5) / n for p in probs]
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & (F.col(k) == F.lit(row[k]))
+        start = F.lit(gi * len(probs))
+        offset = F.when(cond, start) if offset is None else offset.when(cond, start)
+    sketched = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILE_PROBS]), accuracy).alias("q"),
+        F.percentile_approx("value", F.array(*[F.lit(a) for a in all_adjusted]), accuracy).alias("qs"),
     )
-    return stats.select(
-        "ReadingType", "channel", "n",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+    return (
+        sketched.withColumn("offset", offset)
+        .select(*keys, "n", "offset", "qs", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "p"))
+        .select(*keys, "n", "p", F.col("qs")[F.col("offset") + F.col("i")].alias("q"))
+    )
+
+
+def approx_quartiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles per class and channel from bounded-memory quantile sketches."""
+    q = approx_quantiles(channel_values(bronze), ["ReadingType", "channel"], QUARTILE_PROBS, accuracy)
+    return q.groupBy("ReadingType", "channel", "n").agg(
+        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
+        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
+        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
     )
 
 
@@ -236,16 +277,9 @@ def box_outlier_rows(bronze: DataFrame) -> DataFrame:
 
 
 def approx_channel_deciles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate deciles per class and channel; rank error at most n / accuracy."""
-    long = channel_values(bronze)
-    stats = long.groupBy("ReadingType", "channel").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", F.array(*[F.lit(p) for p in DECILE_PROBS]), accuracy).alias("q"),
-    )
-    p_arr = F.array(*[F.lit(p) for p in DECILE_PROBS])
-    return stats.select("ReadingType", "channel", "n", F.posexplode(p_arr).alias("i", "p"), "q").select(
-        "ReadingType", "channel", "p", F.col("q")[F.col("i")].alias("q"), "n"
-    )
+    """Approximate deciles per class and channel from bounded-memory sketches."""
+    q = approx_quantiles(channel_values(bronze), ["ReadingType", "channel"], DECILE_PROBS, accuracy)
+    return q.select("ReadingType", "channel", "p", "q", "n")
 
 
 # ---------------------------------------------------------------------------

@@ -58,10 +58,10 @@ def test_approx_box_stats_follow_from_quartiles(spark, sf001):
     assert len(got) == 16
     for _, r in got.iterrows():
         values = sorted(long[(long.ReadingType == r.ReadingType) & (long.channel == r.channel)]["value"])
-        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+        for p, q in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
             assert _rank_ok(values, q, p, 0.01)
-        lf = r.q1 - 1.5 * (r.q3 - r.q1)
-        uf = r.q3 + 1.5 * (r.q3 - r.q1)
+        lf = r["q1"] - 1.5 * (r["q3"] - r["q1"])
+        uf = r["q3"] + 1.5 * (r["q3"] - r["q1"])
         assert r.lower_whisker == min(v for v in values if v >= lf)
         assert r.upper_whisker == max(v for v in values if v <= uf)
         assert r.n_outliers == sum(1 for v in values if v < lf or v > uf)
