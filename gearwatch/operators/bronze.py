@@ -14,6 +14,7 @@ before the shuffle and cannot overload one task.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark import StorageLevel
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from gearwatch import CHANNELS, CLASSES
 from gearwatch.functions import clean_label, utc_date
+from gearwatch.functions.expressions import MICROS_PER_DAY
 from gearwatch.session import list_subdirs, path_exists
 from gearwatch.sources.tables import READING_SCHEMA, ChannelBounds
 
@@ -141,11 +143,12 @@ class DailyBronzeMerge:
                 days.append(name[len("day="):])
         return days
 
+    def _snapshot(self, day: str) -> DataFrame:
+        return self.spark.read.schema(READING_SCHEMA).parquet(os.path.join(self.state_dir, f"day={day}"))
+
     def state(self) -> DataFrame | None:
         days = self.committed_days()
-        if not days:
-            return None
-        return self.spark.read.schema(READING_SCHEMA).parquet(os.path.join(self.state_dir, f"day={days[-1]}"))
+        return self._snapshot(days[-1]) if days else None
 
     @staticmethod
     def batch_days(raw: DataFrame) -> list[str]:
@@ -153,24 +156,37 @@ class DailyBronzeMerge:
         rows = raw.select(utc_date(F.col("ingest_ts")).alias("d")).distinct().orderBy("d").collect()
         return [r["d"].isoformat() for r in rows]
 
-    def apply(self, raw: DataFrame, day: str) -> None:
-        """Merge one day's batch into the latest snapshot and commit it."""
-        batch = raw.select(*READING_COLUMNS).filter(utc_date(F.col("ingest_ts")) == F.lit(day).cast("date"))
-        current = self.state()
-        merged_input = batch if current is None else current.unionByName(batch)
+    def apply(self, raw: DataFrame, day: str, base_day: str | None = None) -> None:
+        """Merge one day's batch into the snapshot of ``base_day`` and commit it as ``day``.
+
+        The day is selected by an ingest_ts range, which the Parquet reader
+        uses to skip row groups of other days.
+        """
+        start_us = (datetime.date.fromisoformat(day) - datetime.date(1970, 1, 1)).days * MICROS_PER_DAY
+        day_rows = raw.select(*READING_COLUMNS).filter(
+            (F.col("ingest_ts") >= F.timestamp_micros(F.lit(start_us)))
+            & (F.col("ingest_ts") < F.timestamp_micros(F.lit(start_us + MICROS_PER_DAY)))
+        )
+        merged_input = day_rows if base_day is None else self._snapshot(base_day).unionByName(day_rows)
         merged = latest_by(merged_input, "reading_id", ["ingest_ts"])
         merged.write.mode("overwrite").parquet(os.path.join(self.state_dir, f"day={day}"))
 
     def run(self, raw: DataFrame, stop_after: int | None = None) -> list[str]:
-        """Apply every day not yet committed, in day order; return the days applied."""
-        done = set(self.committed_days())
+        """Apply every day after the last committed one, in day order; return the days applied.
+
+        Re-running after a stop resumes at the first day without a committed
+        snapshot; days already committed are never applied again.
+        """
+        committed = self.committed_days()
+        last = committed[-1] if committed else None
         applied = []
         for day in self.batch_days(raw):
-            if day in done:
+            if last is not None and day <= last:
                 continue
             if stop_after is not None and len(applied) >= stop_after:
                 break
-            self.apply(raw, day)
+            self.apply(raw, day, last)
+            last = day
             applied.append(day)
         return applied
 

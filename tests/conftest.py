@@ -61,14 +61,32 @@ def duck(data_dir: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _normalise(pdf):
+    """Timestamps as naive UTC, dates as timestamps, so both engines compare alike."""
+    import datetime
+
+    import pandas as pd
+
+    out = pdf.copy()
+    for c in out.columns:
+        col = out[c]
+        if isinstance(col.dtype, pd.DatetimeTZDtype):
+            out[c] = col.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
+        elif col.dtype.kind == "M":
+            out[c] = col.astype("datetime64[us]")
+        elif col.dtype == object and col.map(lambda v: isinstance(v, datetime.date)).any():
+            out[c] = pd.to_datetime(col).astype("datetime64[us]")
+    return out
+
+
 def assert_frames_match(spark_pdf, oracle_pdf, keys: list[str], tol: float = 1e-9) -> None:
     """Same columns, same rows (by key), numbers equal within a tolerance."""
     import pandas as pd
 
     assert list(spark_pdf.columns) == list(oracle_pdf.columns)
     assert len(spark_pdf) == len(oracle_pdf)
-    a = spark_pdf.sort_values(keys, na_position="first").reset_index(drop=True)
-    b = oracle_pdf.sort_values(keys, na_position="first").reset_index(drop=True)
+    a = _normalise(spark_pdf).sort_values(keys, na_position="first").reset_index(drop=True)
+    b = _normalise(oracle_pdf).sort_values(keys, na_position="first").reset_index(drop=True)
     for c in a.columns:
         x, y = a[c], b[c]
         if x.dtype.kind in "fi" and y.dtype.kind in "fi":
