@@ -76,6 +76,8 @@ def _normalise(pdf):
             out[c] = col.astype("datetime64[us]")
         elif col.dtype == object and col.map(lambda v: isinstance(v, datetime.date)).any():
             out[c] = pd.to_datetime(col).astype("datetime64[us]")
+        elif col.dtype == object and col.map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any():
+            out[c] = col.map(lambda v: None if v is None else [str(x) for x in v])
     return out
 
 
