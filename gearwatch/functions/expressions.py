@@ -83,3 +83,15 @@ def utc_date(ts: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, as a double with microsecond precision."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1e6)
+
+
+def with_evaluated_once(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    The optimizer substitutes a projected expression into every filter and
+    projection that references it; for an expensive expression such as
+    ``from_json`` with many field references that means many evaluations
+    per row.  A one-element ``explode`` is a generator, which filters are
+    not pushed through, so the value is computed once and reused.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

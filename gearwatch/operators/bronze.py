@@ -30,16 +30,20 @@ from gearwatch.sources.tables import READING_SCHEMA, ChannelBounds
 READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
 
 
-def latest_by(df: DataFrame, key: str | list[str], order: list[str], columns: list[str] | None = None) -> DataFrame:
-    """One row per key: the row with the largest ``order`` tuple.
+def latest_by(
+    df: DataFrame, key: str | list[str], order: list[str], columns: list[str] | None = None, earliest: bool = False
+) -> DataFrame:
+    """One row per key: the row with the largest (or, with ``earliest``, smallest) ``order`` tuple.
 
     Rows that tie on the whole order tuple must be identical; the job then
-    keeps any of them.
+    keeps any of them.  The pick is an aggregate with a map-side partial
+    step, so a key with very many rows is reduced before the shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = columns or df.columns
     ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
+    pick = F.min_by if earliest else F.max_by
+    picked = df.groupBy(*keys).agg(pick(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row"))
     return picked.select("_row.*")
 
 

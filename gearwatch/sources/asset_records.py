@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearwatch.functions import parse_number
+from gearwatch.functions.expressions import with_evaluated_once
 
 _S = T.StringType()
 
@@ -110,7 +111,7 @@ def parse_record_date(c: Column) -> Column:
 
 
 def _with_parsed(records: DataFrame) -> DataFrame:
-    return records.withColumn("_r", F.from_json(F.col("record"), RECORD_SCHEMA, STRICT_JSON))
+    return with_evaluated_once(records, "_r", F.from_json(F.col("record"), RECORD_SCHEMA, STRICT_JSON))
 
 
 def _is_blank(records_col: Column) -> Column:
@@ -184,7 +185,7 @@ def _date_sql(path: str) -> str:
     return f"coalesce(CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE), CAST(try_strptime({us}, '%m/%d/%Y') AS DATE))"
 
 
-PARSED_RECORDS_CTE_SQL = f"""
+PARSED_RECORDS_CTE_SQL = rf"""
 WITH parsed_records AS (
   SELECT record_id, asset_id, updated_ts, CAST(record AS JSON) AS j
   FROM asset_records
