@@ -88,3 +88,35 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas-backed operators).
+
+    The package is zipped once per application into the shared work folder
+    and added with ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = work_dir(spark, "python")
+    jvm_path, fs = _fs_path(spark, folder)
+    fs.mkdirs(jvm_path)
+    local_zip = os.path.join(folder, "gearwatch.zip")
+    if local_zip.startswith("file:"):
+        local_zip = local_zip[len("file:"):]
+    os.makedirs(os.path.dirname(local_zip), exist_ok=True)
+    with zipfile.ZipFile(local_zip, "w") as z:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(local_zip)
+    _shipped.add(app)
