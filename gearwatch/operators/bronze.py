@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gearwatch import CHANNELS, CLASSES
 from gearwatch.functions import clean_label, utc_date
 from gearwatch.functions.expressions import MICROS_PER_DAY
-from gearwatch.session import list_subdirs, path_exists
+from gearwatch.session import committed_subdirs
 from gearwatch.sources.tables import READING_SCHEMA, ChannelBounds
 
 READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
@@ -126,33 +126,53 @@ def land_bronze(
 class DailyBronzeMerge:
     """Merge raw readings into a bronze table one UTC ingest day at a time.
 
-    The table keeps, per reading_id, the latest version seen so far, valid
-    or not; the bronze view shows the valid ones.  Each applied day is
-    committed as a complete snapshot folder ``state/day=YYYY-MM-DD`` with a
-    success marker, so a stopped run resumes at the first day without a
-    committed snapshot, and re-applying a day merges to identical content
-    (a row replaces the stored one only when its ingest_ts is later).
+    Applying a day writes that day's rows, as read, to ``applied/day=D``
+    (overwriting only that folder) with a success marker, so the cost of a
+    day is the size of its batch.  The table per reading_id is the latest
+    version over all applied days, valid or not; the bronze view shows the
+    valid ones and the quarantine the invalid ones.  Every
+    ``compact_every`` days, and at the end of a run, the merged table is
+    materialised as ``snapshots/upto=D`` so that reads only merge the days
+    applied since the last snapshot.
+
+    Taking the latest version is associative and idempotent: re-applying a
+    day rewrites identical rows and changes nothing, and a stopped run
+    resumes at the first day without a committed folder.
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str, bounds: ChannelBounds):
+    def __init__(self, spark: SparkSession, table_dir: str, bounds: ChannelBounds, compact_every: int = 7):
         self.spark = spark
         self.table_dir = table_dir
         self.bounds = bounds
-        self.state_dir = os.path.join(table_dir, "state")
+        self.compact_every = compact_every
+        self.applied_dir = os.path.join(table_dir, "applied")
+        self.snapshot_dir = os.path.join(table_dir, "snapshots")
+
+    def _committed(self, folder: str, prefix: str) -> list[str]:
+        return committed_subdirs(self.spark, folder, prefix)
 
     def committed_days(self) -> list[str]:
-        days = []
-        for name in list_subdirs(self.spark, self.state_dir):
-            if name.startswith("day=") and path_exists(self.spark, os.path.join(self.state_dir, name, "_SUCCESS")):
-                days.append(name[len("day="):])
-        return days
+        return self._committed(self.applied_dir, "day=")
 
-    def _snapshot(self, day: str) -> DataFrame:
-        return self.spark.read.schema(READING_SCHEMA).parquet(os.path.join(self.state_dir, f"day={day}"))
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(READING_SCHEMA).parquet(folder)
 
     def state(self) -> DataFrame | None:
-        days = self.committed_days()
-        return self._snapshot(days[-1]) if days else None
+        """Latest version per reading over everything applied (snapshot plus later days)."""
+        snapshots = self._committed(self.snapshot_dir, "upto=")
+        upto = snapshots[-1] if snapshots else None
+        parts = [self._read(os.path.join(self.snapshot_dir, f"upto={upto}"))] if upto else []
+        parts += [
+            self._read(os.path.join(self.applied_dir, f"day={d}"))
+            for d in self.committed_days()
+            if upto is None or d > upto
+        ]
+        if not parts:
+            return None
+        merged = parts[0]
+        for p in parts[1:]:
+            merged = merged.unionByName(p)
+        return merged if len(parts) == 1 and upto else latest_by(merged, "reading_id", ["ingest_ts"])
 
     @staticmethod
     def batch_days(raw: DataFrame) -> list[str]:
@@ -160,27 +180,32 @@ class DailyBronzeMerge:
         rows = raw.select(utc_date(F.col("ingest_ts")).alias("d")).distinct().orderBy("d").collect()
         return [r["d"].isoformat() for r in rows]
 
-    def apply(self, raw: DataFrame, day: str, base_day: str | None = None) -> None:
-        """Merge one day's batch into the snapshot of ``base_day`` and commit it as ``day``.
-
-        The day is selected by an ingest_ts range, which the Parquet reader
-        uses to skip row groups of other days.
-        """
+    def apply(self, raw: DataFrame, day: str) -> None:
+        """Write one day's batch; the day is selected by an ingest_ts range the Parquet reader can skip on."""
         start_us = (datetime.date.fromisoformat(day) - datetime.date(1970, 1, 1)).days * MICROS_PER_DAY
         day_rows = raw.select(*READING_COLUMNS).filter(
             (F.col("ingest_ts") >= F.timestamp_micros(F.lit(start_us)))
             & (F.col("ingest_ts") < F.timestamp_micros(F.lit(start_us + MICROS_PER_DAY)))
         )
-        merged_input = day_rows if base_day is None else self._snapshot(base_day).unionByName(day_rows)
-        merged = latest_by(merged_input, "reading_id", ["ingest_ts"])
-        merged.write.mode("overwrite").parquet(os.path.join(self.state_dir, f"day={day}"))
+        # Pre-merge the day itself, so a day's folder never holds superseded copies.
+        latest_by(day_rows, "reading_id", ["ingest_ts"]).write.mode("overwrite").parquet(
+            os.path.join(self.applied_dir, f"day={day}")
+        )
 
-    def run(self, raw: DataFrame, stop_after: int | None = None) -> list[str]:
-        """Apply every day after the last committed one, in day order; return the days applied.
+    def compact(self) -> None:
+        """Materialise the merged table up to the last applied day.
 
-        Re-running after a stop resumes at the first day without a committed
-        snapshot; days already committed are never applied again.
+        A snapshot that already covers the last day is left alone: a day
+        applied again is contained in it, because the merge keeps maxima.
         """
+        days = self.committed_days()
+        snapshots = self._committed(self.snapshot_dir, "upto=")
+        if not days or (snapshots and snapshots[-1] >= days[-1]):
+            return
+        self.state().write.mode("overwrite").parquet(os.path.join(self.snapshot_dir, f"upto={days[-1]}"))
+
+    def run(self, raw: DataFrame, stop_after: int | None = None) -> list[str]:
+        """Apply every day after the last committed one, in day order; return the days applied."""
         committed = self.committed_days()
         last = committed[-1] if committed else None
         applied = []
@@ -189,9 +214,12 @@ class DailyBronzeMerge:
                 continue
             if stop_after is not None and len(applied) >= stop_after:
                 break
-            self.apply(raw, day, last)
-            last = day
+            self.apply(raw, day)
             applied.append(day)
+            if len(applied) % self.compact_every == 0:
+                self.compact()
+        if applied:
+            self.compact()
         return applied
 
     def bronze(self) -> DataFrame:

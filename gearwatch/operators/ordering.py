@@ -14,10 +14,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gearwatch.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 
 
-def _bucketize(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
+def _bucketize(df: DataFrame, order_col: str, buckets: int, unit_interval: bool) -> DataFrame:
+    if unit_interval:
+        # Values known to be uniform on (0, 1): equal-width buckets are balanced.
+        return df.withColumn("_bucket", F.least(F.floor(F.col(order_col) * buckets), F.lit(buckets - 1)).cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted({c for c in df.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if c is not None})
     splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
@@ -33,16 +38,22 @@ def running_totals(
     tie_cols: list[str] | None = None,
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
+    unit_interval: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in order) for each of ``sum_cols``.
 
     The order is ``order_col`` (ascending, or descending when asked) and then
-    ``tie_cols`` ascending; rows must be unique in that order.
+    ``tie_cols`` ascending; rows must be unique in that order.  The input is
+    checkpointed once (to the shared checkpoint folder), so the cut points,
+    the bucket totals and the local sums all read it instead of recomputing
+    its lineage.
     """
     tie_cols = tie_cols or []
     key = "_order_key"
+    ensure_checkpoint_dir(df.sparkSession)
     base = df.withColumn(key, (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
-    bucketed = _bucketize(base, key, buckets)
+    base = base.checkpoint(eager=True)
+    bucketed = _bucketize(base, key, buckets, unit_interval and not descending)
     order = [F.col(key)] + [F.col(c) for c in tie_cols]
     local = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_local = bucketed
@@ -61,9 +72,11 @@ def running_totals(
     return out.drop("_bucket", key, *[f"_local_{c}" for c in sum_cols], *[f"_offset_{c}" for c in sum_cols])
 
 
-def positions(df: DataFrame, order_col: str, tie_cols: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def positions(
+    df: DataFrame, order_col: str, tie_cols: list[str], buckets: int = DEFAULT_BUCKETS, unit_interval: bool = False
+) -> DataFrame:
     """Add ``position``: 1-based rank of each row in (order_col, tie_cols) order, without gaps."""
     ones = df.withColumn("_one", F.lit(1).cast("long"))
-    return running_totals(ones, order_col, ["_one"], tie_cols, buckets=buckets).withColumnRenamed(
+    return running_totals(ones, order_col, ["_one"], tie_cols, buckets=buckets, unit_interval=unit_interval).withColumnRenamed(
         "cum__one", "position"
     ).drop("_one")

@@ -69,7 +69,10 @@ def cv_fold_assignment(bronze: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 def shuffle_rows(bronze: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded random order: position by (u('shuffle'), reading_id), computed bucket by bucket."""
     drawn = bronze.select("reading_id", "ReadingType", uniform_draw("reading_id", "shuffle", seed).alias("u"))
-    return positions(drawn, "u", ["reading_id"]).select("position", "reading_id", "ReadingType")
+    buckets = max(64, drawn.sparkSession.sparkContext.defaultParallelism * 4)
+    return positions(drawn, "u", ["reading_id"], buckets=buckets, unit_interval=True).select(
+        "position", "reading_id", "ReadingType"
+    )
 
 
 def split_row_counts(bronze: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,3 +92,43 @@ _U_SQL = "((('0x' || substr(md5('{seed}:{purpose}:' || CAST(reading_id AS VARCHA
 def u_sql(purpose: str, seed: int = DEFAULT_SEED) -> str:
     """DuckDB expression of the uniform draw of a reading for a purpose."""
     return _U_SQL.format(seed=seed, purpose=purpose)
+
+
+def _sampling_sql() -> dict[str, str]:
+    from gearwatch.operators.bronze import BRONZE_CTE_SQL
+
+    split = f"""
+, split_rows AS (
+  SELECT *, {u_sql("split")} AS u, CASE WHEN {u_sql("split")} < 0.8 THEN 'train' ELSE 'test' END AS split
+  FROM valid_readings
+)
+"""
+    base = BRONZE_CTE_SQL + split
+    return {
+        "uniform_draws": base + " UNION ALL ".join(
+            f"SELECT reading_id, '{p}' AS purpose, {u_sql(p)} AS u FROM valid_readings" for p in PURPOSES
+        ),
+        "train_test_split": base + "SELECT reading_id, u, split FROM split_rows",
+        "cv_fold_assignment": base + f"""
+SELECT reading_id, CAST(floor(3 * {u_sql("fold")}) AS INTEGER) AS fold, ReadingType
+FROM split_rows WHERE split = 'train'
+""",
+        "shuffle_rows": base + f"""
+SELECT row_number() OVER (ORDER BY {u_sql("shuffle")}, reading_id) AS position, reading_id, ReadingType
+FROM valid_readings
+""",
+        "split_row_counts": base + "SELECT split, ReadingType, count(*) AS n FROM split_rows GROUP BY 1, 2",
+        "preview_rows": base + """
+SELECT CAST(row_number() OVER (ORDER BY reading_id) AS INTEGER) AS position, *
+FROM (SELECT * FROM valid_readings ORDER BY reading_id LIMIT 20)
+""",
+    }
+
+
+_SQL = _sampling_sql()
+UNIFORM_DRAWS_SQL = _SQL["uniform_draws"]
+TRAIN_TEST_SPLIT_SQL = _SQL["train_test_split"]
+CV_FOLD_ASSIGNMENT_SQL = _SQL["cv_fold_assignment"]
+SHUFFLE_ROWS_SQL = _SQL["shuffle_rows"]
+SPLIT_ROW_COUNTS_SQL = _SQL["split_row_counts"]
+PREVIEW_ROWS_SQL = _SQL["preview_rows"]

@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "gearwatch", **conf
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (one flag per reading ever seen) lives in RocksDB, off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -82,6 +85,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def committed_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sorted names (without ``prefix``) of sub-folders holding a ``_SUCCESS`` marker, in one listing."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{prefix}*", "_SUCCESS"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().getName()[len(prefix):] for st in found)
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of a folder, empty when it does not exist."""
     p, fs = _fs_path(spark, path)

@@ -26,7 +26,7 @@ from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR, wit
 from gearwatch.operators.assets import maybe_broadcast
 from gearwatch.operators.metrics import FLAG_THRESHOLD
 from gearwatch.operators.training import damaged_index, positive_probability
-from gearwatch.session import _fs_path, list_subdirs, path_exists
+from gearwatch.session import _fs_path, committed_subdirs, list_subdirs
 from gearwatch.sources.messages import (
     MESSAGE_READING_COLUMNS,
     classify_messages,
@@ -296,11 +296,10 @@ def write_snapshots(df: DataFrame, epoch_id: int, folder: str) -> None:
 
 
 def latest_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
-    names = [n for n in list_subdirs(spark, folder) if n.startswith("epoch=")]
-    names = [n for n in names if path_exists(spark, os.path.join(folder, n, "_SUCCESS"))]
+    names = committed_subdirs(spark, folder, "epoch=")
     if not names:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(folder, names[-1]))
+    return spark.read.schema(schema).parquet(os.path.join(folder, f"epoch={names[-1]}"))
 
 
 # ---------------------------------------------------------------------------

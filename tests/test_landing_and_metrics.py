@@ -25,6 +25,12 @@ CASES = [
     (baseline.fixed_score_accuracy, metrics.FIXED_SCORE_ACCURACY_SQL, ["n"]),
     (baseline.fixed_score_auroc, metrics.FIXED_SCORE_AUROC_SQL, ["n_pos"]),
     (baseline.fixed_score_roc_curve, metrics.FIXED_SCORE_ROC_CURVE_SQL, ["threshold"]),
+    (splitting.uniform_draws, sampling.UNIFORM_DRAWS_SQL, ["reading_id", "purpose"]),
+    (splitting.train_test_split, sampling.TRAIN_TEST_SPLIT_SQL, ["reading_id"]),
+    (splitting.cv_fold_assignment, sampling.CV_FOLD_ASSIGNMENT_SQL, ["reading_id"]),
+    (splitting.shuffle_rows, sampling.SHUFFLE_ROWS_SQL, ["position"]),
+    (splitting.split_row_counts, sampling.SPLIT_ROW_COUNTS_SQL, ["split", "ReadingType"]),
+    (splitting.preview_rows, sampling.PREVIEW_ROWS_SQL, ["position"]),
 ]
 
 
@@ -84,7 +90,8 @@ def test_daily_merge_equals_landing_and_resumes(spark, sf0001):
     got = resumed.bronze()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     before = got.toPandas().sort_values("reading_id").reset_index(drop=True)
-    resumed.apply(raw, days[1], days[-1])
+    resumed.apply(raw, days[1])
+    resumed.compact()
     again = bronze_ops.DailyBronzeMerge(spark, table, b).bronze().toPandas().sort_values("reading_id")
     assert before.equals(again.reset_index(drop=True))
 

@@ -166,7 +166,7 @@ def test_deployable_model_round_trip(spark, sf001):
     target = os.path.join(tempfile.mkdtemp(), "m")
     search.model.write().overwrite().save(target)
     search.model.write().overwrite().save(target)
-    assert PipelineModel.load(target).stages[-1].numTrees == 20
+    assert len(PipelineModel.load(target).stages[-1].trees) == 20
 
 
 def test_batch_scores_cover_every_reading(spark, sf001):
