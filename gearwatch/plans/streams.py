@@ -18,7 +18,6 @@ from gearwatch.plans.inputs import bounds
 from gearwatch.plans.modelling import deployable_model
 from gearwatch.session import ship_package, table_path, work_dir
 from gearwatch.streaming import jobs
-from gearwatch.streaming.jobs import BRONZE_STREAM_SCHEMA
 
 STREAM_ENRICH_COLUMNS = ["oem", "model", "gearbox_manufacturer", "last_maintenance_date"]
 
@@ -44,7 +43,7 @@ def _run_to_table(spark: SparkSession, df: DataFrame, out: str, name: str) -> Da
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the message feed as a bronze table: one row per valid reading, from its first arrival."""
     table = _land(spark, data_dir, work_dir(spark, "stream_bronze_ingest"))
-    return spark.read.schema(BRONZE_STREAM_SCHEMA).parquet(table)
+    return jobs.read_bronze_table(spark, table)
 
 
 def score_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:

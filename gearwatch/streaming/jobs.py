@@ -2,7 +2,8 @@
 
 ``land_message_stream`` turns the feed into a bronze stream table: payloads
 parsed with a declared schema, invalid messages to a quarantine stream, and
-each reading kept once, from its earliest arriving copy.  Every downstream
+each reading kept once, from its earliest arriving copy (a JVM streaming
+aggregation keyed by reading_id, its state in RocksDB).  Every downstream
 stream (scoring, alerts, window statistics, class counts, enrichment) reads
 that table as a file stream with its own checkpoint, so each can be
 stopped and restarted independently without duplicates or losses.
@@ -90,7 +91,7 @@ def bronze_stream(
     the stream; they carry no reading, only an arrival time that moves the
     arrival watermark past every window once the feed is complete.
     """
-    reader = spark.readStream.schema(BRONZE_STREAM_SCHEMA)
+    reader = spark.readStream.schema(BRONZE_STREAM_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     readings = reader.parquet(table_dir)
@@ -110,34 +111,39 @@ def close_feed(spark: SparkSession, control_dir: str) -> None:
     marker.write.mode("append").parquet(control_dir)
 
 
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a reading's earliest copy once; later copies, in this or any later batch, add nothing."""
-    best = None
-    for pdf in frames:
-        if len(pdf):
-            cand = pdf.sort_values(["arrival_ts", "msg_id"], kind="mergesort").iloc[:1]
-            if best is None or (cand["arrival_ts"].iloc[0], cand["msg_id"].iloc[0]) < (
-                best["arrival_ts"].iloc[0],
-                best["msg_id"].iloc[0],
-            ):
-                best = cand
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield best[MESSAGE_READING_COLUMNS]
+def first_arrivals_stream(readings: DataFrame) -> DataFrame:
+    """Streaming de-duplication by reading_id keeping the earliest arrival, on the JVM.
+
+    A streaming aggregation keeps, per reading, its earliest copy (by
+    arrival_ts, then msg_id) together with the trigger time of the
+    micro-batch that brought it.  In update mode every touched reading is
+    re-emitted; ``new_first_arrivals`` keeps only readings whose earliest
+    copy arrived in the current micro-batch, so each reading is written once.
+    """
+    stamped = readings.withColumn("_batch_ts", F.current_timestamp())
+    row = F.struct(*[F.col(c) for c in MESSAGE_READING_COLUMNS], F.col("_batch_ts"))
+    return stamped.groupBy("reading_id").agg(
+        F.min_by(row, F.struct("arrival_ts", "msg_id")).alias("first"),
+        F.max("_batch_ts").alias("_touched"),
+    )
 
 
-def first_arrivals_stream(readings: DataFrame) -> DataFrame:
-    """Streaming de-duplication by reading_id keeping the earliest arrival (state: one flag per reading)."""
-    return readings.groupBy("reading_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=BRONZE_STREAM_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def new_first_arrivals(updated: DataFrame) -> DataFrame:
+    """The readings first seen in this micro-batch, in the bronze stream schema."""
+    return updated.filter(F.col("first._batch_ts") == F.col("_touched")).select(
+        *[F.col(f"first.{c}").alias(c) for c in MESSAGE_READING_COLUMNS]
     )
 
 
+def write_epoch(df: DataFrame, epoch_id: int, folder: str) -> None:
+    """Micro-batch sink: one folder per epoch, rewritten identically if the epoch is replayed."""
+    df.write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch_id:012d}"))
+
+
+def read_bronze_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", "true").schema(BRONZE_STREAM_SCHEMA).parquet(table_dir)
+
+
 def run_available_now(writer, timeout_s: int | None = None) -> None:
     """Start a stream that processes everything available, then stops; re-raise its failure."""
     query = writer.trigger(availableNow=True).start()
@@ -163,12 +169,13 @@ def land_message_stream(
     classified = classify_messages(messages, bounds)
     table = os.path.join(out_dir, "bronze")
     quarantine = os.path.join(out_dir, "quarantine")
+    jvm_path, fs = _fs_path(spark, table)
+    fs.mkdirs(jvm_path)
     run_available_now(
         first_arrivals_stream(valid_message_readings(classified))
-        .writeStream.format("parquet")
-        .option("path", table)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "bronze"))
-        .outputMode("append")
+        .foreachBatch(lambda df, epoch: write_epoch(new_first_arrivals(df), epoch, table))
     )
     run_available_now(
         quarantined_messages(classified)

@@ -39,6 +39,12 @@ def test_matches_sql(spark, sf001, fn, sql, keys):
     assert_frames_match(fn(spark, sf001).toPandas(), duck(sf001, TABLES).sql(sql).df(), keys)
 
 
+@pytest.mark.parametrize("fn,sql,keys", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
+def test_dirty_rows_match_sql(spark, data_root, fn, sql, keys):
+    d = os.path.join(data_root, "odd")
+    assert_frames_match(fn(spark, d).toPandas(), duck(d, TABLES).sql(sql).df(), keys)
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_bronze_and_quarantine_partition_every_reading(spark, data_root, data):
     d = os.path.join(data_root, data)

@@ -80,7 +80,7 @@ def test_bronze_stream_survives_restarts(spark, sf001):
         _feed(pieces, upto, feed)
         stream = jobs.message_stream(spark, feed, max_files_per_trigger=1)
         table, quarantine = jobs.land_message_stream(spark, stream, b, os.path.join(work, "out"))
-    got = spark.read.schema(jobs.BRONZE_STREAM_SCHEMA).parquet(table)
+    got = jobs.read_bronze_table(spark, table)
     want = messages.ingest_json_messages(read_messages(spark, sf001), b)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
@@ -110,3 +110,19 @@ def test_window_stream_restart_changes_no_final_row(spark, sf001):
     assert got.count() == got.select("asset_id", "window_start").distinct().count()
     want = duck(sf001, TABLES).sql(jobs.STREAM_ASSET_WINDOW_STATS_SQL).df()
     assert_frames_match(got.toPandas(), want, ["asset_id", "window_start"])
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    from gearwatch.operators import training
+    from gearwatch.plans.modelling import deployable_model
+
+    streamed = streams.score_reading_stream(spark, sf001)
+    folder, _ = deployable_model(spark, sf001)
+    parsed = messages.ingest_json_messages(read_messages(spark, sf001), bounds(spark, sf001))
+    batch = training.score_with_pipeline(PipelineModel.load(folder), parsed).select(
+        "reading_id", "asset_id", "ts", "probability_damaged", "prediction"
+    )
+    assert streamed.count() == parsed.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
