@@ -10,6 +10,7 @@ from gearwatch.functions.expressions import (
     uniform_draw,
     uniform_pair,
     utc_date,
+    utc_instant,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "uniform_draw",
     "uniform_pair",
     "utc_date",
+    "utc_instant",
 ]

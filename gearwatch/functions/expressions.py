@@ -75,6 +75,15 @@ def floor_to(ts: Column, micros: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / m).cast("long") * m)
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for a UTC wall time 'YYYY-MM-DD hh:mm:ss', whatever the session time zone."""
+    import datetime
+
+    moment = datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    return F.timestamp_micros(F.lit((moment - epoch) // datetime.timedelta(microseconds=1)))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearwatch import CHANNELS, DAMAGED, HEALTHY
-from gearwatch.functions import floor_to
+from gearwatch.functions import floor_to, utc_instant
 from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR
 from gearwatch.operators.assets import maybe_broadcast
 from gearwatch.operators.metrics import FLAG_THRESHOLD
@@ -68,7 +68,7 @@ def damage_onset_by_asset(bronze: DataFrame) -> DataFrame:
     readings are ever sorted or gathered in one task.
     """
     rows = bronze.filter(
-        F.col("asset_id").isNotNull() & (F.col("ts") >= F.lit(ONSET_NOT_BEFORE).cast("timestamp"))
+        F.col("asset_id").isNotNull() & (F.col("ts") >= utc_instant(ONSET_NOT_BEFORE))
     )
     onset = rows.filter(F.col("ReadingType") == DAMAGED).groupBy("asset_id").agg(F.min("ts").alias("first_damaged_ts"))
     joined = rows.join(maybe_broadcast(onset), "asset_id")

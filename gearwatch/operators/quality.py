@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch import CHANNELS
-from gearwatch.functions import clean_label, seconds_between, utc_date
+from gearwatch.functions import clean_label, seconds_between, utc_date, utc_instant
 from gearwatch.sources.tables import ChannelBounds
 
 CLOCK_FAULT_BEFORE = "2000-01-01 00:00:00"
@@ -16,12 +16,12 @@ SATURATION = 9999.0
 
 def late_arrival_report(raw: DataFrame) -> DataFrame:
     """Per UTC landing day: rows, missing event times, faulty clocks and late arrivals."""
-    ts_ok = F.col("ts") >= F.lit(CLOCK_FAULT_BEFORE).cast("timestamp")
+    ts_ok = F.col("ts") >= utc_instant(CLOCK_FAULT_BEFORE)
     lateness = seconds_between(F.col("ingest_ts"), F.col("ts"))
     return raw.groupBy(utc_date(F.col("ingest_ts")).alias("ingest_day")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("ts").isNull()).alias("n_null_ts"),
-        F.count_if(F.col("ts") < F.lit(CLOCK_FAULT_BEFORE).cast("timestamp")).alias("n_clock_fault"),
+        F.count_if(F.col("ts") < utc_instant(CLOCK_FAULT_BEFORE)).alias("n_clock_fault"),
         F.count_if(ts_ok & (lateness > F.lit(LATE_AFTER_SECONDS))).alias("n_late"),
         F.max(F.when(ts_ok, lateness)).alias("max_lateness_s"),
     )

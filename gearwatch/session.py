@@ -42,15 +42,17 @@ def build_session(master: str | None = None, app_name: str = "gearwatch", **conf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, failing clearly if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder jobs write to: ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    When the session names neither, a folder under the configured SQL
+    warehouse is used and registered as the checkpoint folder, so
+    ``DataFrame.checkpoint`` writes there too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir) before running jobs that write"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_gearwatch_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -35,6 +35,7 @@ MESSAGE_READING_COLUMNS = ["reading_id", "asset_id", "ts", *CHANNELS, "ReadingTy
 def parse_payload_ts(text: Column, payload: Column) -> Column:
     """UTC timestamp from an ISO-8601 string with zone, or from epoch milliseconds given as a JSON number."""
     t = F.trim(text)
+    # The text always carries its zone (Z or an offset), so the cast does not depend on the session zone.
     iso = F.when(t.rlike(ISO_TS_PATTERN), F.regexp_replace(t, "T", " ").try_cast("timestamp"))
     millis = F.when(payload.rlike(TS_NUMBER_PATTERN), F.timestamp_millis(parse_integer(t)))
     return F.coalesce(iso, millis)
