@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gearwatch import CHANNELS, DAMAGED, HEALTHY
 from gearwatch.operators.bronze import BRONZE_CTE_SQL
 from gearwatch.operators.sampling import u_sql, with_split
+from gearwatch.session import materialize
 
 
 def assembler(channels: list[str] = CHANNELS) -> VectorAssembler:
@@ -52,7 +53,7 @@ def fit_featurizer(train: DataFrame, pin_labels: bool = False) -> PipelineModel:
 def featurize(bronze: DataFrame, pin_labels: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training split, apply to all rows; return the model and
     ``reading_id, split, va, features, label`` with vectors as arrays."""
-    split = with_split(bronze)
+    split = materialize(with_split(bronze))
     model = fit_featurizer(split.filter(F.col("split") == "train"), pin_labels)
     out = model.transform(split).select(
         "reading_id", "split", vector_to_array("va").alias("va"), vector_to_array("features").alias("features"), "label"

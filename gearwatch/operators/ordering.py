@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gearwatch.session import ensure_checkpoint_dir
+from gearwatch.session import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -44,15 +44,14 @@ def running_totals(
 
     The order is ``order_col`` (ascending, or descending when asked) and then
     ``tie_cols`` ascending; rows must be unique in that order.  The input is
-    checkpointed once (to the shared checkpoint folder), so the cut points,
+    written once (as a table under the shared checkpoint folder), so the cut points,
     the bucket totals and the local sums all read it instead of recomputing
     its lineage.
     """
     tie_cols = tie_cols or []
     key = "_order_key"
-    ensure_checkpoint_dir(df.sparkSession)
     base = df.withColumn(key, (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
-    base = base.checkpoint(eager=True)
+    base = materialize(base)
     bucketed = _bucketize(base, key, buckets, unit_interval and not descending)
     order = [F.col(key)] + [F.col(c) for c in tie_cols]
     local = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gearwatch import DAMAGED, DEFAULT_SEED
 from gearwatch.operators import metrics, sampling
 from gearwatch.operators.features import featurizer
+from gearwatch.session import materialize
 
 DEPTHS = [4, 5, 6]
 GBT_ROUNDS = 5
@@ -141,7 +142,7 @@ class Experiment:
 def run_experiment(spark: SparkSession, bronze: DataFrame, family: str, parallelism: int = 3) -> Experiment:
     """Featurise (fitted on training rows, DAMAGED pinned to 1), tune depth by 3-fold AUROC,
     refit the best on all training rows and evaluate it on the test split."""
-    split = sampling.with_split(bronze)
+    split = materialize(sampling.with_split(bronze))
     train_raw = split.filter(F.col("split") == "train")
     feat = featurizer(pin_labels=True).fit(train_raw)
     data = feat.transform(split).select("reading_id", "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
@@ -188,7 +189,7 @@ class DeployableSearch:
 
 def tune_deployable_forest(spark: SparkSession, bronze: DataFrame, parallelism: int = 3) -> DeployableSearch:
     """Cross-validate the whole pipeline (every stage refitted inside every fold) over depths."""
-    split = sampling.with_split(bronze)
+    split = materialize(sampling.with_split(bronze))
     cols = ["reading_id", *[c for c in bronze.columns if c.startswith("AN")], "ReadingType"]
     train = sampling.with_folds(split.filter(F.col("split") == "train").select(*cols))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)

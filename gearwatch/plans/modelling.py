@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.operators import explain, features, sampling, training
 from gearwatch.plans.inputs import bronze
-from gearwatch.session import work_dir
+from gearwatch.session import materialize, work_dir
 
 _experiments: dict[tuple, training.Experiment] = {}
 _deployable: dict[tuple, tuple[str, training.DeployableSearch]] = {}
@@ -48,6 +48,7 @@ def featurize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _single_fit(spark: SparkSession, data_dir: str, family: str):
     model, feat = features.featurize(bronze(spark, data_dir))
+    feat = materialize(feat)
     train = feat.filter(F.col("split") == "train").select("reading_id", "label", F.col("features"))
     from pyspark.ml.functions import array_to_vector
 

@@ -64,6 +64,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write a DataFrame once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where several passes (model fits, cut points, scoring) would
+    otherwise each recompute the same de-duplication shuffle.  The written
+    copy cuts the lineage, so a lost executor never triggers that
+    recomputation, and unlike an RDD checkpoint of an uncached plan it is
+    computed only once.
+    """
+    spark = df.sparkSession
+    folder = work_dir(spark, "materialized")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one job run under the shared checkpoint folder."""
     root = checkpoint_root(spark)
