@@ -169,3 +169,17 @@ def test_auroc_laws(spark):
     assert metrics.exact_auroc(sep).collect()[0].auroc == pytest.approx(1.0)
     one_class = spark.createDataFrame([(float(i), 0.0) for i in range(5)], "score double, label double")
     assert metrics.exact_auroc(one_class).collect()[0].auroc is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from gearwatch.plans import fleet
+
+    jobs = [landing.late_arrival_report, fleet.damage_alerts, fleet.damage_onset_by_asset, fleet.asset_window_stats]
+    utc = [fn(spark, sf001).collect() for fn in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [fn(spark, sf001).collect() for fn in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, other):
+        assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
