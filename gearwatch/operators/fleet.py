@@ -17,6 +17,7 @@ from gearwatch.functions import floor_to, utc_instant
 from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR
 from gearwatch.operators.assets import maybe_broadcast
 from gearwatch.operators.metrics import FLAG_THRESHOLD
+from gearwatch.session import materialize
 
 ONSET_NOT_BEFORE = "2024-01-01 00:00:00"
 ALERT_MIN_READINGS = 5
@@ -67,8 +68,10 @@ def damage_onset_by_asset(bronze: DataFrame) -> DataFrame:
     table, broadcast when small) for a second aggregate, so no turbine's
     readings are ever sorted or gathered in one task.
     """
-    rows = bronze.filter(
-        F.col("asset_id").isNotNull() & (F.col("ts") >= utc_instant(ONSET_NOT_BEFORE))
+    rows = materialize(
+        bronze.filter(F.col("asset_id").isNotNull() & (F.col("ts") >= utc_instant(ONSET_NOT_BEFORE))).select(
+            "asset_id", "ts", "ReadingType"
+        )
     )
     onset = rows.filter(F.col("ReadingType") == DAMAGED).groupBy("asset_id").agg(F.min("ts").alias("first_damaged_ts"))
     joined = rows.join(maybe_broadcast(onset), "asset_id")

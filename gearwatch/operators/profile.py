@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gearwatch import CHANNELS, DAMAGED, HEALTHY
 from gearwatch.functions import clean_label
 from gearwatch.operators.bronze import BRONZE_CTE_SQL
+from gearwatch.session import materialize
 from gearwatch.sources.tables import ChannelBounds
 
 QQ_PROBS = [round(i / 100, 2) for i in range(1, 100)]
@@ -254,18 +255,26 @@ def approx_quartiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def _readings_once(bronze: DataFrame) -> DataFrame:
+    """The channels, class and id, written once: the quartile pass and the fence pass both read them."""
+    return materialize(bronze.select("reading_id", "ReadingType", *CHANNELS))
+
+
 def box_stats(bronze: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts per class and channel (exact quantiles)."""
-    return _box_stats(bronze, exact_quartiles(bronze))
+    rows = _readings_once(bronze)
+    return _box_stats(rows, exact_quartiles(rows))
 
 
 def approx_box_stats(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Box-plot figures from approximate quartiles, in bounded memory per group."""
-    return _box_stats(bronze, approx_quartiles(bronze, accuracy))
+    rows = _readings_once(bronze)
+    return _box_stats(rows, approx_quartiles(rows, accuracy))
 
 
 def box_outlier_rows(bronze: DataFrame) -> DataFrame:
     """Every reading value strictly outside its class's box-plot fences for its channel."""
+    bronze = _readings_once(bronze)
     _, joined = _box_from_quartiles(bronze, exact_quartiles(bronze))
     v = F.col("value")
     side = F.when(v < F.col("lower_fence"), F.lit("low")).when(v > F.col("upper_fence"), F.lit("high"))

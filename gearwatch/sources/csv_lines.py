@@ -15,6 +15,7 @@ from gearwatch.functions import clean_label, parse_integer, parse_number
 from gearwatch.functions.expressions import with_evaluated_once
 from gearwatch.operators.assets import maybe_broadcast
 from gearwatch.operators.bronze import latest_by
+from gearwatch.session import materialize
 from gearwatch.sources.tables import ChannelBounds
 
 # Timestamp text in the uploaded files: 'YYYY-MM-DD hh:mm:ss' with optional fraction, in UTC.
@@ -48,7 +49,8 @@ def _field(name: str) -> Column:
 
 def classify_lines(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
     """Typed fields and ``reason`` (NULL when valid) for every non-blank data line."""
-    dedup = deduplicated_lines(lines).withColumn("_text", clean_line(F.col("line")))
+    # One de-duplication pass, written once: headers and data lines both read it.
+    dedup = materialize(deduplicated_lines(lines)).withColumn("_text", clean_line(F.col("line")))
     headers = dedup.filter(F.col("line_no") == 1).select(
         "file_name", F.transform(split_fields(F.col("_text")), lambda f: F.trim(f)).alias("_header")
     )
