@@ -3,12 +3,10 @@
 from gearwatch.functions.expressions import (
     clean_label,
     floor_to,
-    is_finite,
     parse_integer,
     parse_number,
     seconds_between,
     uniform_draw,
-    uniform_pair,
     utc_date,
     utc_instant,
 )
@@ -16,12 +14,10 @@ from gearwatch.functions.expressions import (
 __all__ = [
     "clean_label",
     "floor_to",
-    "is_finite",
     "parse_integer",
     "parse_number",
     "seconds_between",
     "uniform_draw",
-    "uniform_pair",
     "utc_date",
     "utc_instant",
 ]

@@ -43,15 +43,6 @@ def uniform_draw(id_col: Column | str, purpose: str, seed: int = DEFAULT_SEED) -
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + F.lit(0.5)) / F.lit(4294967296.0)
 
 
-def uniform_pair(id_text: Column, seed: int, channel: str) -> tuple[Column, Column]:
-    """Two independent uniforms in (0, 1) from one md5 digest (digits 1-8 and 9-16)."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:{channel}:"), id_text))
-    scale = F.lit(4294967296.0)
-    u1 = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + F.lit(0.5)) / scale
-    u2 = (F.conv(F.substring(digest, 9, 8), 16, 10).cast("double") + F.lit(0.5)) / scale
-    return u1, u2
-
-
 def parse_number(text: Column) -> Column:
     """A finite double from decimal text, NULL for anything else (words, blanks, units)."""
     t = F.trim(text)
@@ -64,11 +55,6 @@ def parse_integer(text: Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def is_finite(col: Column) -> Column:
-    """True for a non-null, non-NaN, non-infinite double."""
-    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) < F.lit(float("inf")))
-
-
 def floor_to(ts: Column, micros: int) -> Column:
     """Start of the epoch-aligned interval of ``micros`` that holds ``ts`` (UTC, any session zone)."""
     m = F.lit(micros)

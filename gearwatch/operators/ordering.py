@@ -79,3 +79,21 @@ def positions(
     return running_totals(ones, order_col, ["_one"], tie_cols, buckets=buckets, unit_interval=unit_interval).withColumnRenamed(
         "cum__one", "position"
     ).drop("_one")
+
+
+def ordered_positions(df: DataFrame, *keys: str) -> DataFrame:
+    """Add ``position`` (from 0, without gaps) in ascending order of the key columns, nulls first.
+
+    Rows are range-partitioned by the keys, so no task sees more than its
+    range however many rows there are; rows that are equal in every key take
+    neighbouring positions.  ``_run`` names the range a row was sorted in.
+    The rows are written once, which fixes the positions.
+    """
+    place = F.monotonically_increasing_id()  # the partition in the upper bits, the row within it in the lower 33
+    written = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place))
+    placed = written.withColumn("_run", F.shiftright("_place", 33))
+    # One row per partition of the sort.
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_run").count().select("_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(starts), "_run").withColumn("position", F.col("_start") + within).drop("_place", "_start")

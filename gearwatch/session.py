@@ -8,10 +8,14 @@ remove anything it did not create in the same run.
 
 from __future__ import annotations
 
+import atexit
 import os
+import re
+import shutil
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "gearwatch", **conf: str) -> SparkSession:
@@ -44,39 +48,60 @@ def build_session(master: str | None = None, app_name: str = "gearwatch", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder jobs write to: ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
-    When the session names neither, a folder under the configured SQL
-    warehouse is used and registered as the checkpoint folder, so
-    ``DataFrame.checkpoint`` writes there too.
+    A local session that names neither gets a folder under its SQL warehouse.
+    On a cluster that folder could be a different disk on every machine, so
+    there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_gearwatch_checkpoints"
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_gearwatch_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable: set the RDD checkpoint folder from the conf."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write a DataFrame once as Parquet under the shared checkpoint folder and read it back.
 
     Used where several passes (model fits, cut points, scoring) would
-    otherwise each recompute the same de-duplication shuffle.  The written
-    copy cuts the lineage, so a lost executor never triggers that
-    recomputation, and unlike an RDD checkpoint of an uncached plan it is
-    computed only once.
+    otherwise each recompute the same shuffle.  The written copy cuts the
+    lineage, so a lost executor never triggers that recomputation, and unlike
+    an RDD checkpoint of an uncached plan it is computed only once.  The copy
+    goes with ``discard`` or when the Python process ends.
     """
     spark = df.sparkSession
     folder = work_dir(spark, "materialized")
+    _written.add(folder)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    out = spark.read.schema(df.schema).parquet(folder)
+    out._written_folder = folder
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the copies behind tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        folder = table._written_folder
+        if folder in _written:
+            path, fs = _fs_path(table.sparkSession, folder)
+            fs.delete(path, True)
+            _written.discard(folder)
+
+
+_written: set[str] = set()
+
+
+@atexit.register
+def _discard_all() -> None:
+    """Delete what this process materialized and did not discard, while its Spark context still lives."""
+    spark = SparkSession.getActiveSession() if _written else None
+    if spark is None or spark.sparkContext._jsc is None:
+        return
+    for folder in sorted(_written):
+        path, fs = _fs_path(spark, folder)
+        fs.delete(path, True)
+    _written.clear()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
@@ -96,12 +121,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any Hadoop-compatible file system."""
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def committed_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Sorted names (without ``prefix``) of sub-folders holding a ``_SUCCESS`` marker, in one listing."""
     jvm = spark.sparkContext._jvm
@@ -127,27 +146,16 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by pandas-backed operators).
 
-    The package is zipped once per application into the shared work folder
-    and added with ``addPyFile``, which distributes it to every executor.
+    The package is zipped once per application into a temporary folder of the
+    driver, from which ``addPyFile`` serves it to every executor.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _shipped:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = work_dir(spark, "python")
-    jvm_path, fs = _fs_path(spark, folder)
-    fs.mkdirs(jvm_path)
-    local_zip = os.path.join(folder, "gearwatch.zip")
-    if local_zip.startswith("file:"):
-        local_zip = local_zip[len("file:"):]
-    os.makedirs(os.path.dirname(local_zip), exist_ok=True)
-    with zipfile.ZipFile(local_zip, "w") as z:
-        for root, _, files in os.walk(package_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(local_zip)
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="gearwatch-package-")  # executors fetch the file while the application runs
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    spark.sparkContext.addPyFile(
+        shutil.make_archive(os.path.join(folder, "gearwatch"), "zip", os.path.dirname(package), "gearwatch")
+    )
     _shipped.add(app)
