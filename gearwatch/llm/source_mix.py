@@ -111,8 +111,10 @@ def mix_sources(docs: DataFrame, weight_of: Callable[[list], dict] = rotating_we
     """
     size, hashed = word_count("text"), document_hash("doc_id", "text")
     sized = materialize(docs.select("source", size.alias("size"), hashed.alias("hash")))
-    taken = with_times(docs, mix_plan(sized, weight_of), hashed)
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).select(*docs.columns)
+    # The caller's columns travel in one struct, so none can clash with those used here.
+    rows = docs.select("source", F.struct("*").alias("row"), hashed.alias("hash"))
+    taken = with_times(rows, mix_plan(sized, weight_of), F.col("hash"))
+    return taken.select(F.explode(F.array_repeat("row", F.col("_times"))).alias("row")).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
