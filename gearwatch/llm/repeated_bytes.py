@@ -139,7 +139,8 @@ def _matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     same = F.col(keys[0]).eqNullSafe(F.col(f"_{keys[0]}"))
     for k in keys[1:]:
         same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return left.join(other, same).drop(*[f"_{k}" for k in keys])
+    # Both sides grow with the corpus, so neither is broadcast.
+    return left.join(other.hint("merge"), same).drop(*[f"_{k}" for k in keys])
 
 
 _RUN = "core: long, whole: long, first: int, starts: int, lead: int"
