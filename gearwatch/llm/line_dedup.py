@@ -84,9 +84,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     discard(found, repeated)
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("cut_key"))
-    # Only texts with cuts go to Python.
+    # The cuts grow with the corpus, so they are never broadcast.  Only texts with cuts go to Python.
     cut_text = F.when(F.col("starts").isNotNull(), F.col("row.text"))
-    changed = keyed.join(cuts, same, "left").withColumn("cleaned", cleaned(cut_text, "starts"))
+    changed = keyed.join(cuts.hint("merge"), same, "left").withColumn("cleaned", cleaned(cut_text, "starts"))
     text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(F.col("cleaned.text"))
     return changed.select(
         F.col("row").withField("text", text).withField("removed_lines", F.col("cleaned.removed")).alias("row")
