@@ -158,8 +158,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, order: tuple[str, ...] = (
     return ranked.withColumn("_place", place("position")).select(*pieces.columns, "_place.*")
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack every document into sequences of 2048 tokens; one row per piece with its place."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    pieces = materialize(tokenised_pieces(read_documents(spark, data_dir).select("doc_id", "text"), ranks))
+def pack_texts(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """Tokenise ``docs`` (``doc_id`` and ``text``) and pack them; one row per piece with its place."""
+    pieces = materialize(tokenised_pieces(docs, os.path.join(tokenizer_dir, RANKS_FILE)))
     return pack(pieces, order=("doc_id", "piece"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack every document into sequences of 2048 tokens, with the vocabulary in the folder TOKENIZER_DIR."""
+    return pack_texts(read_documents(spark, data_dir).select("doc_id", "text"), os.environ["TOKENIZER_DIR"])
