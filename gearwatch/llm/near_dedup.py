@@ -146,11 +146,12 @@ def _links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``.
+    """For each row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
-    Texts without words link with nothing, so they are their own component.  A
-    null ``doc_id`` counts only where a component has no other.
+    Texts without words link with nothing, so they are     Texts without words link with nothing, so they are their own component.  A
+    null ``doc_id`` counts only where a component has no other.  ``component``
+    tells groups apart where different texts share an id; it is null without words.
 
     Equal sets become one node first, so a group of copies costs one comparison
     however large it is.  Families of nodes that share bands are then compared
@@ -202,12 +203,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     linked = connected_components(links).join(nodes.select("node", "smallest"), "node")
     least = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    answers = materialize(linked.join(least, "component").select("node", "component_id"))
-    alone = nodes.join(answers, "node", "left_anti").select("node", F.col("smallest").alias("component_id"))
+    answers = materialize(linked.join(least, "component").select("node", "component", "component_id"))
+    alone = nodes.join(answers, "node", "left_anti").select("node", F.col("node").alias("component"), F.col("smallest").alias("component_id"))
     components = materialize(answers.union(alone))
     discard(centres, families, members, answers)
     return rows.join(components, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id",
+        "text_key",
+        "n_shingles",
+        "component",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
@@ -215,18 +220,20 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each near-duplicate group: that of the smallest ``doc_id``.
 
     Of rows equal in id and text one stays.  Where different texts of a group
-    share the smallest id, the one with the smallest text hash stays.
+    share the smallest id, the one with the smallest text hash stays.  Texts
+    without words have no duplicates and all stay.
     """
-    groups = near_duplicate_groups(docs)
-    own = F.when(F.col("n_shingles") > 0, F.lit(0)).otherwise(F.col("text_key"))
-    kept = groups.groupBy("component_id", own.alias("own")).agg(
-        F.min_by(F.struct("doc_id", "text_key"), F.struct(F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(False)), "text_key")).alias("kept")
-    )
-    kept = materialize(kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")).distinct())
+    groups = near_duplicate_groups(docs).where("component is not null").groupBy("component")
+    # A null id sorts first but yields to any other.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    one = groups.agg(F.min_by(F.struct("doc_id", "text_key"), order).alias("kept"))
+    kept = materialize(one.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key")))
     # The caller's columns travel in one struct, so none can clash with those used here.
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
     same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
-    return keyed.join(kept, same).dropDuplicates(["kept_id", "kept_key"]).select("row.*")
+    chosen = keyed.join(kept.hint("merge"), same).dropDuplicates(["kept_id", "kept_key"]).select("row")
+    wordless = keyed.where(~F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).select("row")
+    return chosen.union(wordless).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
