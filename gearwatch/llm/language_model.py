@@ -124,15 +124,15 @@ class Spelling:
         new = SPELLING_STRENGTH + SPELLING_DISCOUNT * tables.sum(axis=1, keepdims=True)
         return (np.maximum(customers - SPELLING_DISCOUNT * tables, 0) + new * parent) / total
 
-    def probability(self, words: list[bytes]) -> np.ndarray:
-        """The probability of spelling each word and its end."""
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
+        """The natural logarithm of the probability of spelling each word and its end."""
         cells, starts = spelled(words)
         context, byte = cells >> 8, cells & 255
         row = self.row[context]
         p = self.after_one[context & 255, byte]
         known = row >= 0
         p[known] = self.after_two[row[known], byte[known]]
-        return np.exp(np.add.reduceat(np.log(p), starts))
+        return np.add.reduceat(np.log(p), starts)
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -156,10 +156,10 @@ class Sweep:
     spelling: Spelling
 
     def seat_words(self, words: list[bytes], counts: np.ndarray, shard: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
-        """Tables of each word in this sweep, and its probability of being spelled; the same on every call."""
-        spelling = self.spelling.probability(words)
+        """Tables of each word in this sweep, and the logarithm of its spelling; the same on every call."""
+        spelling = self.spelling.log_probability(words)
         rng = np.random.default_rng([self.number, shard])
-        return seat(counts, (STRENGTH + discount * self.tables) * spelling, discount, rng), spelling
+        return seat(counts, (STRENGTH + discount * self.tables) * np.exp(spelling), discount, rng), spelling
 
 
 def _numbers(data: bytes) -> np.ndarray:
@@ -213,12 +213,15 @@ class WordModel:
 
     def log_probability(self, words: list[bytes], counts: np.ndarray, shard: int) -> np.ndarray:
         """Decimal logarithm of each word's probability, averaged over the sweeps."""
-        total = np.zeros(len(words))
+        # In logarithms, as the spelling of a very long word is next to impossible.
+        total = np.full(len(words), -np.inf)
         for sweep in self.sweeps:
             tables, spelling = sweep.seat_words(words, counts, shard, self.discount)
-            new = STRENGTH + self.discount * sweep.tables
-            total += (np.maximum(counts - self.discount * tables, 0) + new * spelling) / (self.tokens + STRENGTH)
-        return np.log10(total / len(self.sweeps))
+            with np.errstate(divide="ignore"):
+                seated = np.log(np.maximum(counts - self.discount * tables, 0))
+            new = math.log(STRENGTH + self.discount * sweep.tables)
+            total = np.logaddexp(total, np.logaddexp(seated, new + spelling))
+        return (total - math.log(len(self.sweeps) * (self.tokens + STRENGTH))) / math.log(10)
 
 
 def fit_words(vocabulary: DataFrame) -> WordModel:
@@ -262,7 +265,7 @@ def fit_words(vocabulary: DataFrame) -> WordModel:
             for words, counts in zip(batch["words"], batch["counts"]):
                 known = _numbers(counts) > 0
                 words = unpacked(words)
-                yield pd.DataFrame({"sweep": range(len(kept)), "share": [s.spelling.probability(words)[known].sum() for s in kept]})
+                yield pd.DataFrame({"sweep": range(len(kept)), "share": [np.exp(s.spelling.log_probability(words)[known]).sum() for s in kept]})
 
     shares = vocabulary.select("words", "counts").mapInPandas(known_spellings, "sweep int, share double")
     known = {r["sweep"]: r["share"] for r in shares.groupBy("sweep").agg(F.sum("share").alias("share")).collect()}
