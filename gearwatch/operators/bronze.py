@@ -14,17 +14,16 @@ before the shuffle and cannot overload one task.
 
 from __future__ import annotations
 
-import datetime
 import os
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch import CHANNELS, CLASSES
-from gearwatch.functions import clean_label, utc_date
+from gearwatch.functions import clean_label
 from gearwatch.functions.expressions import MICROS_PER_DAY
-from gearwatch.session import committed_subdirs
+from gearwatch.session import committed_subdirs, discard, materialize
 from gearwatch.sources.tables import READING_SCHEMA, ChannelBounds
 
 READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
@@ -111,116 +110,100 @@ def land_bronze(
 ) -> DataFrame:
     """Overwrite the bronze and quarantine tables and read the bronze table back.
 
-    The de-duplicated, classified readings are persisted once so both
-    tables come from a single pass over the raw input.
+    The de-duplicated, classified readings are written once, so both tables
+    come from a single pass over the raw input.
     """
-    classified = classify_readings(current_readings(raw), bounds).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid_rows(classified).write.format(fmt).mode("overwrite").save(bronze_path)
-        rejected_rows(classified).write.format(fmt).mode("overwrite").save(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = materialize(classify_readings(current_readings(raw), bounds))
+    valid_rows(classified).write.format(fmt).mode("overwrite").save(bronze_path)
+    rejected_rows(classified).write.format(fmt).mode("overwrite").save(quarantine_path)
+    discard(classified)
     return spark.read.format(fmt).schema(READING_SCHEMA).load(bronze_path)
 
 
 class DailyBronzeMerge:
     """Merge raw readings into a bronze table one UTC ingest day at a time.
 
-    Applying a day writes that day's rows, as read, to ``applied/day=D``
-    (overwriting only that folder) with a success marker, so the cost of a
-    day is the size of its batch.  The table per reading_id is the latest
-    version over all applied days, valid or not; the bronze view shows the
-    valid ones and the quarantine the invalid ones.  Every
-    ``compact_every`` days, and at the end of a run, the merged table is
-    materialised as ``snapshots/upto=D`` so that reads only merge the days
-    applied since the last snapshot.
-
-    Taking the latest version is associative and idempotent: re-applying a
-    day rewrites identical rows and changes nothing, and a stopped run
-    resumes at the first day without a committed folder.
+    The table is kept in levels, like a log-structured store: days merge into
+    weeks, and weeks into blocks of four weeks.  A row is rewritten once per
+    level, however long the table gets.  Every merge keeps the latest version
+    of each reading, valid or not; the bronze view shows the valid ones and the
+    quarantine the invalid ones.
+
+    Each write goes to a folder of its own, named for its period, the number of
+    raw rows in it and the write.  A day whose rows have grown since, because
+    more of it landed or a write was cut short, is written again, and readers
+    take the fullest complete copy of each period, so no rows get lost and
+    applying a day again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, table_dir: str, bounds: ChannelBounds, compact_every: int = 7):
+    #: Days in a period of each level.
+    LEVELS = (1, 7, 28)
+
+    def __init__(self, spark: SparkSession, table_dir: str, bounds: ChannelBounds):
         self.spark = spark
         self.table_dir = table_dir
         self.bounds = bounds
-        self.compact_every = compact_every
-        self.applied_dir = os.path.join(table_dir, "applied")
-        self.snapshot_dir = os.path.join(table_dir, "snapshots")
-
-    def _committed(self, folder: str, prefix: str) -> list[str]:
-        return committed_subdirs(self.spark, folder, prefix)
 
-    def committed_days(self) -> list[str]:
-        return self._committed(self.applied_dir, "day=")
+    def _copies(self, days: int) -> dict[int, tuple[int, str]]:
+        """Rows and folder of the fullest complete copy of each period of a level, by its number."""
+        copies: dict[int, tuple[int, str]] = {}
+        for name in committed_subdirs(self.spark, self.table_dir, f"days{days}-"):
+            period, rows, _ = name.split("-")
+            folder = os.path.join(self.table_dir, f"days{days}-{name}")
+            copies[int(period)] = max(copies.get(int(period), (-1, "")), (int(rows), folder))
+        return copies
 
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(READING_SCHEMA).parquet(folder)
+    def _write(self, df: DataFrame, days: int, period: int, rows: int) -> None:
+        name = f"days{days}-{period:06d}-{rows}-{uuid.uuid4().hex}"
+        latest_by(df, "reading_id", ["ingest_ts"]).write.parquet(os.path.join(self.table_dir, name))
 
-    def state(self) -> DataFrame | None:
-        """Latest version per reading over everything applied (snapshot plus later days)."""
-        snapshots = self._committed(self.snapshot_dir, "upto=")
-        upto = snapshots[-1] if snapshots else None
-        parts = [self._read(os.path.join(self.snapshot_dir, f"upto={upto}"))] if upto else []
-        parts += [
-            self._read(os.path.join(self.applied_dir, f"day={d}"))
-            for d in self.committed_days()
-            if upto is None or d > upto
-        ]
-        if not parts:
-            return None
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        return merged if len(parts) == 1 and upto else latest_by(merged, "reading_id", ["ingest_ts"])
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(READING_SCHEMA).parquet(*folders)
 
     @staticmethod
-    def batch_days(raw: DataFrame) -> list[str]:
-        """Distinct UTC ingest days, in order (one small row per calendar day)."""
-        rows = raw.select(utc_date(F.col("ingest_ts")).alias("d")).distinct().orderBy("d").collect()
-        return [r["d"].isoformat() for r in rows]
+    def batch_days(raw: DataFrame) -> dict[int, int]:
+        """Raw rows per UTC ingest day, counted from 1970 (one small row per calendar day)."""
+        day = F.floor(F.unix_micros("ingest_ts") / MICROS_PER_DAY).alias("day")
+        return {r["day"]: r["count"] for r in raw.groupBy(day).count().orderBy("day").collect()}
 
-    def apply(self, raw: DataFrame, day: str) -> None:
+    def apply(self, raw: DataFrame, day: int, rows: int) -> None:
         """Write one day's batch; the day is selected by an ingest_ts range the Parquet reader can skip on."""
-        start_us = (datetime.date.fromisoformat(day) - datetime.date(1970, 1, 1)).days * MICROS_PER_DAY
-        day_rows = raw.select(*READING_COLUMNS).filter(
-            (F.col("ingest_ts") >= F.timestamp_micros(F.lit(start_us)))
-            & (F.col("ingest_ts") < F.timestamp_micros(F.lit(start_us + MICROS_PER_DAY)))
-        )
-        # Pre-merge the day itself, so a day's folder never holds superseded copies.
-        latest_by(day_rows, "reading_id", ["ingest_ts"]).write.mode("overwrite").parquet(
-            os.path.join(self.applied_dir, f"day={day}")
-        )
+        start, end = (F.timestamp_micros(F.lit(d * MICROS_PER_DAY)) for d in (day, day + 1))
+        self._write(raw.select(*READING_COLUMNS).where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end)), 1, day, rows)
+
+    def run(self, raw: DataFrame, stop_after: int | None = None) -> list[int]:
+        """Apply, in day order, every day with rows that the table does not have yet; return those days."""
+        have = self._copies(1)
+        due = [(day, rows) for day, rows in self.batch_days(raw).items() if have.get(day, (0, ""))[0] < rows]
+        for day, rows in due[:stop_after]:
+            self.apply(raw, day, rows)
+        self.compact()
+        return [day for day, _ in due[:stop_after]]
 
     def compact(self) -> None:
-        """Materialise the merged table up to the last applied day.
-
-        A snapshot that already covers the last day is left alone: a day
-        applied again is contained in it, because the merge keeps maxima.
-        """
-        days = self.committed_days()
-        snapshots = self._committed(self.snapshot_dir, "upto=")
-        if not days or (snapshots and snapshots[-1] >= days[-1]):
-            return
-        self.state().write.mode("overwrite").parquet(os.path.join(self.snapshot_dir, f"upto={days[-1]}"))
-
-    def run(self, raw: DataFrame, stop_after: int | None = None) -> list[str]:
-        """Apply every day after the last committed one, in day order; return the days applied."""
-        committed = self.committed_days()
-        last = committed[-1] if committed else None
-        applied = []
-        for day in self.batch_days(raw):
-            if last is not None and day <= last:
-                continue
-            if stop_after is not None and len(applied) >= stop_after:
-                break
-            self.apply(raw, day)
-            applied.append(day)
-            if len(applied) % self.compact_every == 0:
-                self.compact()
-        if applied:
-            self.compact()
-        return applied
+        """Merge periods that lie before the latest one, level by level, where their days have changed."""
+        for low, high in zip(self.LEVELS, self.LEVELS[1:]):
+            parts, merged = self._copies(low), self._copies(high)
+            groups: dict[int, list[tuple[int, str]]] = {}
+            for period, copy in parts.items():
+                groups.setdefault(period * low // high, []).append(copy)
+            for period in sorted(groups)[:-1]:
+                rows = sum(n for n, _ in groups[period])
+                if merged.get(period, (0, ""))[0] < rows:
+                    self._write(self._read([folder for _, folder in groups[period]]), high, period, rows)
+
+    def state(self) -> DataFrame | None:
+        """Latest version per reading over everything applied: the largest merged periods, then what they lack."""
+        days = self._copies(1)
+        folders, missing = [], set(days)
+        for level in reversed(self.LEVELS):
+            for period, (rows, folder) in self._copies(level).items():
+                inside = {d for d in days if d // level == period}
+                # A merged period counts only while it has all rows of its days.
+                if inside <= missing and sum(days[d][0] for d in inside) == rows:
+                    folders.append(folder)
+                    missing -= inside
+        return latest_by(self._read(folders), "reading_id", ["ingest_ts"]) if folders else None
 
     def bronze(self) -> DataFrame:
         current = self.state()

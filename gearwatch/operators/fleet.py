@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gearwatch import CHANNELS, DAMAGED, HEALTHY
 from gearwatch.functions import floor_to, utc_instant
 from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR
-from gearwatch.operators.assets import maybe_broadcast
 from gearwatch.operators.metrics import FLAG_THRESHOLD
 from gearwatch.session import materialize
 
@@ -74,7 +73,7 @@ def damage_onset_by_asset(bronze: DataFrame) -> DataFrame:
         )
     )
     onset = rows.filter(F.col("ReadingType") == DAMAGED).groupBy("asset_id").agg(F.min("ts").alias("first_damaged_ts"))
-    joined = rows.join(maybe_broadcast(onset), "asset_id")
+    joined = rows.join(onset, "asset_id")
     after = F.col("ts") >= F.col("first_damaged_ts")
     return joined.groupBy("asset_id", "first_damaged_ts").agg(
         F.count_if(~after).alias("n_before"),
@@ -142,7 +141,7 @@ def maintenance_priority(
     per_asset = bronze.filter(F.col("asset_id").isNotNull()).groupBy("asset_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(_flagged()).alias("n_flagged")
     ).filter(F.col("n") >= min_readings)
-    service = maybe_broadcast(master.select("asset_id", "last_maintenance_date"))
+    service = master.select("asset_id", "last_maintenance_date")
     ranked = per_asset.join(service, "asset_id", "left").select(
         "asset_id", "n", "n_flagged", (F.col("n_flagged") / F.col("n")).alias("flagged_share"),
         "last_maintenance_date",

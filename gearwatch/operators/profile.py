@@ -201,9 +201,6 @@ def exact_quartiles(bronze: DataFrame) -> DataFrame:
     )
 
 
-MAX_QUANTILE_GROUPS = 1_000
-
-
 def approx_quantiles(
     long: DataFrame, keys: list[str], probs: list[float], accuracy: int = 10_000
 ) -> DataFrame:
@@ -216,9 +213,8 @@ def approx_quantiles(
     size, whatever the row count; the rank error is at most n / accuracy
     plus one half.
     """
-    counted = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).limit(MAX_QUANTILE_GROUPS + 1).collect()
-    if len(counted) > MAX_QUANTILE_GROUPS:
-        raise ValueError(f"more than {MAX_QUANTILE_GROUPS} quantile groups")
+    # One row per group; callers group by known classes and channels only.
+    counted = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
     if not counted:
         key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in long.select(*keys).schema.fields)
         return long.sparkSession.createDataFrame([], f"{key_schema}, n bigint, p double, q double")

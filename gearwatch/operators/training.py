@@ -2,7 +2,7 @@
 
 Cross-validation folds come from a seeded hash of the reading id, so every
 candidate sees the same folds on any cluster.  The training set is
-persisted once per search and released afterwards.
+written once per search and deleted afterwards.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from gearwatch import DAMAGED, DEFAULT_SEED
 from gearwatch.operators import metrics, sampling
 from gearwatch.operators.features import featurizer
-from gearwatch.session import materialize
+from gearwatch.session import discard, materialize
 
 DEPTHS = [4, 5, 6]
 GBT_ROUNDS = 5
@@ -145,15 +144,15 @@ def run_experiment(spark: SparkSession, bronze: DataFrame, family: str, parallel
     split = materialize(sampling.with_split(bronze))
     train_raw = split.filter(F.col("split") == "train")
     feat = featurizer(pin_labels=True).fit(train_raw)
-    data = feat.transform(split).select("reading_id", "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data = materialize(feat.transform(split).select("reading_id", "split", "features", "label"))
     try:
         train = data.filter(F.col("split") == "train")
         require_both_classes(train)
         search = cross_validate(spark, estimator(family), folded_training(train), parallelism=parallelism)
         test = data.filter(F.col("split") == "test")
-        scored = predict(search.model.bestModel, test).select(
-            "reading_id", "label", "probability_damaged", "prediction_damaged"
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        scored = materialize(
+            predict(search.model.bestModel, test).select("reading_id", "label", "probability_damaged", "prediction_damaged")
+        )
         counts = data.agg(
             F.count_if(F.col("split") == "train").alias("train_rows"),
             F.count_if(F.col("split") == "test").alias("test_rows"),
@@ -168,7 +167,7 @@ def run_experiment(spark: SparkSession, bronze: DataFrame, family: str, parallel
         )
         return Experiment(family, feat, search, summary, scored)
     finally:
-        data.unpersist()
+        discard(split, data)
 
 
 def deployable_pipeline(max_depth: int = 5, seed: int = DEFAULT_SEED) -> Pipeline:
@@ -192,14 +191,14 @@ def tune_deployable_forest(spark: SparkSession, bronze: DataFrame, parallelism:
     split = materialize(sampling.with_split(bronze))
     cols = ["reading_id", *[c for c in bronze.columns if c.startswith("AN")], "ReadingType"]
     train = sampling.with_folds(split.filter(F.col("split") == "train").select(*cols))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = materialize(train)
     try:
         sampling.check_folds(train)
         pipeline = deployable_pipeline()
         forest = pipeline.getStages()[-1]
         search = cross_validate(spark, pipeline, train, depth_param=forest.maxDepth, parallelism=parallelism)
     finally:
-        train.unpersist()
+        discard(train)
     best = search.model.bestModel
     test = split.filter(F.col("split") == "test")
     scored = score_with_pipeline(best, test, keep_class=True)

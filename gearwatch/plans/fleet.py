@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch.operators import assets, fleet
 from gearwatch.plans.inputs import bronze
-from gearwatch.session import work_dir
+from gearwatch.session import committed_subdirs, work_dir
 from gearwatch.sources import asset_records
 from gearwatch.sources.tables import read_asset_records
 
@@ -28,14 +28,22 @@ def current_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return assets.merge_asset_master(None, parse_asset_records(spark, data_dir))
 
 
-def asset_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all record versions into a current master table, write it and its quarantine, read it back."""
+def asset_master_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all record versions into the current master table, write it and its quarantine, read it back.
+
+    Each merge writes a new, numbered state of the table in ``out_dir`` and
+    starts from the last complete one; without ``out_dir`` the table begins empty.
+    """
     records = read_asset_records(spark, data_dir)
-    out = work_dir(spark, "asset_master_upsert")
-    master = assets.merge_asset_master(None, asset_records.parse_asset_records(records))
-    master.write.mode("overwrite").parquet(os.path.join(out, "master"))
-    asset_records.quarantine_asset_records(records).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "master"))
+    out = out_dir or work_dir(spark, "asset_master_upsert")
+    done = committed_subdirs(spark, out, "master-")
+    current = spark.read.parquet(os.path.join(out, f"master-{done[-1]}")) if done else None
+    following = f"{int(done[-1]) + 1 if done else 0:09d}"
+    master = assets.merge_asset_master(current, asset_records.parse_asset_records(records))
+    rejected = asset_records.quarantine_asset_records(records)
+    rejected.write.mode("overwrite").parquet(os.path.join(out, f"quarantine-{following}"))
+    master.write.mode("overwrite").parquet(os.path.join(out, f"master-{following}"))
+    return spark.read.parquet(os.path.join(out, f"master-{following}"))
 
 
 def asset_master_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,12 @@ from gearwatch.session import work_dir
 from gearwatch.sources.tables import read_readings
 
 
-def land_bronze_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the valid current readings as a bronze table (and rejected ones as quarantine); read it back."""
-    out = work_dir(spark, "land_bronze_readings")
+def land_bronze_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the valid current readings as a bronze table (and rejected ones as quarantine); read it back.
+
+    The tables ``bronze`` and ``quarantine`` in ``out_dir`` are replaced; without one, a fresh folder is used.
+    """
+    out = out_dir or work_dir(spark, "land_bronze_readings")
     return bronze_ops.land_bronze(
         spark,
         read_readings(spark, data_dir),
@@ -30,10 +34,16 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_ops.quarantined_readings(read_readings(spark, data_dir), bounds(spark, data_dir))
 
 
-def upsert_bronze_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw readings into a bronze table one ingest day at a time; return the final table."""
-    merge = bronze_ops.DailyBronzeMerge(spark, work_dir(spark, "upsert_bronze_readings"), bounds(spark, data_dir))
-    merge.run(read_readings(spark, data_dir))
+def upsert_bronze_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the raw readings into a bronze table one ingest day at a time; return the final table.
+
+    A table already in ``out_dir`` takes up the days it lacks.  The readings
+    whose latest version is invalid go to a new ``quarantine`` folder beside it.
+    """
+    out = out_dir or work_dir(spark, "upsert_bronze_readings")
+    merge = bronze_ops.DailyBronzeMerge(spark, os.path.join(out, "bronze"), bounds(spark, data_dir))
+    if merge.run(read_readings(spark, data_dir)):
+        merge.quarantine().write.parquet(os.path.join(out, f"quarantine-{uuid.uuid4().hex}"))
     return merge.bronze()
 
 

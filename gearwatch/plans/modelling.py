@@ -1,14 +1,16 @@
 """Modelling jobs: featurisation, single fits, depth searches, experiments and scoring.
 
-Fitted models are kept per data folder for the life of the process, so the
-jobs that inspect a chosen model (importances, debug text) reuse the search
-instead of repeating it; the deployable model is saved to a folder and
-every scoring job loads it from there.
+A search is saved with its model and its tables under the shared checkpoint
+folder, in a place named for the state of its input.  Jobs that inspect or
+apply the chosen model find it there, in this process or a later one, and
+changed input leads to a new search.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +18,22 @@ from pyspark.sql import functions as F
 
 from gearwatch.operators import explain, features, sampling, training
 from gearwatch.plans.inputs import bronze
-from gearwatch.session import materialize, work_dir
+from gearwatch.session import checkpoint_root, committed_subdirs, materialize, table_path, table_state, work_dir
 
-_experiments: dict[tuple, training.Experiment] = {}
-_deployable: dict[tuple, tuple[str, training.DeployableSearch]] = {}
 
+def _saved(spark: SparkSession, data_dir: str, purpose: str, search: Callable[[str], DataFrame]) -> tuple[str, DataFrame]:
+    """The folder and summary table of a search over the current input, run only if none is complete.
 
-def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *extra)
+    ``search`` writes its files to the folder it is given and returns the
+    summary, which is written last and so marks the search as complete.
+    """
+    state = table_state(spark, table_path(data_dir, "gearbox_readings"), table_path(data_dir, "channel_specs"))
+    root = os.path.join(checkpoint_root(spark), "gearwatch", purpose, state)
+    done = committed_subdirs(spark, root, "summary-")
+    if not done:
+        done = [uuid.uuid4().hex]
+        search(os.path.join(root, done[0])).coalesce(1).write.parquet(os.path.join(root, f"summary-{done[0]}"))
+    return os.path.join(root, done[0]), spark.read.parquet(os.path.join(root, f"summary-{done[0]}"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,38 +109,53 @@ def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cross_validate(spark, data_dir, "random_forest")
 
 
-def experiment(spark: SparkSession, data_dir: str, family: str) -> training.Experiment:
-    """Run (once per process and data folder) the tuned experiment of a model family."""
-    key = _key(spark, data_dir, family)
-    if key not in _experiments:
-        result = training.run_experiment(spark, bronze(spark, data_dir), family)
-        folder = work_dir(spark, f"{family}_experiment")
-        result.model.write().overwrite().save(os.path.join(folder, "model"))
-        result.featurizer.write().overwrite().save(os.path.join(folder, "featurizer"))
-        _experiments[key] = result
-    return _experiments[key]
+def experiment(spark: SparkSession, data_dir: str, family: str) -> tuple[str, DataFrame]:
+    """The saved experiment of a model family: its folder and its summary.
+
+    The folder holds ``model``, ``featurizer`` and the tables ``depths`` (the
+    cross-validation), ``importances``, ``debug_text`` and ``trees``.
+    """
+
+    def search(folder: str) -> DataFrame:
+        found = training.run_experiment(spark, bronze(spark, data_dir), family)
+        found.featurizer.save(os.path.join(folder, "featurizer"))
+        std = found.featurizer.stages[1].std.toArray().tolist()
+        trees = explain.tree_nodes(spark, found.model, os.path.join(folder, "model"), std)
+        tables = {
+            "depths": found.search.table,
+            "importances": explain.feature_importance(spark, family, found.model),
+            "debug_text": explain.debug_text(spark, family, found.model),
+            "trees": trees.drop("class1_share"),
+        }
+        for name, table in tables.items():
+            table.write.parquet(os.path.join(folder, name))
+        return found.summary
+
+    return _saved(spark, data_dir, f"{family}_experiment", search)
 
 
 def gbt_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned 5-round boosted trees: chosen depth and held-out AUROC and accuracy."""
-    return experiment(spark, data_dir, "gbt").summary
+    return experiment(spark, data_dir, "gbt")[1]
 
 
 def forest_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tuned 20-tree random forest: chosen depth and held-out AUROC and accuracy."""
-    return experiment(spark, data_dir, "random_forest").summary
+    return experiment(spark, data_dir, "random_forest")[1]
+
+
+def _of_both_families(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(*[os.path.join(experiment(spark, data_dir, f)[0], table) for f in training.FAMILIES])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel importances of the chosen boosted-tree and forest models, ranked."""
-    parts = [explain.feature_importance(spark, f, experiment(spark, data_dir, f).model) for f in training.FAMILIES]
-    return parts[0].unionByName(parts[1])
+    return _of_both_families(spark, data_dir, "importances")
 
 
 def model_debug_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted trees of both chosen models as readable text lines."""
-    parts = [explain.debug_text(spark, f, experiment(spark, data_dir, f).model) for f in training.FAMILIES]
-    return parts[0].unionByName(parts[1])
+    return _of_both_families(spark, data_dir, "debug_text")
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,51 +166,63 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.drop("class1_share")
 
 
-def deployable_model(spark: SparkSession, data_dir: str) -> tuple[str, training.DeployableSearch]:
-    """Tune (once per process and data folder) and save the deployable pipeline; return its folder."""
-    key = _key(spark, data_dir)
-    if key not in _deployable:
-        search = training.tune_deployable_forest(spark, bronze(spark, data_dir))
-        folder = os.path.join(work_dir(spark, "deployable_forest"), "model")
-        search.model.write().overwrite().save(folder)
-        _deployable[key] = (folder, search)
-    return _deployable[key]
+def _deployable(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    def search(folder: str) -> DataFrame:
+        found = training.tune_deployable_forest(spark, bronze(spark, data_dir))
+        found.model.save(os.path.join(folder, "model"))
+        spark.createDataFrame([(found.test_auroc,)], "test_auroc double").write.parquet(os.path.join(folder, "test"))
+        return found.search.table
+
+    return _saved(spark, data_dir, "deployable_forest", search)
+
+
+def deployable_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the saved deployable pipeline, tuned first if the current input has none."""
+    return os.path.join(_deployable(spark, data_dir)[0], "model")
+
+
+def deployable_test_auroc(spark: SparkSession, data_dir: str) -> float:
+    """AUROC of the deployable pipeline on the test split."""
+    return spark.read.parquet(os.path.join(_deployable(spark, data_dir)[0], "test")).first()["test_auroc"]
 
 
 def tune_deployable_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated search of the whole pipeline (assemble, scale, index, forest); best saved."""
-    return deployable_model(spark, data_dir)[1].search.table
+    return _deployable(spark, data_dir)[1]
 
 
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the deployable model, reload it in a new session and compare its test predictions."""
-    _, search = deployable_model(spark, data_dir)
+    model = PipelineModel.load(deployable_model(spark, data_dir))
     folder = os.path.join(work_dir(spark, "save_load_model"), "model")
-    search.model.write().overwrite().save(folder)
+    model.save(folder)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(folder)
-    test = sampling.test_rows(bronze(spark, data_dir))
-    before = training.score_with_pipeline(search.model, test).select(
-        "reading_id", F.col("probability_damaged").alias("probability_saved"),
-        F.col("prediction").cast("double").alias("prediction_saved"),
-    )
-    test_fresh = sampling.test_rows(bronze(fresh, data_dir))
-    after = training.score_with_pipeline(loaded, test_fresh).select(
-        "reading_id", F.col("probability_damaged").alias("probability_loaded"),
-        F.col("prediction").cast("double").alias("prediction_loaded"),
-    )
-    return before.join(after, "reading_id").select(
+    loaded = PipelineModel.read().session(fresh).load(folder)
+
+    def scores(session: SparkSession, scorer: PipelineModel, suffix: str) -> DataFrame:
+        test = sampling.test_rows(bronze(session, data_dir))
+        return training.score_with_pipeline(scorer, test).select(
+            "reading_id",
+            F.col("probability_damaged").alias(f"probability_{suffix}"),
+            F.col("prediction").cast("double").alias(f"prediction_{suffix}"),
+        )
+
+    return scores(spark, model, "saved").join(scores(fresh, loaded, "loaded"), "reading_id").select(
         "reading_id", "probability_saved", "probability_loaded", "prediction_saved", "prediction_loaded"
     )
 
 
-def score_batch_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid current reading with the saved deployable model; write and read back the table."""
-    folder, _ = deployable_model(spark, data_dir)
-    model = PipelineModel.load(folder)
+def score_batch_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score every valid current reading with the saved deployable model; write and read back the table.
+
+    ``model_dir`` names a pipeline saved elsewhere; the ``predictions`` in ``out_dir`` are replaced.
+    """
+    model = PipelineModel.load(model_dir or deployable_model(spark, data_dir))
     scored = training.score_with_pipeline(model, bronze(spark, data_dir)).select(
         "reading_id", "asset_id", "ts", "probability_damaged", "prediction"
     )
-    out = os.path.join(work_dir(spark, "score_batch_readings"), "predictions")
+    out = os.path.join(out_dir or work_dir(spark, "score_batch_readings"), "predictions")
     scored.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -1,105 +1,79 @@
 """Streaming jobs over the message feed, each run until the available input is consumed.
 
-Every job first lands the feed as the de-duplicated bronze stream table
-(with quarantine), then runs its own downstream stream from that table.
-Outputs and checkpoints live in a fresh folder under the session's shared
-checkpoint folder.
+Every job lands the feed first and works from the landed table.  Tables and
+checkpoints live in ``out_dir``: called again with the same folder, a job goes
+on where it stopped and reads only new files.  Without one it takes a fresh
+folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch.plans.fleet import current_master
 from gearwatch.plans.inputs import bounds
 from gearwatch.plans.modelling import deployable_model
-from gearwatch.session import ship_package, table_path, work_dir
+from gearwatch.session import table_path, work_dir
 from gearwatch.streaming import jobs
 
 STREAM_ENRICH_COLUMNS = ["oem", "model", "gearbox_manufacturer", "last_maintenance_date"]
 
 
-def _land(spark: SparkSession, data_dir: str, out: str) -> str:
-    ship_package(spark)
+def _land(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     stream = jobs.message_stream(spark, table_path(data_dir, "reading_messages"))
-    table, _ = jobs.land_message_stream(spark, stream, bounds(spark, data_dir), out)
-    return table
-
+    return jobs.land_message_stream(stream, bounds(spark, data_dir), out_dir)
 
-def _run_to_table(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
-    path = os.path.join(out, name)
-    jobs.run_available_now(
-        df.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", name))
-        .outputMode("append")
-    )
-    return spark.read.schema(df.schema).parquet(path)
 
-
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the message feed as a bronze table: one row per valid reading, from its first arrival."""
-    table = _land(spark, data_dir, work_dir(spark, "stream_bronze_ingest"))
-    return jobs.read_bronze_table(spark, table)
+    out_dir = out_dir or work_dir(spark, "stream_bronze_ingest")
+    return jobs.landed_readings(spark, _land(spark, data_dir, out_dir))
 
 
-def score_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_reading_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score each streamed reading once with the saved deployable model."""
-    folder, _ = deployable_model(spark, data_dir)
-    out = work_dir(spark, "score_reading_stream")
-    table = _land(spark, data_dir, out)
-    scored = jobs.score_stream(jobs.bronze_stream(spark, table), PipelineModel.load(folder))
-    return _run_to_table(spark, scored, out, "scores")
-
-
-def _replayed(spark: SparkSession, table: str, out: str) -> DataFrame:
-    """The bronze stream of a complete, replayed feed: the end-of-feed marker is written up front."""
-    control = os.path.join(out, "control")
-    jobs.close_feed(spark, control)
-    return jobs.bronze_stream(spark, table, control)
-
-
-def damage_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turbine-day damage alerts from the stream, each emitted once when its day can no longer change."""
-    out = work_dir(spark, "damage_alerts_stream")
-    table = _land(spark, data_dir, out)
-    alerts = jobs.damage_alerts_stream(_replayed(spark, table, out))
-    return _run_to_table(spark, alerts, out, "alerts").select(
-        "asset_id", "window_start", "window_end", "n", "n_flagged", "flagged_share"
-    )
-
-
-def stream_asset_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly per-turbine vibration statistics from the stream, with a one-hour lateness limit."""
-    out = work_dir(spark, "stream_asset_window_stats")
-    table = _land(spark, data_dir, out)
-    stats = jobs.hourly_window_stats_stream(_replayed(spark, table, out))
-    return _run_to_table(spark, stats, out, "window_stats").select(
-        "asset_id", "window_start", "window_end", "n", "an9_mean", "an9_max_abs"
-    )
-
-
-def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of streamed readings per class label, unlabelled ones included."""
-    out = work_dir(spark, "stream_class_counts")
-    table = _land(spark, data_dir, out)
-    counts = jobs.class_counts_stream(jobs.bronze_stream(spark, table))
-    snapshots = os.path.join(out, "class_counts")
-    jobs.run_available_now(
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", os.path.join(out, "_checkpoints", "class_counts"))
-        .foreachBatch(lambda df, epoch: jobs.write_snapshots(df, epoch, snapshots))
-    )
-    return jobs.latest_snapshot(spark, snapshots, "ReadingType string, n bigint")
-
-
-def stream_enriched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = out_dir or work_dir(spark, "score_reading_stream")
+    model = PipelineModel.load(model_dir or deployable_model(spark, data_dir))
+    scored = jobs.score_stream(jobs.landed_stream(spark, _land(spark, data_dir, out_dir)), model)
+    return jobs.settled(spark.read.schema(scored.schema).parquet(jobs.append_stream(scored, out_dir, "scores")))
+
+
+def damage_alerts_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_ended: bool = True
+) -> DataFrame:
+    """Turbine-day damage alerts, each emitted once when its day can no longer change.
+
+    A data folder holds a whole feed; ``feed_ended=False`` leaves the last days open for more.
+    """
+    out_dir = out_dir or work_dir(spark, "damage_alerts_stream")
+    landed = _land(spark, data_dir, out_dir)
+    return jobs.append_final_windows(spark, landed, jobs.daily_damage_alerts, f"{out_dir}/alerts", feed_ended)
+
+
+def stream_asset_window_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_ended: bool = True
+) -> DataFrame:
+    """Hourly per-turbine vibration statistics from the stream, with a one-hour lateness limit.
+
+    A data folder holds a whole feed; ``feed_ended=False`` leaves the last hours open for more.
+    """
+    out_dir = out_dir or work_dir(spark, "stream_asset_window_stats")
+    landed = _land(spark, data_dir, out_dir)
+    return jobs.append_final_windows(spark, landed, jobs.hourly_window_stats, f"{out_dir}/window_stats", feed_ended)
+
+
+def stream_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count of the readings streamed so far per class label, unlabelled ones included."""
+    out_dir = out_dir or work_dir(spark, "stream_class_counts")
+    return jobs.class_counts(jobs.landed_readings(spark, _land(spark, data_dir, out_dir)))
+
+
+def stream_enriched_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streamed readings left-joined to the current turbine master table as they arrive."""
-    out = work_dir(spark, "stream_enriched_readings")
-    table = _land(spark, data_dir, out)
-    enriched = jobs.enrich_stream(jobs.bronze_stream(spark, table), current_master(spark, data_dir), STREAM_ENRICH_COLUMNS)
-    cols = ["reading_id", "asset_id", "ts", *[f"AN{i}" for i in range(3, 11)], "ReadingType", *STREAM_ENRICH_COLUMNS]
-    return _run_to_table(spark, enriched.select(*cols), out, "enriched")
+    out_dir = out_dir or work_dir(spark, "stream_enriched_readings")
+    readings = jobs.landed_stream(spark, _land(spark, data_dir, out_dir))
+    enriched = jobs.enrich_stream(readings, current_master(spark, data_dir), STREAM_ENRICH_COLUMNS)
+    return jobs.settled(spark.read.schema(enriched.schema).parquet(jobs.append_stream(enriched, out_dir, "enriched")))

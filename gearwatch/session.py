@@ -9,6 +9,7 @@ remove anything it did not create in the same run.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import os
 import re
 import shutil
@@ -132,12 +133,16 @@ def committed_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(st.getPath().getParent().getName()[len(prefix):] for st in found)
 
 
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct sub-folders of a folder, empty when it does not exist."""
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+def table_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the tables' files, their sizes and times of change: another state, another digest."""
+    seen = []
+    for path in paths:
+        p, fs = _fs_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:24]
 
 
 _shipped: set[str] = set()

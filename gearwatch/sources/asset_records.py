@@ -110,8 +110,19 @@ def parse_record_date(c: Column) -> Column:
     )
 
 
+def is_json_object(text: str) -> Column:
+    """Whether a text column is one strict JSON object, whatever its fields hold.
+
+    In brackets, text after the object spoils the array instead of being ignored.
+    """
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string, string>>", STRICT_JSON)
+    return F.coalesce(F.aggregate(objects, F.lit(0), lambda n, o: n + F.when(o.isNull(), 2).otherwise(1)) == 1, F.lit(False))
+
+
 def _with_parsed(records: DataFrame) -> DataFrame:
-    return with_evaluated_once(records, "_r", F.from_json(F.col("record"), RECORD_SCHEMA, STRICT_JSON))
+    """Add the record's fields, null where a value has another type than declared, and whether it is an object."""
+    parsed = with_evaluated_once(records, "_r", F.from_json(F.col("record"), RECORD_SCHEMA, STRICT_JSON))
+    return with_evaluated_once(parsed, "_is_object", is_json_object("record"))
 
 
 def _is_blank(records_col: Column) -> Column:
@@ -119,7 +130,7 @@ def _is_blank(records_col: Column) -> Column:
 
 
 def _is_parsed(df: DataFrame) -> Column:
-    return ~_is_blank(F.col("record")) & F.col("_r").isNotNull() & F.col("_r._corrupt_record").isNull()
+    return F.col("_is_object")
 
 
 def parse_asset_records(records: DataFrame) -> DataFrame:

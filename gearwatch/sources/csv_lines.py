@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gearwatch import CHANNELS, CLASSES
 from gearwatch.functions import clean_label, parse_integer, parse_number
 from gearwatch.functions.expressions import with_evaluated_once
-from gearwatch.operators.assets import maybe_broadcast
 from gearwatch.operators.bronze import latest_by
 from gearwatch.session import materialize
 from gearwatch.sources.tables import ChannelBounds
@@ -21,9 +20,6 @@ from gearwatch.sources.tables import ChannelBounds
 # Timestamp text in the uploaded files: 'YYYY-MM-DD hh:mm:ss' with optional fraction, in UTC.
 CSV_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
-# Files per upload batch beyond which header lookup is a shuffle join instead of a broadcast.
-MAX_BROADCAST_HEADERS = 200_000
-
 CSV_READING_COLUMNS = ["reading_id", "asset_id", "ts", *CHANNELS, "ReadingType", "file_name", "line_no"]
 
 
@@ -56,7 +52,7 @@ def classify_lines(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
     )
     data = dedup.filter((F.col("line_no") > 1) & (F.trim(F.col("_text")) != F.lit("")))
     joined = with_evaluated_once(
-        data.join(maybe_broadcast(headers, MAX_BROADCAST_HEADERS), "file_name", "left"),
+        data.join(headers, "file_name", "left"),
         "_fields",
         split_fields(F.col("_text")),
     )

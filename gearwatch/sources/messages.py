@@ -20,7 +20,6 @@ from gearwatch.sources.tables import ChannelBounds
 
 PAYLOAD_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in ["reading_id", "asset_id", "ts", *CHANNELS, "ReadingType"]]
-    + [T.StructField("_corrupt_record", T.StringType())]
 )
 
 # ISO-8601 date and time (joined by T or a space) ending in Z or a +hh:mm / -hh:mm offset.
@@ -47,21 +46,24 @@ def classify_messages(messages: DataFrame, bounds: ChannelBounds) -> DataFrame:
     Reasons, first failing check first: null_payload, bad_json, bad_id,
     bad_ts, bad_channel, bad_label.
     """
-    p = with_evaluated_once(messages, "_p", F.from_json(F.col("payload"), PAYLOAD_SCHEMA, STRICT_JSON))
-    typed = p.select(
-        *messages.columns,
+    # In brackets, so that text after the object spoils the array instead of being ignored.
+    objects = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), STRICT_JSON)
+    p = with_evaluated_once(messages, "_objects", objects)
+    p = p.withColumn("_p", F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))))
+    fields = F.struct(
         parse_integer(F.col("_p.reading_id")).alias("_reading_id"),
         parse_integer(F.col("_p.asset_id")).alias("_asset_id"),
         parse_payload_ts(F.col("_p.ts"), F.col("payload")).alias("_ts"),
         *[parse_number(F.col(f"_p.{c}")).alias(f"_{c}") for c in CHANNELS],
         clean_label(F.col("_p.ReadingType")).alias("_label"),
-        (F.col("_p").isNull() | F.col("_p._corrupt_record").isNotNull()).alias("_bad_json"),
+        F.col("_p").isNull().alias("_bad_json"),
     )
+    typed = with_evaluated_once(p, "_fields", fields).select(*messages.columns, "_fields.*")
     channel_ok = F.lit(True)
     for c in CHANNELS:
         channel_ok = channel_ok & F.col(f"_{c}").isNotNull() & bounds.within(c, F.col(f"_{c}"))
     reason = (
-        F.when(F.col("payload").isNull() | (F.trim(F.col("payload")) == F.lit("")), F.lit("null_payload"))
+        F.when(F.col("payload").isNull() | (F.col("payload") == ""), F.lit("null_payload"))
         .when(F.col("_bad_json"), F.lit("bad_json"))
         .when(F.col("_reading_id").isNull() | F.col("_asset_id").isNull(), F.lit("bad_id"))
         .when(F.col("_ts").isNull(), F.lit("bad_ts"))
@@ -149,7 +151,7 @@ WITH m0 AS (
   FROM m1
 ), classified_messages AS (
   SELECT *, CASE
-    WHEN payload IS NULL OR trim(payload) = '' THEN 'null_payload'
+    WHEN payload IS NULL OR payload = '' THEN 'null_payload'
     WHEN NOT is_obj THEN 'bad_json'
     WHEN _reading_id IS NULL OR _asset_id IS NULL THEN 'bad_id'
     WHEN _ts IS NULL THEN 'bad_ts'

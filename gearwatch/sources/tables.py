@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearwatch import CHANNELS
+from gearwatch import CHANNELS, CLASSES
 from gearwatch.session import table_path
 
 READING_SCHEMA = T.StructType(
@@ -70,11 +70,6 @@ CHANNEL_SPEC_SCHEMA = T.StructType(
     ]
 )
 
-# A channel specification is a parameter table: one row per channel and
-# class.  It is read to the driver, so guard against pointing the reader at
-# a large table by mistake.
-MAX_SPEC_ROWS = 10_000
-
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(READING_SCHEMA).parquet(table_path(data_dir, "gearbox_readings"))
@@ -120,10 +115,10 @@ class ChannelBounds:
 
 
 def collect_specs(specs: DataFrame) -> list[ChannelSpec]:
-    """Bring the small channel specification table to the driver."""
-    rows = specs.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"channel specification holds more than {MAX_SPEC_ROWS} rows")
+    """Bring the specification to the driver: one row per known channel and class, the first by ``spec_id``."""
+    known = specs.where(F.col("channel").isin(CHANNELS) & F.col("reading_type").isin(*CLASSES))
+    one = known.groupBy("channel", "reading_type").agg(F.min_by(F.struct("*"), "spec_id").alias("spec"))
+    rows = one.select("spec.*").orderBy("spec_id").collect()
     return [
         ChannelSpec(r["channel"], r["reading_type"], r["mean"], r["stddev"], r["min_value"], r["max_value"], r["step"])
         for r in rows
@@ -132,11 +127,12 @@ def collect_specs(specs: DataFrame) -> list[ChannelSpec]:
 
 def channel_bounds(specs: DataFrame, channels: list[str] = CHANNELS) -> ChannelBounds:
     """Smallest min_value and largest max_value per channel over both classes."""
-    lo: dict[str, float] = {}
-    hi: dict[str, float] = {}
-    for s in collect_specs(specs):
-        lo[s.channel] = min(lo.get(s.channel, s.min_value), s.min_value)
-        hi[s.channel] = max(hi.get(s.channel, s.max_value), s.max_value)
+    # One row per known channel.
+    widest = specs.where(F.col("channel").isin(channels)).groupBy("channel").agg(
+        F.min("min_value").alias("lo"), F.max("max_value").alias("hi")
+    ).collect()
+    lo = {r["channel"]: r["lo"] for r in widest}
+    hi = {r["channel"]: r["hi"] for r in widest}
     missing = [c for c in channels if c not in lo]
     if missing:
         raise ValueError(f"channel specification lacks channels {missing}")

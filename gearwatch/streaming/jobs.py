@@ -1,149 +1,77 @@
 """Structured Streaming over the reading message feed.
 
-``land_message_stream`` turns the feed into a bronze stream table: payloads
-parsed with a declared schema, invalid messages to a quarantine stream, and
-each reading kept once, from its earliest arriving copy (a JVM streaming
-aggregation keyed by reading_id, its state in RocksDB).  Every downstream
-stream (scoring, alerts, window statistics, class counts, enrichment) reads
-that table as a file stream with its own checkpoint, so each can be
-stopped and restarted independently without duplicates or losses.
+``land_message_stream`` appends every message, parsed and judged, to a landed
+table.  Spark's file sink commits each micro-batch once, so a stopped or
+replayed batch leaves no copies.  Redelivered readings are settled when the
+table is read: of all copies the earliest arrival counts, in whatever order the
+files came in.  No state has to remember every reading.
+
+Scores and enriched readings are streamed on from the landed table in the same
+way.  Windows are added up from it once their last reading must have arrived,
+and each is appended once.
 """
 
 from __future__ import annotations
 
-import datetime
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gearwatch import CHANNELS
-from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR, with_evaluated_once
-from gearwatch.operators.assets import maybe_broadcast
+from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR
+from gearwatch.operators.assets import with_attributes
+from gearwatch.operators.bronze import latest_by
 from gearwatch.operators.metrics import FLAG_THRESHOLD
 from gearwatch.operators.training import damaged_index, positive_probability
-from gearwatch.session import _fs_path, committed_subdirs, list_subdirs
+from gearwatch.session import _fs_path, committed_subdirs
 from gearwatch.sources.messages import (
     MESSAGE_READING_COLUMNS,
     classify_messages,
+    first_arrivals,
     quarantined_messages,
     valid_message_readings,
 )
 from gearwatch.sources.tables import MESSAGE_SCHEMA, ChannelBounds
 
-BRONZE_STREAM_SCHEMA = T.StructType(
+#: Message files that one micro-batch reads at most.
+FILES_PER_BATCH = 1_000
+
+#: A parsed message: its typed fields, where it stood in the feed, and why it was rejected, if it was.
+LANDED_SCHEMA = T.StructType(
     [
-        T.StructField("reading_id", T.LongType()),
-        T.StructField("asset_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        *[T.StructField(c, T.DoubleType()) for c in CHANNELS],
-        T.StructField("ReadingType", T.StringType()),
-        T.StructField("arrival_ts", T.TimestampType()),
         T.StructField("msg_id", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("_reading_id", T.LongType()),
+        T.StructField("_asset_id", T.LongType()),
+        T.StructField("_ts", T.TimestampType()),
+        *[T.StructField(f"_{c}", T.DoubleType()) for c in CHANNELS],
+        T.StructField("_label", T.StringType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
-WINDOW_STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("asset_id", T.LongType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("n_flagged", T.LongType()),
-        T.StructField("an9_mean", T.DoubleType()),
-        T.StructField("an9_max_abs", T.DoubleType()),
-    ]
-)
+#: Label of the last batch of windows of a feed that has ended; it sorts behind all times.
+FEED_END = "end"
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The message table at ``path`` (a Parquet file or folder of files) as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not list_subdirs(spark, path) and not _is_dir(spark, path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        return reader.parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-# Arrival time of the end-of-feed marker: later than any real arrival.
-FEED_END = datetime.datetime(9000, 1, 1)
-
-
-def bronze_stream(
-    spark: SparkSession, table_dir: str, control_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The bronze stream table (written by ``land_message_stream``) read as a stream.
-
-    With ``control_dir``, marker rows written there by ``close_feed`` join
-    the stream; they carry no reading, only an arrival time that moves the
-    arrival watermark past every window once the feed is complete.
-    """
-    reader = spark.readStream.schema(BRONZE_STREAM_SCHEMA).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    readings = reader.parquet(table_dir)
-    if control_dir is None:
-        return readings
-    jvm_path, fs = _fs_path(spark, control_dir)
-    fs.mkdirs(jvm_path)
-    return readings.unionByName(spark.readStream.schema(BRONZE_STREAM_SCHEMA).parquet(control_dir))
-
-
-def close_feed(spark: SparkSession, control_dir: str) -> None:
-    """Declare the feed complete: windows still open close on the next run of the stream."""
-    marker = spark.createDataFrame([(FEED_END,)], "arrival_ts timestamp").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in BRONZE_STREAM_SCHEMA.fields if f.name != "arrival_ts"],
-        "arrival_ts",
-    ).select(*[f.name for f in BRONZE_STREAM_SCHEMA.fields])
-    marker.write.mode("append").parquet(control_dir)
-
-
-def first_arrivals_stream(readings: DataFrame) -> DataFrame:
-    """Streaming de-duplication by reading_id keeping the earliest arrival, on the JVM.
-
-    A streaming aggregation keeps, per reading, its earliest copy (by
-    arrival_ts, then msg_id) together with the trigger time of the
-    micro-batch that brought it.  In update mode every touched reading is
-    re-emitted; ``new_first_arrivals`` keeps only readings whose earliest
-    copy arrived in the current micro-batch, so each reading is written once.
-    """
-    stamped = readings.withColumn("_batch_ts", F.current_timestamp())
-    row = F.struct(*[F.col(c) for c in MESSAGE_READING_COLUMNS], F.col("_batch_ts"))
-    return stamped.groupBy("reading_id").agg(
-        F.min_by(row, F.struct("arrival_ts", "msg_id")).alias("first"),
-        F.max("_batch_ts").alias("_touched"),
-    )
-
-
-def new_first_arrivals(updated: DataFrame) -> DataFrame:
-    """The readings first seen in this micro-batch, in the bronze stream schema."""
-    return updated.filter(F.col("first._batch_ts") == F.col("_touched")).select(
-        *[F.col(f"first.{c}").alias(c) for c in MESSAGE_READING_COLUMNS]
-    )
-
-
-def write_epoch(df: DataFrame, epoch_id: int, folder: str) -> None:
-    """Micro-batch sink: one folder per epoch, rewritten identically if the epoch is replayed."""
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch_id:012d}"))
-
-
-def read_bronze_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").schema(BRONZE_STREAM_SCHEMA).parquet(table_dir)
-
-
 def run_available_now(writer, timeout_s: int | None = None) -> None:
     """Start a stream that processes everything available, then stops; re-raise its failure."""
     query = writer.trigger(availableNow=True).start()
@@ -156,35 +84,42 @@ def run_available_now(writer, timeout_s: int | None = None) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def land_message_stream(
-    spark: SparkSession,
-    messages: DataFrame,
-    bounds: ChannelBounds,
-    out_dir: str,
-) -> tuple[str, str]:
-    """Run the bronze and quarantine streams to completion; return their table folders.
-
-    Rerunning with the same ``out_dir`` resumes from the checkpoints.
-    """
-    classified = classify_messages(messages, bounds)
-    table = os.path.join(out_dir, "bronze")
-    quarantine = os.path.join(out_dir, "quarantine")
-    jvm_path, fs = _fs_path(spark, table)
-    fs.mkdirs(jvm_path)
+def append_stream(df: DataFrame, out_dir: str, name: str) -> str:
+    """Append a stream to the table ``name`` in ``out_dir``, going on where its checkpoint stands; return its folder."""
+    path = os.path.join(out_dir, name)
     run_available_now(
-        first_arrivals_stream(valid_message_readings(classified))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "bronze"))
-        .foreachBatch(lambda df, epoch: write_epoch(new_first_arrivals(df), epoch, table))
-    )
-    run_available_now(
-        quarantined_messages(classified)
-        .writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "quarantine"))
+        df.writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
         .outputMode("append")
     )
-    return table, quarantine
+    return path
+
+
+def land_message_stream(messages: DataFrame, bounds: ChannelBounds, out_dir: str) -> str:
+    """Parse and judge all messages that the stream has not landed yet; return the landed table's folder."""
+    return append_stream(classify_messages(messages, bounds).select(*LANDED_SCHEMA.names), out_dir, "landed")
+
+
+def landed_readings(spark: SparkSession, landed: str) -> DataFrame:
+    """One row per valid reading of the landed table, from its earliest arrival."""
+    return first_arrivals(valid_message_readings(spark.read.schema(LANDED_SCHEMA).parquet(landed)))
+
+
+def landed_quarantine(spark: SparkSession, landed: str) -> DataFrame:
+    """The rejected messages of the landed table."""
+    return quarantined_messages(spark.read.schema(LANDED_SCHEMA).parquet(landed))
+
+
+def landed_stream(spark: SparkSession, landed: str) -> DataFrame:
+    """Every valid copy of a reading as it lands; what is made of them keeps ``arrival_ts`` and ``msg_id``."""
+    return valid_message_readings(spark.readStream.schema(LANDED_SCHEMA).parquet(landed))
+
+
+def settled(appended: DataFrame) -> DataFrame:
+    """A table made from ``landed_stream`` with one row per reading, from its earliest arrival."""
+    columns = [c for c in appended.columns if c not in ("arrival_ts", "msg_id")]
+    return latest_by(appended, "reading_id", ["arrival_ts", "msg_id"], columns, earliest=True)
 
 
 def score_stream(readings: DataFrame, model: PipelineModel) -> DataFrame:
@@ -193,120 +128,81 @@ def score_stream(readings: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(
         "reading_id", "asset_id", "ts", "probability_damaged",
         (F.col("probability_damaged") > 0.5).cast("int").alias("prediction"),
+        "arrival_ts", "msg_id",
     )
 
 
-def _window_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Accumulate one turbine window; emit it once, when arrival time passes its deadline."""
-    asset_id, window_start = key
-    if state.hasTimedOut:
-        n, n_flagged, an9_sum, an9_max_abs = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "asset_id": [asset_id],
-                "window_start": [window_start],
-                "n": [n],
-                "n_flagged": [n_flagged],
-                "an9_mean": [an9_sum / n],
-                "an9_max_abs": [an9_max_abs],
-            }
-        )
-        return
-    if state.exists:
-        n, n_flagged, an9_sum, an9_max_abs = state.get
-    else:
-        n, n_flagged, an9_sum, an9_max_abs = 0, 0, 0.0, 0.0
-    deadline_us = None
-    for pdf in frames:
-        if not len(pdf):
-            continue
-        n += int(len(pdf))
-        n_flagged += int(pdf["flagged"].sum())
-        an9_sum += float(pdf["AN9"].sum())
-        an9_max_abs = max(an9_max_abs, float(pdf["AN9"].abs().max()))
-        deadline_us = int(pdf["deadline_us"].iloc[0])
-    state.update((n, n_flagged, an9_sum, an9_max_abs))
-    if deadline_us is not None:
-        watermark_ms = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(deadline_us // 1000, watermark_ms + 1))
-    return
-    yield
-
-
-def arrival_window_stats(
-    readings: DataFrame, window_us: int, lateness_us: int, watermark_delay: str = "10 minutes"
-) -> DataFrame:
-    """Per turbine and tumbling event-time window: counts and AN9 statistics, emitted once per window.
+def enrich_stream(readings: DataFrame, master: DataFrame, columns: list[str]) -> DataFrame:
+    """Stream-static left join to the current master table."""
+    return with_attributes(readings, master.select("asset_id", *columns), "asset_id", columns)
+
+
+def class_counts(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("ReadingType").agg(F.count(F.lit(1)).alias("n"))
+
+
+def window_stats(readings: DataFrame, window_us: int, lateness_us: int) -> DataFrame:
+    """Per turbine and tumbling event-time window: counts and AN9 statistics of the readings that came in time.
 
-    A reading counts for its window only if it arrived no later than the
-    window end plus ``lateness_us``.  The watermark follows arrival time, so
-    a window is final (and emitted) once arrivals pass its deadline; later
-    arrivals are filtered out before they reach the state.
+    A reading counts only if it arrived no later than ``deadline``, the window's end plus ``lateness_us``.
     """
-    start_us = F.floor(F.unix_micros(F.col("ts")) / F.lit(window_us)).cast("long") * F.lit(window_us)
-    deadline_us = start_us + F.lit(window_us + lateness_us)
-    counted = (
-        F.col("asset_id").isNotNull()
-        & F.col("ts").isNotNull()
-        & (F.unix_micros(F.col("arrival_ts")) <= deadline_us)
-    )
-    # The keep flag is produced by a generator, which filters are not pushed
-    # through: end-of-feed marker rows reach the watermark before they are dropped.
-    flagged = with_evaluated_once(readings.withWatermark("arrival_ts", watermark_delay), "_keep", counted)
-    rows = flagged.filter(F.col("_keep")).select(
+    start_us = F.floor(F.unix_micros("ts") / F.lit(window_us)).cast("long") * F.lit(window_us)
+    timed = readings.where("asset_id is not null and ts is not null").select(
         "asset_id",
         F.timestamp_micros(start_us).alias("window_start"),
-        deadline_us.alias("deadline_us"),
-        (F.abs(F.col("AN9")) > F.lit(FLAG_THRESHOLD)).cast("int").alias("flagged"),
+        F.timestamp_micros(start_us + F.lit(window_us)).alias("window_end"),
+        F.timestamp_micros(start_us + F.lit(window_us + lateness_us)).alias("deadline"),
         "AN9",
         "arrival_ts",
     )
-    stats = rows.groupBy("asset_id", "window_start").applyInPandasWithState(
-        _window_state,
-        outputStructType=WINDOW_STATS_SCHEMA,
-        stateStructType="n long, n_flagged long, an9_sum double, an9_max_abs double",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    return timed.where("arrival_ts <= deadline").groupBy("asset_id", "window_start", "window_end", "deadline").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.abs("AN9") > FLAG_THRESHOLD).alias("n_flagged"),
+        F.avg("AN9").alias("an9_mean"),
+        F.max(F.abs("AN9")).alias("an9_max_abs"),
     )
-    window_end = F.timestamp_micros(F.unix_micros(F.col("window_start")) + F.lit(window_us))
-    return stats.withColumn("window_end", window_end)
-
-
-def damage_alerts_stream(readings: DataFrame, min_readings: int = 5, min_share: float = 0.25,
-                         lateness_hours: int = 6) -> DataFrame:
-    stats = arrival_window_stats(readings, MICROS_PER_DAY, lateness_hours * MICROS_PER_HOUR)
-    share = F.col("n_flagged") / F.col("n")
-    return stats.select(
-        "asset_id", "window_start", "window_end", "n", "n_flagged", share.alias("flagged_share")
-    ).filter((F.col("n") >= min_readings) & (F.col("flagged_share") >= min_share))
 
 
-def hourly_window_stats_stream(readings: DataFrame, lateness_hours: int = 1) -> DataFrame:
-    stats = arrival_window_stats(readings, MICROS_PER_HOUR, lateness_hours * MICROS_PER_HOUR)
-    return stats.select("asset_id", "window_start", "window_end", "n", "an9_mean", "an9_max_abs")
+def hourly_window_stats(readings: DataFrame, lateness_hours: int = 1) -> DataFrame:
+    return window_stats(readings, MICROS_PER_HOUR, lateness_hours * MICROS_PER_HOUR).drop("n_flagged")
 
 
-def class_counts_stream(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("ReadingType").agg(F.count(F.lit(1)).alias("n"))
-
-
-def enrich_stream(readings: DataFrame, master: DataFrame, columns: list[str]) -> DataFrame:
-    """Stream-static left join to the current master table (broadcast when its size allows)."""
-    dim = maybe_broadcast(master.select("asset_id", *columns))
-    return readings.join(dim, "asset_id", "left")
-
-
-def write_snapshots(df: DataFrame, epoch_id: int, folder: str) -> None:
-    """foreachBatch sink for complete-mode results: one snapshot folder per epoch, rewritten on replay."""
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"epoch={epoch_id:012d}"))
+def daily_damage_alerts(
+    readings: DataFrame, min_readings: int = 5, min_share: float = 0.25, lateness_hours: int = 6
+) -> DataFrame:
+    stats = window_stats(readings, MICROS_PER_DAY, lateness_hours * MICROS_PER_HOUR)
+    share = F.col("n_flagged") / F.col("n")
+    return stats.drop("an9_mean", "an9_max_abs").withColumn("flagged_share", share).where(
+        (F.col("n") >= min_readings) & (F.col("flagged_share") >= min_share)
+    )
 
 
-def latest_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
-    names = committed_subdirs(spark, folder, "epoch=")
-    if not names:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(folder, f"epoch={names[-1]}"))
+def append_final_windows(
+    spark: SparkSession, landed: str, windows, out_dir: str, feed_ended: bool = False, disorder_hours: int = 24
+) -> DataFrame:
+    """Append the windows that can no longer change to the table in ``out_dir``; return all it holds.
+
+    ``windows`` makes them from the landed readings.  A window is final once
+    its deadline lies ``disorder_hours`` behind the latest arrival, which is how
+    far the files of the feed may come out of order, or once the feed has ended.
+    Each call writes the windows between its own time and that of the last
+    complete one to a folder named for that time, so a stopped call is made up
+    for by the next.
+    """
+    latest = spark.read.schema(LANDED_SCHEMA).parquet(landed).agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+    done = committed_subdirs(spark, out_dir, "upto=")
+    upto = FEED_END if feed_ended else f"{max((latest or 0) - disorder_hours * MICROS_PER_HOUR, 0):020d}"
+    found = windows(landed_readings(spark, landed))
+    if not done or done[-1] < upto:
+        final = found
+        if done:
+            final = final.where(F.unix_micros("deadline") >= int(done[-1]))
+        if not feed_ended:
+            final = final.where(F.unix_micros("deadline") < int(upto))
+        final.drop("deadline").write.mode("overwrite").parquet(os.path.join(out_dir, f"upto={upto}"))
+        done.append(upto)
+    folders = [os.path.join(out_dir, f"upto={name}") for name in done]
+    return spark.read.schema(found.drop("deadline").schema).parquet(*folders)
 
 
 # ---------------------------------------------------------------------------

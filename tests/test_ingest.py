@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_frames_match, duck
 from gearwatch.plans import ingest
 from gearwatch.plans.inputs import bounds
-from gearwatch.sources import csv_lines, messages
-from gearwatch.sources.tables import read_csv_lines, read_messages
+from gearwatch.sources import asset_records, csv_lines, messages
+from gearwatch.sources.tables import ASSET_RECORD_SCHEMA, MESSAGE_SCHEMA, read_csv_lines, read_messages
 
 TABLES = ["reading_messages", "reading_csv_lines", "channel_specs"]
 
@@ -94,3 +95,20 @@ def test_csv_header_order_and_dirt(spark, sf001):
     assert str(r.ts) == "2024-03-01 00:00:00.500000"
     bad = [(x.line_no, x.reason) for x in csv_lines.quarantine_csv_lines(df, b).collect()]
     assert bad == [(3, "field_count")]
+
+
+def test_only_whole_json_objects_are_accepted(spark, sf0001):
+    """The messages and records are made up: text around the object, and fields of another type."""
+    good = next(r for r in messages.valid_message_readings(messages.classify_messages(read_messages(spark, sf0001), bounds(spark, sf0001))).collect())
+    payload = read_messages(spark, sf0001).where(F.col("msg_id") == good.msg_id).first().payload
+    texts = [payload, payload + " tail", payload + payload, f"[{payload}]", f"{payload},{payload}", "  ", "", None]
+    rows = [(i, "t", 0, i, None, None, text) for i, text in enumerate(texts)]
+    classified = messages.classify_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA), bounds(spark, sf0001))
+    reasons = {r.msg_id: r.reason for r in classified.collect()}
+    assert reasons == {0: None, **{i: "bad_json" for i in range(1, 6)}, 6: "null_payload", 7: "null_payload"}
+
+    records = ['{"kind": "k", "legal": "text", "data": {"OEM": "o", "location": 7}}', '{"kind": "k"} tail', "{}", '{"kind": "k",}', " "]
+    df = spark.createDataFrame([(i, i, None, text) for i, text in enumerate(records)], ASSET_RECORD_SCHEMA)
+    parsed = {r.record_id: (r.kind, r.oem) for r in asset_records.parse_asset_records(df).collect()}
+    assert parsed == {0: ("k", "o"), 2: (None, None)}
+    assert {r.record_id: r.reason for r in asset_records.quarantine_asset_records(df).collect()} == {1: "bad_json", 3: "bad_json", 4: "null_record"}

@@ -85,21 +85,43 @@ def test_daily_merge_equals_landing_and_resumes(spark, sf0001):
     raw = read_readings(spark, sf0001)
     b = bounds(spark, sf0001)
     table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "bronze")
-    merge = bronze_ops.DailyBronzeMerge(spark, table, b)
-    days = merge.batch_days(raw)
-    first = merge.run(raw, stop_after=3)
-    assert first == days[:3]
-    resumed = bronze_ops.DailyBronzeMerge(spark, table, b)
-    rest = resumed.run(raw)
-    assert rest == days[3:]
-    expected = bronze_ops.valid_current_readings(raw, b)
-    got = resumed.bronze()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    before = got.toPandas().sort_values("reading_id").reset_index(drop=True)
-    resumed.apply(raw, days[1])
-    resumed.compact()
-    again = bronze_ops.DailyBronzeMerge(spark, table, b).bronze().toPandas().sort_values("reading_id")
-    assert before.equals(again.reset_index(drop=True))
+    days = list(bronze_ops.DailyBronzeMerge.batch_days(raw))
+
+    def same(got, expected):
+        return got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    def merge():
+        return bronze_ops.DailyBronzeMerge(spark, table, b)
+
+    # Half of every day has landed when the first runs stop and go on.
+    half = raw.where("reading_id % 2 = 0")
+    assert merge().run(half, stop_after=3) == days[:3]
+    assert merge().run(half) == days[3:]
+    assert same(merge().bronze(), bronze_ops.valid_current_readings(half, b))
+    # A write that was cut short leaves a folder without its success marker.
+    first = next(name for name in sorted(os.listdir(table)) if name.startswith("days1-"))
+    os.rename(os.path.join(table, first, "_SUCCESS"), os.path.join(table, first, "_CUT"))
+    # The rest of each day lands later.
+    before = merge().batch_days(half)
+    grown = {d for d, n in merge().batch_days(raw).items() if n > before[d]}
+    assert merge().run(raw) == sorted(grown | {days[0]})
+    assert same(merge().bronze(), bronze_ops.valid_current_readings(raw, b))
+    assert same(merge().quarantine(), bronze_ops.quarantined_readings(raw, b))
+    # Nothing is due now, and a day applied again changes nothing.
+    assert merge().run(raw) == []
+    merge().apply(raw, days[1], bronze_ops.DailyBronzeMerge.batch_days(raw)[days[1]])
+    assert same(merge().bronze(), bronze_ops.valid_current_readings(raw, b))
+    # Old days are read from merged periods.
+    assert {name.split("-")[0] for name in os.listdir(table)} == {"days1", "days7", "days28"}
+
+
+def test_upsert_goes_on_in_a_named_folder(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="upsert-")
+    first = landing.upsert_bronze_readings(spark, sf0001, out).count()
+    files = sorted(os.listdir(os.path.join(out, "bronze")))
+    assert landing.upsert_bronze_readings(spark, sf0001, out).count() == first
+    assert sorted(os.listdir(os.path.join(out, "bronze"))) == files
+    assert len([name for name in os.listdir(out) if name.startswith("quarantine-")]) == 1
 
 
 def test_split_and_folds_do_not_depend_on_partitioning(spark, sf001):

@@ -17,6 +17,7 @@ from conftest import duck
 from gearwatch.operators import explain, features, metrics, sampling, training
 from gearwatch.plans import modelling
 from gearwatch.plans.inputs import bronze
+from gearwatch.sources.tables import read_channel_specs, read_readings
 
 TABLES = ["gearbox_readings", "channel_specs"]
 
@@ -155,18 +156,37 @@ def test_deployable_model_round_trip(spark, sf001):
     assert len(cmp) > 0
     assert (cmp.probability_saved == cmp.probability_loaded).all()
     assert (cmp.prediction_saved == cmp.prediction_loaded).all()
-    folder, search = modelling.deployable_model(spark, sf001)
-    model = PipelineModel.load(folder)
+    assert 0.85 <= modelling.deployable_test_auroc(spark, sf001) <= 1
+    model = PipelineModel.load(modelling.deployable_model(spark, sf001))
     rows = bronze(spark, sf001).limit(50)
     with_label = training.score_with_pipeline(model, rows).select("reading_id", "probability_damaged")
     flipped = rows.withColumn("ReadingType", F.lit("DAMAGED"))
     without = training.score_with_pipeline(model, rows.drop("ReadingType")).select("reading_id", "probability_damaged")
     changed = training.score_with_pipeline(model, flipped).select("reading_id", "probability_damaged")
     assert with_label.exceptAll(without).count() == 0 and with_label.exceptAll(changed).count() == 0
-    target = os.path.join(tempfile.mkdtemp(), "m")
-    search.model.write().overwrite().save(target)
-    search.model.write().overwrite().save(target)
-    assert len(PipelineModel.load(target).stages[-1].trees) == 20
+    assert len(model.stages[-1].trees) == 20
+
+
+def test_saved_searches_serve_later_calls_and_follow_the_input(spark, sf001, monkeypatch):
+    first = modelling.deployable_model(spark, sf001)
+    folder, _ = modelling.experiment(spark, sf001, "random_forest")
+    assert spark.read.parquet(os.path.join(folder, "depths")).count() == 3
+    assert spark.read.parquet(os.path.join(folder, "trees")).count() > 20
+
+    def trained(*args, **kwargs):
+        raise AssertionError("a search ran although one is saved")
+
+    monkeypatch.setattr(training, "tune_deployable_forest", trained)
+    assert modelling.deployable_model(spark, sf001) == first
+    # Scoring with the saved model leaves no cached data behind.
+    assert modelling.score_batch_readings(spark, sf001).count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+    halved = tempfile.mkdtemp(prefix="changed-input-")
+    read_readings(spark, sf001).where("reading_id % 2 = 0").write.parquet(os.path.join(halved, "gearbox_readings.parquet"))
+    read_channel_specs(spark, sf001).write.parquet(os.path.join(halved, "channel_specs.parquet"))
+    with pytest.raises(AssertionError, match="a search ran"):
+        modelling.deployable_model(spark, halved)
 
 
 def test_batch_scores_cover_every_reading(spark, sf001):

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from conftest import assert_frames_match, duck
 from gearwatch.plans import streams
 from gearwatch.plans.inputs import bounds
-from gearwatch.session import ship_package
 from gearwatch.sources import messages
 from gearwatch.sources.tables import read_messages
 from gearwatch.streaming import jobs
@@ -70,48 +69,56 @@ def test_alert_stream_matches_sql(spark, data_root):
     assert_frames_match(got, want, ["asset_id", "window_start"])
 
 
-def test_bronze_stream_survives_restarts(spark, sf001):
-    ship_package(spark)
+def test_any_file_order_and_restarts_give_each_reading_once(spark, sf001):
+    """The latest files come first, with a stop after each; the scores and classes follow the same readings."""
     _, pieces = _stage(spark, sf001, 4)
     work = tempfile.mkdtemp(prefix="stream-restart-")
     feed = os.path.join(work, "feed")
     b = bounds(spark, sf001)
+    out = os.path.join(work, "out")
     for upto in (1, 3, 3, 4):
-        _feed(pieces, upto, feed)
-        stream = jobs.message_stream(spark, feed, max_files_per_trigger=1)
-        table, quarantine = jobs.land_message_stream(spark, stream, b, os.path.join(work, "out"))
-    got = jobs.read_bronze_table(spark, table)
+        _feed(pieces[::-1], upto, feed)
+        landed = jobs.land_message_stream(jobs.message_stream(spark, feed, files_per_batch=1), b, out)
+        onward = jobs.landed_stream(spark, landed)
+        onward_table = jobs.append_stream(onward, out, "onward")
     want = messages.ingest_json_messages(read_messages(spark, sf001), b)
-    assert got.count() == want.count()
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
-    q = spark.read.parquet(quarantine)
-    assert q.count() == messages.quarantine_messages(read_messages(spark, sf001), b).count()
+    got = jobs.landed_readings(spark, landed)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    settled = jobs.settled(spark.read.schema(onward.schema).parquet(onward_table))
+    assert settled.count() == want.count() and settled.exceptAll(want.select(*settled.columns)).count() == 0
+    rejected = messages.quarantine_messages(read_messages(spark, sf001), b)
+    assert jobs.landed_quarantine(spark, landed).exceptAll(rejected).count() == 0
+    assert jobs.landed_quarantine(spark, landed).count() == rejected.count()
 
 
-def test_window_stream_restart_changes_no_final_row(spark, sf001):
-    ship_package(spark)
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_windows_are_final_when_appended(spark, sf001, latest_first):
     _, pieces = _stage(spark, sf001, 3)
     work = tempfile.mkdtemp(prefix="window-restart-")
-    feed = os.path.join(work, "feed")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "stats")
     b = bounds(spark, sf001)
-    out = os.path.join(work, "stats")
-    control = os.path.join(work, "control")
-    for upto, close in ((1, False), (2, False), (3, True)):
-        _feed(pieces, upto, feed)
-        table, _ = jobs.land_message_stream(spark, jobs.message_stream(spark, feed, 1), b, os.path.join(work, "bronze"))
-        if close:
-            jobs.close_feed(spark, control)
-        stats = jobs.hourly_window_stats_stream(jobs.bronze_stream(spark, table, control))
-        jobs.run_available_now(
-            stats.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", os.path.join(work, "ck")).outputMode("append")
-        )
-    got = spark.read.parquet(out).select("asset_id", "window_start", "window_end", "n", "an9_mean", "an9_max_abs")
-    assert got.count() == got.select("asset_id", "window_start").distinct().count()
+    seen = set()
+    for upto, ended in ((1, False), (2, False), (3, True), (3, True)):
+        _feed(pieces[::-1] if latest_first else pieces, upto, feed)
+        landed = jobs.land_message_stream(jobs.message_stream(spark, feed, 1), b, os.path.join(work, "bronze"))
+        # Files that may come in any order keep all windows open until the feed ends.
+        disorder = 24 * 365 * 100 if latest_first else 0
+        got = jobs.append_final_windows(spark, landed, jobs.hourly_window_stats, out, ended, disorder)
+        rows = set(got.collect())
+        assert seen <= rows and (latest_first or rows)
+        seen = rows
     want = duck(sf001, TABLES).sql(jobs.STREAM_ASSET_WINDOW_STATS_SQL).df()
     assert_frames_match(got.toPandas(), want, ["asset_id", "window_start"])
 
 
+def test_a_job_called_again_reads_only_new_files(spark, sf001):
+    out = tempfile.mkdtemp(prefix="stream-resume-")
+    first = streams.stream_class_counts(spark, sf001, out).collect()
+    files = sorted(os.listdir(os.path.join(out, "landed")))
+    assert sorted(streams.stream_class_counts(spark, sf001, out).collect(), key=str) == sorted(first, key=str)
+    assert sorted(os.listdir(os.path.join(out, "landed"))) == files
+
+
 def test_stream_scores_equal_batch_scores(spark, sf001):
     from pyspark.ml import PipelineModel
 
@@ -119,7 +126,7 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     from gearwatch.plans.modelling import deployable_model
 
     streamed = streams.score_reading_stream(spark, sf001)
-    folder, _ = deployable_model(spark, sf001)
+    folder = deployable_model(spark, sf001)
     parsed = messages.ingest_json_messages(read_messages(spark, sf001), bounds(spark, sf001))
     batch = training.score_with_pipeline(PipelineModel.load(folder), parsed).select(
         "reading_id", "asset_id", "ts", "probability_damaged", "prediction"
