@@ -23,10 +23,15 @@ from gearwatch.functions.expressions import with_evaluated_once
 from gearwatch.llm.corpus import read_documents
 from gearwatch.session import materialize
 
-#: A paragraph is a line; a long line is cut at the first white space after every 150 characters.
-PARAGRAPH = r"[^\n]{150}[^\s]*|[^\n]+"
+#: A paragraph is a line; a long line is cut at the first white space after every 300 characters.
+PARAGRAPH = r"[^\n]{300}[^\s]*|[^\n]+"
+#: A digest has a place in each third of the table; the width of a third is a power of two.
 PLACES = 3
-CELLS, GROWTH = 24, 4
+CELLS, GROWTH = 24, 2
+#: Digests of two versions that one table of a comparison takes on average: half as many as it has cells.
+PART_DIGESTS = 12
+#: Bits of a digest that choose its place in each third.
+PLACE_BITS = 20
 #: Bytes of text that one task puts in order.
 RANGE_BYTES = 24_000_000
 
@@ -41,26 +46,27 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(worded, lambda p: F.xxhash64(p))))
 
 
-def _inside(digest: str, cell: str, width: int) -> str:
-    """Whether a digest belongs in a cell: each third of the table has one place for it."""
-    return f"pmod(xxhash64({digest}, int({cell} div {width})), {width}) = {cell} % {width}"
+def _inside(digest: str, third: str, place: str, width: int) -> str:
+    """Whether a digest belongs in a cell."""
+    return f"(shiftright({digest}, {third} * {PLACE_BITS}) & {width - 1}) = {place}"
 
 
 def sketch(digests: str, cells: int) -> Column:
-    """The fingerprint of an array column of digests, with a multiple of three cells."""
+    """The fingerprint of an array column of digests."""
+    width = cells // PLACES
     return F.expr(f"""
-        transform(sequence(0, {cells - 1}), cell -> aggregate(
-            filter({digests}, d -> {_inside('d', 'cell', cells // PLACES)}),
+        flatten(transform(sequence(0, {PLACES - 1}), third -> transform(sequence(0, {width - 1}), place -> aggregate(
+            filter({digests}, d -> {_inside('d', 'third', 'place', width)}),
             cast(named_struct('n', 0, 'digest', 0, 'check', 0) as {_CELL}),
-            (sum, d) -> cast(named_struct('n', sum.n + 1, 'digest', sum.digest ^ d, 'check', sum.check ^ xxhash64(d, -1)) as {_CELL})
-        ))""")
+            (sum, d) -> named_struct('n', sum.n + 1, 'digest', sum.digest ^ d, 'check', sum.check ^ xxhash64(d))
+        ))))""")
 
 
 def difference(a: str, b: str) -> Column:
     """One fingerprint minus another of the same size."""
     return F.expr(f"""
         zip_with({a}, {b}, (x, y) ->
-            cast(named_struct('n', x.n - y.n, 'digest', x.digest ^ y.digest, 'check', x.check ^ y.check) as {_CELL}))""")
+            named_struct('n', x.n - y.n, 'digest', x.digest ^ y.digest, 'check', x.check ^ y.check))""")
 
 
 def peeled(cells: str, n_cells: int) -> Column:
@@ -68,18 +74,17 @@ def peeled(cells: str, n_cells: int) -> Column:
 
     Each round takes the digests of all cells that hold just one, and removes them everywhere.
     """
-    rounds = 4 + 4 * math.ceil(math.log2(n_cells))
+    rounds, width = 4 + math.ceil(math.log2(n_cells)), n_cells // PLACES
     pure = f"""
-        array_distinct(transform(
-            filter(state.cells, c -> abs(c.n) = 1 and c.check = xxhash64(c.digest, -1)), c -> c))"""
+        array_distinct(filter(state.cells, c -> abs(c.n) = 1 and c.check = xxhash64(c.digest)))"""
     removed = f"""
-        aggregate(filter(single, d -> {_inside('d.digest', 'i', n_cells // PLACES)}), c, (sum, d) ->
-            cast(named_struct('n', sum.n - d.n, 'digest', sum.digest ^ d.digest, 'check', sum.check ^ d.check) as {_CELL}))"""
+        aggregate(filter(single, d -> {_inside('d.digest', f'shiftright(i, {width.bit_length() - 1})', f'(i & {width - 1})', width)}), c, (sum, d) ->
+            named_struct('n', sum.n - d.n, 'digest', sum.digest ^ d.digest, 'check', sum.check ^ d.check))"""
     return F.expr(f"""
         aggregate(sequence(1, {rounds}),
             cast(named_struct('cells', {cells}, 'found', array()) as {_STATE}),
             (state, round) -> transform(array({pure}), single -> if(size(single) = 0, state,
-                cast(named_struct('cells', transform(state.cells, (c, i) -> {removed}), 'found', concat(state.found, single)) as {_STATE})))[0],
+                named_struct('cells', transform(state.cells, (c, i) -> {removed}), 'found', concat(state.found, single))))[0],
             state -> if(exists(state.cells, c -> c.n != 0 or c.digest != 0), null, state.found))""")
 
 
@@ -89,29 +94,68 @@ def fingerprint(digests: str) -> Column:
     return F.array_join(cells, " ")
 
 
-def differing_paragraphs(pairs: DataFrame, cells: int = CELLS) -> DataFrame:
+def _summed_difference(digests: DataFrame, cells: int) -> DataFrame:
+    """The difference of two fingerprints for each ``pair`` and ``part``, summed from rows of digests.
+
+    Adding the digests of one version to a table and taking those of the other
+    away gives the same cells as subtracting one table from the other, and as
+    plain aggregates over a row per digest this is compiled code.
+    """
+    width = cells // PLACES
+    sums = []
+    for third in range(PLACES):
+        for place in range(width):
+            inside = F.expr(_inside("digest", str(third), str(place), width))
+            for value, total in (("n", F.sum), ("digest", F.bit_xor), ("check", F.bit_xor)):
+                sums.append(total(F.when(inside, F.col(value)).otherwise(F.lit(0))).alias(f"{value}{third * width + place}"))
+    table = [f"struct(int(n{i}) as n, digest{i} as digest, check{i} as check)" for i in range(cells)]
+    return digests.groupBy("pair", "part").agg(*sums, F.count("digest").alias("both")).select(
+        "pair", "part", "both", F.expr(f"array({', '.join(table)})").alias("_cells")
+    )
+
+
+def differing_paragraphs(pairs: DataFrame) -> DataFrame:
     """Recover what differs between two versions from their fingerprints alone.
 
     ``pairs`` has ``pair``, a key, and the arrays of digests ``a`` and ``b``.
     Returns ``pair``, ``found`` (the differing digests with their sign) and
     ``likeness``, the share of common paragraphs among all of both; two
-    versions without paragraphs are alike.  Pairs whose difference a table
-    can't hold are tried again with one four times as large, until none is left.
+    versions without paragraphs are alike.
+
+    The digests of long versions are dealt by hash to several tables, so the
+    work grows with the text and not with its square.  A table that can't hold
+    its difference is made again twice as large, until none is left.
     """
-    left, results = pairs, None
-    while True:
+    # Each pair is dealt out and summed in one place, so only the arrays are shuffled.
+    n_parts = F.greatest(F.ceil((F.size("a") + F.size("b")) / PART_DIGESTS), F.lit(1))
+    signed = F.expr("concat(transform(a, d -> struct(d as digest, 1 as n)), transform(b, d -> struct(d as digest, -1 as n)))")
+    digests = pairs.repartition("pair").select("pair", n_parts.alias("parts"), F.explode_outer(signed).alias("at")).select(
+        "pair",
+        "at.*",
+        F.xxhash64("at.digest").alias("check"),
+        F.coalesce(F.pmod(F.shiftright(F.xxhash64("at.digest"), 8), "parts"), F.lit(0)).alias("part"),
+    )
+    cells = CELLS
+    solved = materialize(with_evaluated_once(_summed_difference(digests, cells), "found", peeled("_cells", cells)).drop("_cells"))
+    results = solved.where("found is not null")
+    failed = solved.where("found is null").select("pair", "part")
+    left = digests.join(failed, ["pair", "part"]).groupBy("pair", "part").agg(
+        F.collect_list(F.when(F.col("n") > 0, F.col("digest"))).alias("a"),
+        F.collect_list(F.when(F.col("n") < 0, F.col("digest"))).alias("b"),
+    )
+    while not failed.isEmpty():
+        cells *= GROWTH
         tried = with_evaluated_once(left, "_a", sketch("a", cells))
         tried = with_evaluated_once(tried, "_b", sketch("b", cells))
         tried = with_evaluated_once(tried, "_cells", difference("_a", "_b")).drop("_a", "_b")
         tried = materialize(with_evaluated_once(tried, "found", peeled("_cells", cells)).drop("_cells"))
-        both = F.size("a") + F.size("b")
-        likeness = F.when(both == 0, 1.0).otherwise((both - F.size("found")) / (both + F.size("found")))
-        solved = tried.where("found is not null").select("pair", "found", likeness.alias("likeness"))
-        results = solved if results is None else results.union(solved)
-        left = tried.where("found is null").select("pair", "a", "b")
-        if left.isEmpty():
-            return results
-        cells *= GROWTH
+        done = tried.where("found is not null").select("pair", "part", (F.size("a") + F.size("b")).alias("both"), "found")
+        results = results.unionByName(done)
+        left = failed = tried.where("found is null").select("pair", "part", "a", "b")
+    whole = results.groupBy("pair").agg(F.flatten(F.collect_list("found")).alias("found"), F.sum("both").alias("both"))
+    n = F.size("found")
+    likeness = F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - n) / (F.col("both") + n))
+    return whole.select("pair", "found", likeness.alias("likeness"))
 
 
 def with_following(docs: DataFrame, *carried: str) -> DataFrame:
