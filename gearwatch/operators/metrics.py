@@ -71,7 +71,7 @@ def exact_auroc(scored: DataFrame, score: str = "score", label: str = "label") -
 
     auroc = (sum of positive midranks - P(P+1)/2) / (P * N), with ranks over
     all rows by score.  Midranks come from running counts over distinct
-    scores, computed bucket by bucket.
+    scores, computed range by range.
     """
     counts = score_counts(scored, score, label)
     cum = running_totals(counts, "score", ["n_all"])
@@ -92,9 +92,9 @@ def exact_auroc(scored: DataFrame, score: str = "score", label: str = "label") -
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One ROC point per distinct score (falling thresholds) plus the origin with threshold NULL."""
-    counts = score_counts(scored, score, label)
-    cum = running_totals(counts, "score", ["n_pos", "n_neg", "n_all"], descending=True)
-    totals = counts.agg(F.sum("n_pos").alias("P"), F.sum("n_neg").alias("N")).collect()[0]
+    cum = running_totals(score_counts(scored, score, label), "score", ["n_pos", "n_neg", "n_all"], descending=True)
+    # From the counts that the running totals have written.
+    totals = cum.agg(F.sum("n_pos").alias("P"), F.sum("n_neg").alias("N")).collect()[0]
     P, N = totals["P"] or 0, totals["N"] or 0
     points = cum.select(
         F.col("score").alias("threshold"),

@@ -1,84 +1,37 @@
 """Running totals and positions over a global order, without a single-task window.
 
-A window with no partition key moves every row into one task.  Here the
-ordered rows are cut into contiguous buckets at approximate quantiles of the
-order column (the cut points are a few dozen numbers); each bucket computes
-its local running totals in its own task, and the per-bucket totals (one row
-per bucket) give the offsets, joined back by broadcast.  Equal order values
-always share a bucket, so ties stay together.
+A window with no partition key moves every row into one task.  Here the rows
+are range-partitioned by the order columns, so the number of ranges follows
+the session's shuffle partitions and no task sorts more than its range.  Each
+range is summed on its own, and the totals of the ranges before it (one row
+per range) are added by a broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearwatch.session import materialize
 
-DEFAULT_BUCKETS = 64
-
-
-def _bucketize(df: DataFrame, order_col: str, buckets: int, unit_interval: bool) -> DataFrame:
-    if unit_interval:
-        # Values known to be uniform on (0, 1): equal-width buckets are balanced.
-        return df.withColumn("_bucket", F.least(F.floor(F.col(order_col) * buckets), F.lit(buckets - 1)).cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted({c for c in df.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if c is not None})
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    if len(splits) < 3:
-        return df.withColumn("_bucket", F.lit(0.0))
-    return Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket", handleInvalid="keep").transform(df)
-
 
 def running_totals(
-    df: DataFrame,
-    order_col: str,
-    sum_cols: list[str],
-    tie_cols: list[str] | None = None,
-    descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
-    unit_interval: bool = False,
+    df: DataFrame, order_col: str, sum_cols: list[str], tie_cols: list[str] | None = None, descending: bool = False
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in order) for each of ``sum_cols``.
 
     The order is ``order_col`` (ascending, or descending when asked) and then
-    ``tie_cols`` ascending; rows must be unique in that order.  The input is
-    written once (as a table under the shared checkpoint folder), so the cut points,
-    the bucket totals and the local sums all read it instead of recomputing
-    its lineage.
+    ``tie_cols`` ascending; rows must be unique in that order.
     """
-    tie_cols = tie_cols or []
-    key = "_order_key"
-    base = df.withColumn(key, (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
-    base = materialize(base)
-    bucketed = _bucketize(base, key, buckets, unit_interval and not descending)
-    order = [F.col(key)] + [F.col(c) for c in tie_cols]
-    local = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = bucketed
-    for c in sum_cols:
-        with_local = with_local.withColumn(f"_local_{c}", F.sum(c).over(local))
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
-    # At most `buckets` + 1 rows: the exclusive prefix over buckets is bounded work.
-    prefix = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", *[F.coalesce(F.sum(f"_total_{c}").over(prefix), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols]
-    )
-    joined = with_local.join(F.broadcast(offsets), "_bucket")
-    out = joined
-    for c in sum_cols:
-        out = out.withColumn(f"cum_{c}", F.col(f"_local_{c}") + F.col(f"_offset_{c}"))
-    return out.drop("_bucket", key, *[f"_local_{c}" for c in sum_cols], *[f"_offset_{c}" for c in sum_cols])
-
-
-def positions(
-    df: DataFrame, order_col: str, tie_cols: list[str], buckets: int = DEFAULT_BUCKETS, unit_interval: bool = False
-) -> DataFrame:
-    """Add ``position``: 1-based rank of each row in (order_col, tie_cols) order, without gaps."""
-    ones = df.withColumn("_one", F.lit(1).cast("long"))
-    return running_totals(ones, order_col, ["_one"], tie_cols, buckets=buckets, unit_interval=unit_interval).withColumnRenamed(
-        "cum__one", "position"
-    ).drop("_one")
+    key = -F.col(order_col) if descending else F.col(order_col)
+    placed = ordered_positions(df.withColumn("_order_key", key), "_order_key", *(tie_cols or []))
+    upto = Window.partitionBy("_run").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per range.
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_run").agg(*[F.sum(c).alias(f"_total_{c}") for c in sum_cols])
+    offsets = totals.select("_run", *[F.coalesce(F.sum(f"_total_{c}").over(before), F.lit(0)).alias(f"_before_{c}") for c in sum_cols])
+    summed = placed.select("*", *[F.sum(c).over(upto).alias(f"_upto_{c}") for c in sum_cols]).join(F.broadcast(offsets), "_run")
+    return summed.select(*df.columns, *[(F.col(f"_upto_{c}") + F.col(f"_before_{c}")).alias(f"cum_{c}") for c in sum_cols])
 
 
 def ordered_positions(df: DataFrame, *keys: str) -> DataFrame:

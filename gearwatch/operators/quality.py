@@ -54,16 +54,18 @@ def duplicate_readings_report(raw: DataFrame) -> DataFrame:
     label differ; grouping treats NULL as equal to NULL and NaN as equal to NaN.
     """
     content = F.struct("asset_id", "ts", *CHANNELS, clean_label("ReadingType").alias("label"))
-    grouped = raw.groupBy("reading_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("ingest_ts").alias("versions"),
+    # Rows of one landing are alike, so versions are counted once each instead of distinct over all rows.
+    versions = raw.groupBy("reading_id", "ingest_ts").agg(
+        F.count(F.lit(1)).alias("n"), F.min(content).alias("least"), F.max(content).alias("most")
+    )
+    grouped = versions.groupBy("reading_id").agg(
+        F.sum("n").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
-        F.count_distinct(content).alias("_contents"),
-    )
-    return grouped.filter(F.col("copies") > 1).select(
-        "reading_id", "copies", "versions", "first_ingest_ts", "last_ingest_ts", (F.col("_contents") > 1).alias("changed")
+        (~F.min("least").eqNullSafe(F.max("most"))).alias("changed"),
     )
+    return grouped.filter(F.col("copies") > 1)
 
 
 LATE_ARRIVAL_REPORT_SQL = """

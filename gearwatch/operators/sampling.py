@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gearwatch import DEFAULT_SEED
 from gearwatch.functions import uniform_draw
-from gearwatch.operators.ordering import positions
+from gearwatch.operators.ordering import ordered_positions
 
 PURPOSES = ["split", "fold", "shuffle"]
 TRAIN_SHARE = 0.8
@@ -67,11 +67,10 @@ def cv_fold_assignment(bronze: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 
 
 def shuffle_rows(bronze: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Seeded random order: position by (u('shuffle'), reading_id), computed bucket by bucket."""
+    """Seeded random order: position by (u('shuffle'), reading_id), computed range by range."""
     drawn = bronze.select("reading_id", "ReadingType", uniform_draw("reading_id", "shuffle", seed).alias("u"))
-    buckets = max(64, drawn.sparkSession.sparkContext.defaultParallelism * 4)
-    return positions(drawn, "u", ["reading_id"], buckets=buckets, unit_interval=True).select(
-        "position", "reading_id", "ReadingType"
+    return ordered_positions(drawn, "u", "reading_id").select(
+        (F.col("position") + 1).alias("position"), "reading_id", "ReadingType"
     )
 
 

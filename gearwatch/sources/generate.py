@@ -73,9 +73,8 @@ def mix_rows(corpus: DataFrame, num_partitions: int, seed: int = DEFAULT_SEED) -
     Both classes land in every partition in proportion, and the order is
     the same on every run with the same partition count.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit("mix"), F.col("id")), F.lit(num_partitions))
     order = F.xxhash64(F.lit(seed), F.lit("shuffle"), F.col("id"))
-    return corpus.repartition(num_partitions, bucket).sortWithinPartitions(order, "id")
+    return corpus.repartition(num_partitions, "id").sortWithinPartitions(order, "id")
 
 
 def reset_database(spark: SparkSession, database: str, location: str, drop: bool = False) -> None:
