@@ -130,6 +130,21 @@ def damage_alerts(
     )
 
 
+def alert_delay_by_turbine(alerts: DataFrame, onset: DataFrame) -> DataFrame:
+    """How soon after a turbine's first damaged reading an alert came, and how many alerts were false.
+
+    An alert is false when its day ended before that reading, or there is none.
+    """
+    true = F.col("window_end") > F.col("first_damaged_ts")
+    judged = alerts.join(onset.select("asset_id", "first_damaged_ts"), "asset_id", "full").groupBy("asset_id", "first_damaged_ts").agg(
+        F.count("window_end").alias("n_alerts"),
+        F.count_if(F.col("window_end").isNotNull() & ~F.coalesce(true, F.lit(False))).alias("n_false_alerts"),
+        F.min(F.when(true, F.col("window_start"))).alias("first_alert_start"),
+    )
+    days = (F.unix_micros("first_alert_start") - F.unix_micros(floor_to(F.col("first_damaged_ts"), MICROS_PER_DAY))) / MICROS_PER_DAY
+    return judged.withColumn("delay_days", days.cast("int"))
+
+
 def maintenance_priority(
     bronze: DataFrame,
     master: DataFrame,
@@ -250,3 +265,16 @@ SELECT CAST(row_number() OVER (ORDER BY flagged_share DESC, days_since_service D
   asset_id, n, n_flagged, flagged_share, last_maintenance_date, days_since_service
 FROM r ORDER BY rank LIMIT 50
 """
+
+ALERT_DELAY_BY_TURBINE_SQL = f"""
+WITH alerts AS ({DAMAGE_ALERTS_SQL}), onset AS ({DAMAGE_ONSET_BY_ASSET_SQL}),
+j AS (
+  SELECT asset_id, first_damaged_ts, window_start, window_end, coalesce(window_end > first_damaged_ts, false) AS hit
+  FROM alerts FULL JOIN onset USING (asset_id)
+), g AS (
+  SELECT asset_id, first_damaged_ts, count(window_end) AS n_alerts,
+    count(window_end) FILTER (WHERE NOT hit) AS n_false_alerts, min(window_start) FILTER (WHERE hit) AS first_alert_start
+  FROM j GROUP BY ALL
+)
+SELECT *, CAST(epoch_us(first_alert_start) // 86400000000 - epoch_us(first_damaged_ts) // 86400000000 AS INTEGER) AS delay_days FROM g
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gearwatch import CHANNELS, DAMAGED, HEALTHY
 from gearwatch.functions import clean_label
+from gearwatch.functions.expressions import MICROS_PER_DAY, utc_instant
 from gearwatch.operators.bronze import BRONZE_CTE_SQL
 from gearwatch.session import materialize
 from gearwatch.sources.tables import ChannelBounds
@@ -23,6 +24,8 @@ QQ_PROBS = [round(i / 100, 2) for i in range(1, 100)]
 DECILE_PROBS = [round(i / 10, 1) for i in range(1, 10)]
 QUARTILE_PROBS = [0.25, 0.5, 0.75]
 HISTOGRAM_BINS = 50
+# Earlier event times come from clocks that were never set.
+DRIFT_NOT_BEFORE = "2000-01-01 00:00:00"
 
 
 def channel_values(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -251,6 +254,17 @@ def approx_quartiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def feature_drift_by_week(bronze: DataFrame) -> DataFrame:
+    """Mean and spread of every channel per class and week (from Monday, UTC), readings of unset clocks left out."""
+    day = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_DAY))
+    # Day 0, 1970-01-01, was a Thursday.
+    monday = (F.floor((day + 3) / 7) * 7 - 3).cast("int")
+    timed = bronze.where(F.col("ts") >= utc_instant(DRIFT_NOT_BEFORE)).withColumn("week_start", F.date_add(F.lit("1970-01-01").cast("date"), monday))
+    return channel_values(timed, ["week_start", "ReadingType"]).groupBy("week_start", "ReadingType", "channel").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev")
+    )
+
+
 def _readings_once(bronze: DataFrame) -> DataFrame:
     """The channels, class and id, written once: the quartile pass and the fence pass both read them."""
     return materialize(bronze.select("reading_id", "ReadingType", *CHANNELS))
@@ -398,3 +412,11 @@ SELECT v.reading_id, v.ReadingType, v.channel, v.value,
 FROM f JOIN v USING (ReadingType, channel)
 WHERE v.value < f.lower_fence OR v.value > f.upper_fence
 """
+
+FEATURE_DRIFT_BY_WEEK_SQL = BRONZE_CTE_SQL + "SELECT * FROM (" + " UNION ALL ".join(
+    f"""
+SELECT CAST(date_trunc('week', ts AT TIME ZONE 'UTC') AS DATE) AS week_start, ReadingType, '{c}' AS channel,
+  count(*) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev
+FROM valid_readings WHERE ts >= TIMESTAMPTZ '2000-01-01 00:00:00+00' GROUP BY 1, 2"""
+    for c in CHANNELS
+) + ")"

@@ -89,3 +89,8 @@ def damage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintenance_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 turbines most in need of maintenance."""
     return fleet.maintenance_priority(bronze(spark, data_dir), current_master(spark, data_dir))
+
+
+def alert_delay_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after each turbine's first damaged reading an alert came, and how many alerts were false."""
+    return fleet.alert_delay_by_turbine(damage_alerts(spark, data_dir), damage_onset_by_asset(spark, data_dir))

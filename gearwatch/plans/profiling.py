@@ -60,3 +60,8 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_channel_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of every channel per class with rank error below n / 10,000."""
     return profile.approx_channel_deciles(bronze(spark, data_dir))
+
+
+def feature_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean and spread of every channel per class, to see sensors drift before labels change."""
+    return profile.feature_drift_by_week(bronze(spark, data_dir))

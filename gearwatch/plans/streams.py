@@ -77,3 +77,17 @@ def stream_enriched_readings(spark: SparkSession, data_dir: str, out_dir: str |
     readings = jobs.landed_stream(spark, _land(spark, data_dir, out_dir))
     enriched = jobs.enrich_stream(readings, current_master(spark, data_dir), STREAM_ENRICH_COLUMNS)
     return jobs.settled(spark.read.schema(enriched.schema).parquet(jobs.append_stream(enriched, out_dir, "enriched")))
+
+
+def stream_quarantine_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected messages of the stream per partition and reason, to watch the health of the feed."""
+    landed = _land(spark, data_dir, out_dir or work_dir(spark, "stream_quarantine_summary"))
+    return jobs.quarantine_summary(spark.read.schema(jobs.LANDED_SCHEMA).parquet(landed))
+
+
+def live_turbine_status(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Every turbine's newest streamed reading and its predicted condition."""
+    out_dir = out_dir or work_dir(spark, "live_turbine_status")
+    return jobs.turbine_status(score_reading_stream(spark, data_dir, out_dir, model_dir))

@@ -141,6 +141,25 @@ def class_counts(readings: DataFrame) -> DataFrame:
     return readings.groupBy("ReadingType").agg(F.count(F.lit(1)).alias("n"))
 
 
+def quarantine_summary(landed: DataFrame) -> DataFrame:
+    """Rejected messages per partition and reason, beside all messages of the partition."""
+    counts = landed.groupBy("partition", "reason").agg(F.count(F.lit(1)).alias("n"))
+    # From here on one row per partition and reason.
+    totals = counts.groupBy("partition").agg(F.sum("n").alias("n_messages"))
+    return counts.where("reason is not null").join(totals, "partition").select("partition", "reason", "n", "n_messages")
+
+
+def turbine_status(scores: DataFrame) -> DataFrame:
+    """Each turbine's newest reading and its predicted condition; a late reading counts but replaces no newer one."""
+    newest = F.max_by(F.struct("reading_id", "ts", "probability_damaged", "prediction"), F.struct("ts", "reading_id"))
+    return scores.groupBy("asset_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == 1).alias("n_damaged"), newest.alias("last")
+    ).select(
+        "asset_id", "n", "n_damaged", F.col("last.reading_id").alias("last_reading_id"), F.col("last.ts").alias("last_ts"),
+        F.col("last.probability_damaged").alias("probability_damaged"), F.col("last.prediction").alias("prediction"),
+    )
+
+
 def window_stats(readings: DataFrame, window_us: int, lateness_us: int) -> DataFrame:
     """Per turbine and tumbling event-time window: counts and AN9 statistics of the readings that came in time.
 
@@ -246,3 +265,10 @@ SELECT r.reading_id, r.asset_id, r.ts, {", ".join(f"r.{c}" for c in CHANNELS)},
   m.oem, m.model, m.gearbox_manufacturer, m.last_maintenance_date
 FROM message_readings r LEFT JOIN current_master m ON r.asset_id = m.asset_id
 """
+
+STREAM_QUARANTINE_SUMMARY_SQL = _stream_cte() + """
+SELECT "partition", reason, n, n_messages
+FROM (SELECT "partition", reason, count(*) AS n, sum(count(*)) OVER (PARTITION BY "partition")::BIGINT AS n_messages
+      FROM classified_messages GROUP BY 1, 2)
+WHERE reason IS NOT NULL
+"""

@@ -26,6 +26,7 @@ CASES = [
     (fleet.damage_onset_by_asset, fleet_ops.DAMAGE_ONSET_BY_ASSET_SQL, ["asset_id"]),
     (fleet.asset_window_stats, fleet_ops.ASSET_WINDOW_STATS_SQL, ["asset_id", "window_start"]),
     (fleet.damage_alerts, fleet_ops.DAMAGE_ALERTS_SQL, ["asset_id", "window_start"]),
+    (fleet.alert_delay_by_turbine, fleet_ops.ALERT_DELAY_BY_TURBINE_SQL, ["asset_id"]),
     (fleet.maintenance_priority, fleet_ops.MAINTENANCE_PRIORITY_SQL, ["rank"]),
 ]
 

@@ -16,6 +16,7 @@ CASES = [
     ("channel_histograms", profile.CHANNEL_HISTOGRAMS_SQL, ["channel", "ReadingType", "bin"]),
     ("qq_points_between_classes", profile.QQ_POINTS_BETWEEN_CLASSES_SQL, ["channel", "p"]),
     ("qq_points_against_normal", profile.QQ_POINTS_AGAINST_NORMAL_SQL, ["ReadingType", "channel", "p"]),
+    ("feature_drift_by_week", profile.FEATURE_DRIFT_BY_WEEK_SQL, ["week_start", "ReadingType", "channel"]),
     ("box_stats", profile.BOX_STATS_SQL, ["ReadingType", "channel"]),
     ("box_outlier_rows", profile.BOX_OUTLIER_ROWS_SQL, ["reading_id", "channel"]),
 ]

@@ -54,9 +54,10 @@ def _feed(pieces, upto, feed_dir):
         (streams.stream_bronze_ingest, messages.INGEST_JSON_MESSAGES_SQL, ["reading_id"]),
         (streams.stream_class_counts, jobs.STREAM_CLASS_COUNTS_SQL, ["ReadingType"]),
         (streams.stream_asset_window_stats, jobs.STREAM_ASSET_WINDOW_STATS_SQL, ["asset_id", "window_start"]),
+        (streams.stream_quarantine_summary, jobs.STREAM_QUARANTINE_SUMMARY_SQL, ["partition", "reason"]),
         (streams.stream_enriched_readings, jobs.STREAM_ENRICHED_READINGS_SQL, ["reading_id"]),
     ],
-    ids=["bronze", "class_counts", "window_stats", "enriched"],
+    ids=["bronze", "class_counts", "window_stats", "quarantine", "enriched"],
 )
 def test_stream_final_result_matches_sql(spark, sf001, fn, sql, keys):
     assert_frames_match(fn(spark, sf001).toPandas(), duck(sf001, TABLES).sql(sql).df(), keys)
@@ -133,3 +134,8 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     )
     assert streamed.count() == parsed.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+    status = streams.live_turbine_status(spark, sf001, model_dir=folder).toPandas().set_index("asset_id")
+    rows = batch.toPandas().sort_values(["ts", "reading_id"]).groupby("asset_id")
+    assert (status.n.sort_index() == rows.size()).all() and (status.n_damaged.sort_index() == rows.prediction.sum()).all()
+    assert (status.last_reading_id.sort_index() == rows.reading_id.last()).all()
