@@ -13,7 +13,6 @@ import base64
 import functools
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

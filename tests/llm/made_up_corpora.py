@@ -1,4 +1,4 @@
-"""Small corpora for the operators; all their texts are made up for the tests."""
+"""Small corpora for the operators, as fixtures that test files import; all their texts are made up for the tests."""
 
 from __future__ import annotations
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 import pytest
+from made_up_corpora import corpus, no_docs, odd_docs
 
 
 def test_each_stage_passes_its_decisions_on(spark, corpus):

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from made_up_corpora import corpus, no_docs, odd_docs
 
 from gearwatch.llm import line_dedup, near_dedup, quality_classifier, quality_rules
 

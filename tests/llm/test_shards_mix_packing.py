@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from conftest import rows_of
+from made_up_corpora import corpus, no_docs, odd_docs, rows_of
 
 from gearwatch.llm import hilbert_shards, sequence_packing, source_mix
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from conftest import prose
+from made_up_corpora import corpus, no_docs, odd_docs, prose
 from pyspark.sql import functions as F
 
 from gearwatch.llm import document_fingerprints, language_model, repeated_bytes
