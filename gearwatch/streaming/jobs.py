@@ -28,7 +28,6 @@ from gearwatch.operators.metrics import FLAG_THRESHOLD
 from gearwatch.operators.training import damaged_index, positive_probability
 from gearwatch.session import _fs_path, committed_subdirs
 from gearwatch.sources.messages import (
-    MESSAGE_READING_COLUMNS,
     classify_messages,
     first_arrivals,
     quarantined_messages,
