@@ -8,11 +8,13 @@ those that agree by chance.  What may reach the threshold is confirmed on the
 full sets.
 
 Two sets of similarity 0.85 share none of the 32 bands of 5 minima with a
-probability of about 1 in 10**8.
+probability of about 1 in 10**8, two of similarity 0.8 with about 3 in 10**6.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -26,10 +28,10 @@ from gearwatch.session import discard, materialize, ship_package
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
-#: Link two sets when 100 * shared shingles >= PERCENT * all their shingles.
-PERCENT = 85
-#: How far an estimate may fall short of the threshold: six standard deviations at 160 minima of two bits.
-MARGIN = 0.2
+#: Link two sets when 100 * shared shingles >= percent * all their shingles.
+CORPUS_PERCENT, REPORTED_PERCENT = 80, 85
+#: How often two bits of different minima agree.
+BY_CHANCE = 0.25
 #: A family of candidates is compared in blocks of at most so many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_500, 2_000_000
 
@@ -82,8 +84,13 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     for word in range(a.shape[1]):
         x = a[:, None, word] ^ b[None, :, word]
         differing += np.bitwise_count((x | (x >> np.uint64(1))) & _LOW_BITS)
-    by_chance = 0.25
-    return (1 - differing / MINIMA - by_chance) / (1 - by_chance)
+    return (1 - differing / MINIMA - BY_CHANCE) / (1 - BY_CHANCE)
+
+
+def least_estimate(percent: int) -> float:
+    """The estimate from which two sets may reach the threshold: six standard deviations below it."""
+    equal = BY_CHANCE + (1 - BY_CHANCE) * percent / 100
+    return percent / 100 - 6 * math.sqrt(equal * (1 - equal) / MINIMA) / (1 - BY_CHANCE)
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -103,15 +110,15 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, comparable: np.ndarray) -> np.ndarray:
+def confirmed_links(sets: list[np.ndarray], signatures: np.ndarray, comparable: np.ndarray, percent: int) -> np.ndarray:
     """Which of the comparable pairs of sets are similar enough, confirmed on the full sets."""
-    likely = comparable & (estimated_similarity(signatures, signatures) >= PERCENT / 100 - MARGIN)
+    likely = comparable & (estimated_similarity(signatures, signatures) >= least_estimate(percent))
     rows = np.flatnonzero(likely.any(axis=1))
     links = np.zeros_like(likely)
     if len(rows):
         sizes = np.array([len(sets[r]) for r in rows])
         shared = shared_counts([sets[r] for r in rows]).astype(np.int64)
-        similar = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
+        similar = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
         links[np.ix_(rows, rows)] = similar & likely[np.ix_(rows, rows)]
     return links
 
@@ -132,7 +139,7 @@ def spanning_edges(links: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
-def _links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
+def _links_of_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links within one block, or between the two blocks that meet in this group."""
     sets = [shingles(text) for text in rows["text"]]
     signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint64).reshape(len(rows), -1)
@@ -141,13 +148,14 @@ def _links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
     if rows["first"].iloc[0] != rows["second"].iloc[0]:
         comparable &= block[:, None] != block[None, :]
     nodes = rows["node"].to_numpy()
-    edges = spanning_edges(confirmed_links(sets, signatures, comparable))
+    edges = spanning_edges(confirmed_links(sets, signatures, comparable, percent))
     return pd.DataFrame([(nodes[a], nodes[b]) for a, b in edges], columns=["a", "b"])
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = CORPUS_PERCENT) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component`` and ``component_id``.
 
+    Two texts are linked when they share at least ``percent`` of all their shingles.
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches.
     Texts without words link with nothing, so they are     Texts without words link with nothing, so they are their own component.  A
     null ``doc_id`` counts only where a component has no other.  ``component``
@@ -199,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = (
         met.select("family", "node", "signature", "text", "block", F.least("block", "met").alias("first"), F.greatest("block", "met").alias("second"))
         .groupBy("family", "first", "second")
-        .applyInPandas(_links_of_block, "a binary, b binary")
+        .applyInPandas(lambda rows: _links_of_block(rows, percent), "a binary, b binary")
     )
     linked = connected_components(links).join(nodes.select("node", "smallest"), "node")
     least = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
@@ -216,14 +224,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = CORPUS_PERCENT) -> DataFrame:
     """One row of each near-duplicate group: that of the smallest ``doc_id``.
 
     Of rows equal in id and text one stays.  Where different texts of a group
     share the smallest id, the one with the smallest text hash stays.  Texts
     without words have no duplicates and all stay.
     """
-    groups = near_duplicate_groups(docs).where("component is not null").groupBy("component")
+    groups = near_duplicate_groups(docs, percent).where("component is not null").groupBy("component")
     # A null id sorts first but yields to any other.
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     one = groups.agg(F.min_by(F.struct("doc_id", "text_key"), order).alias("kept"))
@@ -238,6 +246,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one that a clean corpus keeps."""
-    return near_duplicate_groups(read_documents(spark, data_dir)).select(
+    return near_duplicate_groups(read_documents(spark, data_dir), REPORTED_PERCENT).select(
         "doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")
     )

@@ -136,6 +136,14 @@ def test_a_chain_of_small_edits_is_one_group(spark):
     assert {r.component_id for r in groups} == {0}
 
 
+def test_the_corpus_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"edit{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()] == [1]
+    assert {r.component_id for r in near_dedup.near_duplicate_groups(docs, 85).collect()} == {1, 2}
+
+
 def test_near_dedup_of_odd_rows(odd_docs, no_docs):
     kept = near_dedup.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
