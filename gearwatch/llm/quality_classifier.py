@@ -5,6 +5,9 @@ text and one of bad.  A text that resembles the good ones shrinks more with
 the good dictionary.  The difference of the two compressed sizes, per byte of
 text, and the compressed size itself are turned into a probability by a
 logistic curve fitted on other labelled documents.
+
+A text is compressed in blocks that know nothing of each other, so every part
+of a long one is held against the dictionaries and not against its own beginning.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ from gearwatch.session import ship_package, table_path
 #: The model is fitted on a bounded sample of the labelled documents: excerpts
 #: for each dictionary, and whole texts for the calibration.
 EXCERPTS, EXCERPT_CHARS, CALIBRATED = 600, 2_000, 6_000
+#: A longer text gives an excerpt of so many parts.
+EXCERPT_PARTS = 4
+BLOCK_BYTES = 16_384
 LEVEL = 6
 #: Bytes added to every length, so that short texts are judged mildly.
 PADDING = 16
@@ -44,12 +50,21 @@ def size_features(texts: pd.Series, good: bytes, bad: bytes) -> np.ndarray:
     rows = np.empty((len(texts), 2))
     for i, text in enumerate(texts):
         data = (text or "").encode()
-        size = len(with_good.compress(data))
-        rows[i] = (len(with_bad.compress(data)) - size, size)
+        blocks = [data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES)] or [data]
+        size = sum(len(with_good.compress(block)) for block in blocks)
+        rows[i] = (sum(len(with_bad.compress(block)) for block in blocks) - size, size)
         rows[i] /= len(data) + PADDING
     return rows
 
 
+def spread_excerpt(text: str) -> Column:
+    """A text column's excerpt for a dictionary: parts at even distances from start to end, or all of a short text."""
+    part = EXCERPT_CHARS // EXCERPT_PARTS
+    step = (F.length(text) - part) / (EXCERPT_PARTS - 1)
+    parts = [F.substring(text, (F.floor(step * i) + 1).cast("int"), F.lit(part)) for i in range(EXCERPT_PARTS)]
+    return F.when(F.length(text) <= EXCERPT_CHARS, F.col(text)).otherwise(F.concat_ws("\n", *parts))
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 50) -> np.ndarray:
     """Weights of the features and a constant, by Newton steps on the ridge-penalised likelihood."""
     mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
@@ -116,7 +131,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     def excerpts(quality: int) -> bytes:
         drawn = agreed.where((F.col("quality") == quality) & ~calibrating).orderBy("draw").limit(EXCERPTS)
-        rows = texts(drawn).select("draw", F.substring("text", 1, EXCERPT_CHARS).alias("excerpt")).collect()
+        rows = texts(drawn).select("draw", spread_excerpt("text").alias("excerpt")).collect()
         return "\n".join(r["excerpt"] for r in sorted(rows)).encode()
 
     good, bad = excerpts(1) or b"\n" * 8, excerpts(0) or b"\n" * 8

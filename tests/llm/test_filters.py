@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
-from made_up_corpora import corpus, no_docs, odd_docs
+from made_up_corpora import corpus, no_docs, odd_docs, prose
 
 from gearwatch.llm import line_dedup, near_dedup, quality_classifier, quality_rules
 
@@ -55,6 +56,21 @@ def test_classifier_holds_on_documents_it_did_not_learn_from(spark, corpus):
     assert sum(r.predicted == quality[r.doc_id] for r in held_out) >= 0.9 * len(held_out)
 
 
+def test_a_text_keeps_its_features_however_often_it_goes_on():
+    good, bad = ("\n".join(prose(seed + i, 300) for i in range(200)).encode() for seed in (1_000, 5_000))
+    text = "\n".join(prose(1_000 + i, 300)[::-1] + prose(1_000 + i, 300) for i in range(0, 200, 20))
+    once, often = quality_classifier.size_features(pd.Series([text, text * 100]), good, bad)
+    assert once[0] > 0.01 and often == pytest.approx(once, rel=0.1)
+
+
+def test_dictionaries_take_excerpts_from_all_over_a_text(spark):
+    text = "".join(chr(0x4E00 + i) for i in range(9_000))
+    docs = spark.createDataFrame([(text,), (text[:1_500],)], "text string")
+    long, short = (r[0] for r in docs.select(quality_classifier.spread_excerpt("text")).collect())
+    assert short == text[:1_500] and text[0] in long and text[-1] in long and any(c in long for c in text[3_000:6_000])
+    assert len(long) <= quality_classifier.EXCERPT_CHARS + 3
+
+
 def test_classifier_scores_odd_rows_with_and_without_labels(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(7, 1), (8, 0), (8, 1), (9, 0), (None, 1), (10, None)], "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
