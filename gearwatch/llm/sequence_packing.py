@@ -28,6 +28,8 @@ CAPACITY = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How that vocabulary cuts text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks that are one token wherever a text contains them.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 0
 
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
@@ -39,7 +41,7 @@ def byte_pair_encoding(ranks: bytes):
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
 def piece_bounds(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -65,7 +67,7 @@ def tokenised_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY)
         encoding = byte_pair_encoding(ranks)
         out = []
         for text in texts:
-            ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+            ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
             bounds = piece_bounds(len(ids), capacity)
             out.append([(i, start, n, zlib.crc32(ids[start : start + n])) for i, (start, n) in enumerate(bounds)])
         return pd.Series(out)

@@ -130,14 +130,12 @@ def test_layout_places_every_piece_once():
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_packed_pieces_hold_the_tokenizers_ids(spark, odd_docs, tokenizer):
     draw = random.Random(4)
-    marks = "ab1.' \n\t\r\x0b\x1c\x1f\x85\xa0 ​﻿é!'s中\U0001f600<|endoftext|>"
+    marks = [*"ab1.' \n\t\r\x0b\x1c\x1f\x85\xa0 ​﻿é!'s中\U0001f600<|endoftext|>", "<|endoftext|>", "<|endoftext|>"]
     noise = [(100 + i, "".join(draw.choice(marks) for _ in range(draw.randint(0, 40))), "web") for i in range(300)]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(rows_of(noise), odd_docs.schema).select("doc_id", "text"))
     rows = sequence_packing.pack_texts(docs, os.environ["TOKENIZER_DIR"]).collect()
