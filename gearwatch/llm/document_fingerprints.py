@@ -23,8 +23,8 @@ from gearwatch.functions.expressions import with_evaluated_once
 from gearwatch.llm.corpus import read_documents
 from gearwatch.session import materialize
 
-#: A paragraph is a line; a long line is cut at the first white space after every 300 characters.
-PARAGRAPH = r"[^\n]{300}[^\s]*|[^\n]+"
+#: A paragraph is a line; a long line is cut at the first white space after every 100 characters.
+PARAGRAPH = r"[^\n]{100}[^\s]*|[^\n]+"
 #: A digest has a place in each third of the table; the width of a third is a power of two.
 PLACES = 3
 CELLS, GROWTH = 24, 2

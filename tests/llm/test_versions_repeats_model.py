@@ -46,6 +46,13 @@ def test_every_row_is_followed_by_the_next_id(spark, corpus, monkeypatch, range_
     assert all(len(p) == 1 for p in prints.values())
 
 
+def test_short_texts_share_a_piece_with_their_edited_version(spark):
+    text, other = (" ".join(prose(seed, 100).split())[:400] for seed in (1, 2))
+    docs = spark.createDataFrame([(text, text[:200] + other[:200])], "a string, b string")
+    a, b = docs.select(*[document_fingerprints.paragraph_digests(F.col(c)) for c in "ab"]).first()
+    assert set(a) & set(b) and set(a) != set(b)
+
+
 def test_order_of_odd_rows(odd_docs, no_docs):
     rows = document_fingerprints.with_following(odd_docs, "doc_id").collect()
     assert len(rows) == odd_docs.count()
