@@ -19,11 +19,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gearwatch import CHANNELS, CLASSES
 from gearwatch.functions import clean_label
 from gearwatch.functions.expressions import MICROS_PER_DAY
-from gearwatch.session import committed_subdirs, discard, materialize
+from gearwatch.operators.merged_table import publish, published
+from gearwatch.session import committed_subdirs
 from gearwatch.sources.tables import READING_SCHEMA, ChannelBounds
 
 READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
@@ -100,24 +102,30 @@ def quarantined_readings(raw: DataFrame, bounds: ChannelBounds) -> DataFrame:
     return rejected_rows(classify_readings(current_readings(raw), bounds))
 
 
-def land_bronze(
-    spark: SparkSession,
-    raw: DataFrame,
-    bounds: ChannelBounds,
-    bronze_path: str,
-    quarantine_path: str,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Overwrite the bronze and quarantine tables and read the bronze table back.
+def _landed_schema() -> T.StructType:
+    extra = [T.StructField(c, T.StringType()) for c in ("label", "reason")]
+    return T.StructType([*READING_SCHEMA.fields, *extra, T.StructField("rejected", T.BooleanType())])
+
 
-    The de-duplicated, classified readings are written once, so both tables
-    come from a single pass over the raw input.
+def land_bronze(raw: DataFrame, bounds: ChannelBounds, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the landed readings in ``folder`` and return the bronze rows among them.
+
+    Valid and rejected readings are two partitions of one table, so both come
+    from a single pass over the raw input and change in the same moment.
     """
-    classified = materialize(classify_readings(current_readings(raw), bounds))
-    valid_rows(classified).write.format(fmt).mode("overwrite").save(bronze_path)
-    rejected_rows(classified).write.format(fmt).mode("overwrite").save(quarantine_path)
-    discard(classified)
-    return spark.read.format(fmt).schema(READING_SCHEMA).load(bronze_path)
+    landed = classify_readings(current_readings(raw), bounds).withColumn("rejected", F.col("reason").isNotNull())
+    publish(landed.select(*_landed_schema().names), folder, fmt, partition_by="rejected")
+    return landed_bronze(raw.sparkSession, folder, fmt)
+
+
+def landed_bronze(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The valid readings that ``land_bronze`` last landed in ``folder``."""
+    return valid_rows(published(spark, folder, _landed_schema(), fmt).where("not rejected"))
+
+
+def landed_quarantine(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """The rejected readings that ``land_bronze`` last landed in ``folder``, each with its reason."""
+    return rejected_rows(published(spark, folder, _landed_schema(), fmt).where("rejected"))
 
 
 class DailyBronzeMerge:

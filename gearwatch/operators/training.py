@@ -11,14 +11,14 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch import DAMAGED, DEFAULT_SEED
+from gearwatch import CHANNELS, DAMAGED, DEFAULT_SEED
 from gearwatch.operators import metrics, sampling
 from gearwatch.operators.features import featurizer
 from gearwatch.session import discard, materialize
@@ -170,41 +170,69 @@ def run_experiment(spark: SparkSession, bronze: DataFrame, family: str, parallel
         discard(split, data)
 
 
-def deployable_pipeline(max_depth: int = 5, seed: int = DEFAULT_SEED) -> Pipeline:
-    """Raw channels and class name to prediction: assemble, scale, index labels, 20-tree forest."""
-    forest = random_forest(max_depth, seed)
-    return Pipeline(stages=[*featurizer(pin_labels=False).getStages(), forest])
+@dataclass(frozen=True)
+class Candidate:
+    """A binary classifier to try; it reads ``features`` and ``label`` and gives a ``probability``."""
+
+    family: str
+    learner: Estimator
+    max_depth: int | None = None
+
+
+def default_candidates() -> list[Candidate]:
+    """Boosted trees and forests of depth 4, 5 and 6, and logistic regression."""
+    trees = [Candidate(family, estimator(family, depth), depth) for family in FAMILIES for depth in DEPTHS]
+    return [*trees, Candidate("logistic_regression", LogisticRegression(featuresCol="features", labelCol="label"))]
 
 
 @dataclass
-class DeployableSearch:
-    search: SearchResult
+class PipelineSearch:
+    """``table`` has a row per candidate; ``model`` is the best one, from raw channels to prediction."""
+
+    model: PipelineModel
+    table: DataFrame
     test_auroc: float | None
 
-    @property
-    def model(self) -> PipelineModel:
-        return self.search.model.bestModel
 
+def compare_pipelines(
+    spark: SparkSession, bronze: DataFrame, candidates: list[Candidate], parallelism: int = 6
+) -> PipelineSearch:
+    """Cross-validate whole pipelines that differ in their learner, on equal folds.
 
-def tune_deployable_forest(spark: SparkSession, bronze: DataFrame, parallelism: int = 3) -> DeployableSearch:
-    """Cross-validate the whole pipeline (every stage refitted inside every fold) over depths."""
-    split = materialize(sampling.with_split(bronze))
-    cols = ["reading_id", *[c for c in bronze.columns if c.startswith("AN")], "ReadingType"]
-    train = sampling.with_folds(split.filter(F.col("split") == "train").select(*cols))
-    train = materialize(train)
+    Each takes the raw channels and the class name; scaling and label order are
+    fitted anew inside every fold.  The best mean AUROC wins, on a tie the
+    candidate listed first.  It is refitted on all training rows and tested on
+    the test split.
+    """
+    split = materialize(sampling.with_split(bronze.select("reading_id", *CHANNELS, "ReadingType")).drop("u"))
+    train = materialize(sampling.with_folds(split.where("split = 'train'").drop("split")))
     try:
         sampling.check_folds(train)
-        pipeline = deployable_pipeline()
-        forest = pipeline.getStages()[-1]
-        search = cross_validate(spark, pipeline, train, depth_param=forest.maxDepth, parallelism=parallelism)
+        pipeline = Pipeline(stages=[])
+        grid = [{pipeline.stages: [*featurizer().getStages(), c.learner]} for c in candidates]
+        found = CrossValidator(
+            estimator=pipeline, estimatorParamMaps=grid, evaluator=auroc_evaluator(), numFolds=sampling.NUM_FOLDS,
+            foldCol="fold", parallelism=parallelism, seed=DEFAULT_SEED,
+        ).fit(train)
+        tested = score_with_pipeline(found.bestModel, split.where("split = 'test'"), keep_class=True)
+        labelled = tested.select("probability_damaged", (F.col("true_class") == DAMAGED).cast("double").alias("label"))
+        auroc = metrics.exact_auroc(labelled, "probability_damaged", "label").first()["auroc"]
     finally:
-        discard(train)
-    best = search.model.bestModel
-    test = split.filter(F.col("split") == "test")
-    scored = score_with_pipeline(best, test, keep_class=True)
-    labelled = scored.withColumn("label", (F.col("true_class") == DAMAGED).cast("double"))
-    auc = metrics.exact_auroc(labelled, "probability_damaged", "label").collect()[0]["auroc"]
-    return DeployableSearch(search, auc)
+        discard(split, train)
+    best = max(range(len(candidates)), key=lambda i: (found.avgMetrics[i], -i))
+    # Spark reports the population deviation over folds; rescale to the sample deviation.
+    rescale = math.sqrt(sampling.NUM_FOLDS / (sampling.NUM_FOLDS - 1))
+    rows = [
+        (c.family, c.max_depth, float(avg), float(std) * rescale, i == best, auroc if i == best else None)
+        for i, (c, avg, std) in enumerate(zip(candidates, found.avgMetrics, found.stdMetrics))
+    ]
+    schema = "model_family string, max_depth int, avg_auroc double, std_auroc double, is_best boolean, test_auroc double"
+    return PipelineSearch(found.bestModel, spark.createDataFrame(rows, schema), auroc)
+
+
+def save_model(model: PipelineModel, folder: str) -> None:
+    """Save a fitted pipeline to ``folder``, in place of the model that is there."""
+    model.write().overwrite().save(folder)
 
 
 def damaged_index(model: PipelineModel) -> int:

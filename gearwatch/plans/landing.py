@@ -8,24 +8,34 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch.operators import bronze as bronze_ops
-from gearwatch.operators import quality
+from gearwatch.operators import combined, quality
 from gearwatch.plans.inputs import bounds, current
-from gearwatch.session import work_dir
-from gearwatch.sources.tables import read_readings
+from gearwatch.session import named_dir, work_dir
+from gearwatch.sources.tables import read_csv_lines, read_messages, read_readings
 
 
 def land_bronze_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the valid current readings as a bronze table (and rejected ones as quarantine); read it back.
 
-    The tables ``bronze`` and ``quarantine`` in ``out_dir`` are replaced; without one, a fresh folder is used.
+    The table in ``out_dir`` is replaced as a whole: until the new one is
+    complete, readers get the old one.  Without ``out_dir``, a fresh folder is used.
     """
     out = out_dir or work_dir(spark, "land_bronze_readings")
-    return bronze_ops.land_bronze(
-        spark,
-        read_readings(spark, data_dir),
-        bounds(spark, data_dir),
-        os.path.join(out, "bronze"),
-        os.path.join(out, "quarantine"),
+    return bronze_ops.land_bronze(read_readings(spark, data_dir), bounds(spark, data_dir), out)
+
+
+def combine_reading_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land batch readings, streamed messages and uploaded CSV lines as one table, and what each source rejects.
+
+    ``out_dir`` gets the tables ``readings`` and ``quarantine``, which
+    ``combined_readings`` and ``combined_quarantine`` find in later sessions; by
+    default it is a lasting folder of this data folder.
+    """
+    limits = bounds(spark, data_dir)
+    out = out_dir or named_dir(spark, "combined_readings", data_dir)
+    return combined.land_sources(
+        combined.Sources(read_readings(spark, data_dir), read_messages(spark, data_dir), read_csv_lines(spark, data_dir)),
+        limits, out,
     )
 
 

@@ -1,9 +1,11 @@
 """Modelling jobs: featurisation, single fits, depth searches, experiments and scoring.
 
-A search is saved with its model and its tables under the shared checkpoint
-folder, in a place named for the state of its input.  Jobs that inspect or
-apply the chosen model find it there, in this process or a later one, and
-changed input leads to a new search.
+The deployable model has one lasting place per data folder, under the shared
+checkpoint folder.  Only tuning writes it; all jobs that score load it from
+there, so new readings never change the model they are scored with.
+
+Experiments are saved with their tables in a place named for the state of their
+input, so that reports on them always fit the current readings.
 """
 
 from __future__ import annotations
@@ -16,9 +18,23 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.operators import explain, features, sampling, training
-from gearwatch.plans.inputs import bronze
-from gearwatch.session import checkpoint_root, committed_subdirs, materialize, table_path, table_state, work_dir
+from gearwatch.operators import backtests, explain, features, sampling, training
+from gearwatch.operators.assets import ENRICH_COLUMNS
+from gearwatch.operators.merged_table import publish
+from gearwatch.operators.scoring import ScoringLedger
+from gearwatch.plans.fleet import enrich_readings_as_of
+from gearwatch.plans.inputs import bounds, bronze
+from gearwatch.session import (
+    checkpoint_root,
+    committed_subdirs,
+    materialize,
+    named_dir,
+    path_exists,
+    table_path,
+    table_state,
+    work_dir,
+)
+from gearwatch.sources.tables import read_readings
 
 
 def _saved(spark: SparkSession, data_dir: str, purpose: str, search: Callable[[str], DataFrame]) -> tuple[str, DataFrame]:
@@ -166,38 +182,61 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.drop("class1_share")
 
 
-def _deployable(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
-    def search(folder: str) -> DataFrame:
-        found = training.tune_deployable_forest(spark, bronze(spark, data_dir))
-        found.model.save(os.path.join(folder, "model"))
-        spark.createDataFrame([(found.test_auroc,)], "test_auroc double").write.parquet(os.path.join(folder, "test"))
-        return found.search.table
+def deployable_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the deployable pipeline of a data folder.
 
-    return _saved(spark, data_dir, "deployable_forest", search)
+    It is tuned and saved if there is none yet.  From then on it stays as it
+    is, whatever lands, until ``tune_deployable_forest`` replaces it.
+    """
+    folder = os.path.join(named_dir(spark, "deployable_forest", data_dir), "model")
+    if not path_exists(spark, os.path.join(folder, "metadata", "_SUCCESS")):
+        tune_deployable_forest(spark, data_dir)
+    return folder
 
 
-def deployable_model(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the saved deployable pipeline, tuned first if the current input has none."""
-    return os.path.join(_deployable(spark, data_dir)[0], "model")
+def _tuned(spark: SparkSession, data_dir: str, folder: str) -> training.PipelineSearch:
+    """Search, then save the best model and its AUROC on the test split in ``folder``."""
+    forests = [c for c in training.default_candidates() if c.family == "random_forest"]
+    found = training.compare_pipelines(spark, bronze(spark, data_dir), forests)
+    test = spark.createDataFrame([(found.test_auroc,)], "test_auroc double")
+    test.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "test"))
+    training.save_model(found.model, os.path.join(folder, "model"))
+    return found
+
+
+def tune_deployable_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cross-validated search of the whole pipeline (assemble, scale, index, forest) over its depth.
+
+    The best model replaces the one in ``out_dir``, by default the one that the scoring jobs load.
+    """
+    found = _tuned(spark, data_dir, out_dir or named_dir(spark, "deployable_forest", data_dir))
+    return found.table.select("max_depth", "avg_auroc", "std_auroc", "is_best")
 
 
 def deployable_test_auroc(spark: SparkSession, data_dir: str) -> float:
-    """AUROC of the deployable pipeline on the test split."""
-    return spark.read.parquet(os.path.join(_deployable(spark, data_dir)[0], "test")).first()["test_auroc"]
+    """AUROC of the deployable pipeline on the test split, when it was tuned."""
+    return spark.read.parquet(os.path.join(os.path.dirname(deployable_model(spark, data_dir)), "test")).first()["test_auroc"]
 
 
-def tune_deployable_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated search of the whole pipeline (assemble, scale, index, forest); best saved."""
-    return _deployable(spark, data_dir)[1]
+def compare_deployable_learners(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, candidates: list[training.Candidate] | None = None
+) -> DataFrame:
+    """Cross-validated AUROC of whole pipelines with different learners; the best is saved and tested.
+
+    ``candidates`` may hold any binary classifiers of Spark ML.  The best model
+    replaces the one in ``out_dir``/model, by default in a lasting folder of its own.
+    """
+    found = training.compare_pipelines(spark, bronze(spark, data_dir), candidates or training.default_candidates())
+    training.save_model(found.model, os.path.join(out_dir or named_dir(spark, "compared_learners", data_dir), "model"))
+    return found.table
 
 
-def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the deployable model, reload it in a new session and compare its test predictions."""
-    model = PipelineModel.load(deployable_model(spark, data_dir))
-    folder = os.path.join(work_dir(spark, "save_load_model"), "model")
-    model.save(folder)
+def save_load_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune the deployable model, save it over the last one, reload it in a new session and compare test predictions."""
+    folder = out_dir or named_dir(spark, "deployable_forest", data_dir)
+    fitted = _tuned(spark, data_dir, folder).model
     fresh = spark.newSession()
-    loaded = PipelineModel.read().session(fresh).load(folder)
+    loaded = PipelineModel.read().session(fresh).load(os.path.join(folder, "model"))
 
     def scores(session: SparkSession, scorer: PipelineModel, suffix: str) -> DataFrame:
         test = sampling.test_rows(bronze(session, data_dir))
@@ -207,7 +246,7 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("prediction").cast("double").alias(f"prediction_{suffix}"),
         )
 
-    return scores(spark, model, "saved").join(scores(fresh, loaded, "loaded"), "reading_id").select(
+    return scores(spark, fitted, "saved").join(scores(fresh, loaded, "loaded"), "reading_id").select(
         "reading_id", "probability_saved", "probability_loaded", "prediction_saved", "prediction_loaded"
     )
 
@@ -223,6 +262,27 @@ def score_batch_readings(
     scored = training.score_with_pipeline(model, bronze(spark, data_dir)).select(
         "reading_id", "asset_id", "ts", "probability_damaged", "prediction"
     )
-    out = os.path.join(out_dir or work_dir(spark, "score_batch_readings"), "predictions")
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return publish(scored, os.path.join(out_dir or work_dir(spark, "score_batch_readings"), "predictions"))
+
+
+def nightly_scoring_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Bring the predictions table in ``out_dir`` up to date with all days landed since the last run; return its log.
+
+    Only readings that are new or corrected are scored.  The default
+    ``out_dir`` lasts as long as the stored model, so later sessions go on there.
+    """
+    ledger = ScoringLedger(spark, out_dir or named_dir(spark, "nightly_scoring", data_dir), bounds(spark, data_dir))
+    ledger.run(read_readings(spark, data_dir), PipelineModel.load(model_dir or deployable_model(spark, data_dir)))
+    return ledger.log()
+
+
+def monthly_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every month, a forest trained on what had landed before it and tested on the month's readings."""
+    return backtests.monthly_retraining(read_readings(spark, data_dir), bounds(spark, data_dir))
+
+
+def turbine_attributes_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests with and without turbine master data, tested on turbines that they have not seen."""
+    return backtests.turbine_attributes(enrich_readings_as_of(spark, data_dir), ENRICH_COLUMNS)

@@ -8,9 +8,12 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from gearwatch.operators.merged_table import publish
 from gearwatch.plans.fleet import current_master
 from gearwatch.plans.inputs import bounds
 from gearwatch.plans.modelling import deployable_model
@@ -37,32 +40,38 @@ def score_reading_stream(
     """Score each streamed reading once with the saved deployable model."""
     out_dir = out_dir or work_dir(spark, "score_reading_stream")
     model = PipelineModel.load(model_dir or deployable_model(spark, data_dir))
-    scored = jobs.score_stream(jobs.landed_stream(spark, _land(spark, data_dir, out_dir)), model)
-    return jobs.settled(spark.read.schema(scored.schema).parquet(jobs.append_stream(scored, out_dir, "scores")))
+    scores = jobs.score_stream(jobs.landed_stream(spark, _land(spark, data_dir, out_dir)), model, out_dir)
+    return scores.read().select("reading_id", "asset_id", "ts", "probability_damaged", "prediction")
+
+
+def _windows(spark: SparkSession, data_dir: str, out_dir: str, windows: jobs.Windows, name: str, feed_ended: bool) -> DataFrame:
+    """The windows appended so far, and those still open as they stand now."""
+    stream = jobs.message_stream(spark, table_path(data_dir, "reading_messages"))
+    landed = jobs.land_messages_by_day(stream, bounds(spark, data_dir), out_dir)
+    appended, still_open = jobs.append_final_windows(spark, landed, windows, os.path.join(out_dir, name), feed_ended)
+    return appended.unionByName(still_open)
 
 
 def damage_alerts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_ended: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_ended: bool = False
 ) -> DataFrame:
-    """Turbine-day damage alerts, each emitted once when its day can no longer change.
+    """Turbine-day damage alerts: those that are final, then those of days that more messages may still change.
 
-    A data folder holds a whole feed; ``feed_ended=False`` leaves the last days open for more.
+    Final alerts are appended once to ``alerts`` in ``out_dir``; ``feed_ended`` makes the last ones final too.
     """
-    out_dir = out_dir or work_dir(spark, "damage_alerts_stream")
-    landed = _land(spark, data_dir, out_dir)
-    return jobs.append_final_windows(spark, landed, jobs.daily_damage_alerts, f"{out_dir}/alerts", feed_ended)
+    return _windows(spark, data_dir, out_dir or work_dir(spark, "damage_alerts_stream"), jobs.DAILY_ALERTS, "alerts", feed_ended)
 
 
 def stream_asset_window_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_ended: bool = True
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed_ended: bool = False
 ) -> DataFrame:
     """Hourly per-turbine vibration statistics from the stream, with a one-hour lateness limit.
 
-    A data folder holds a whole feed; ``feed_ended=False`` leaves the last hours open for more.
+    Final hours are appended once to ``window_stats`` in ``out_dir``; the last
+    ones follow as they stand, unless ``feed_ended`` makes them final too.
     """
     out_dir = out_dir or work_dir(spark, "stream_asset_window_stats")
-    landed = _land(spark, data_dir, out_dir)
-    return jobs.append_final_windows(spark, landed, jobs.hourly_window_stats, f"{out_dir}/window_stats", feed_ended)
+    return _windows(spark, data_dir, out_dir, jobs.HOURLY_STATS, "window_stats", feed_ended)
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,6 +97,7 @@ def stream_quarantine_summary(spark: SparkSession, data_dir: str, out_dir: str |
 def live_turbine_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Every turbine's newest streamed reading and its predicted condition."""
+    """Every turbine's newest streamed reading and its predicted condition, kept as the table ``status`` in ``out_dir``."""
     out_dir = out_dir or work_dir(spark, "live_turbine_status")
-    return jobs.turbine_status(score_reading_stream(spark, data_dir, out_dir, model_dir))
+    status = jobs.turbine_status(score_reading_stream(spark, data_dir, out_dir, model_dir))
+    return publish(status, os.path.join(out_dir, "status"))

@@ -145,6 +145,17 @@ def table_state(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:24]
 
 
+def named_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The lasting folder for ``purpose`` of the data in ``data_dir``, the same in every session."""
+    place = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark).rstrip("/"), "gearwatch", purpose, place)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 _shipped: set[str] = set()
 
 

@@ -83,8 +83,8 @@ def classify_lines(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def ingest_csv_readings(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
-    classified = classify_lines(lines, bounds)
+def valid_csv_readings(classified: DataFrame) -> DataFrame:
+    """Typed readings of the valid lines, with the place of each."""
     return classified.filter(F.col("reason").isNull()).select(
         F.col("_reading_id").alias("reading_id"),
         F.col("_asset_id").alias("asset_id"),
@@ -96,6 +96,10 @@ def ingest_csv_readings(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
     )
 
 
+def ingest_csv_readings(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
+    return valid_csv_readings(classify_lines(lines, bounds))
+
+
 def quarantine_csv_lines(lines: DataFrame, bounds: ChannelBounds) -> DataFrame:
     classified = classify_lines(lines, bounds)
     return classified.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")

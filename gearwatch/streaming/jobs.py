@@ -6,14 +6,18 @@ replayed batch leaves no copies.  Redelivered readings are settled when the
 table is read: of all copies the earliest arrival counts, in whatever order the
 files came in.  No state has to remember every reading.
 
-Scores and enriched readings are streamed on from the landed table in the same
-way.  Windows are added up from it once their last reading must have arrived,
-and each is appended once.
+Enriched readings are streamed on from the landed table in the same way.  Scores
+go to a table keyed by reading, so a copy is never scored again.  For windows the
+landed table is partitioned by day: they are added up once their last reading
+must have arrived, each is appended once, and only days with open windows are read.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearwatch import CHANNELS
-from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR
+from gearwatch.functions.expressions import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from gearwatch.operators.assets import with_attributes
 from gearwatch.operators.bronze import latest_by
+from gearwatch.operators.merged_table import MergedTable
 from gearwatch.operators.metrics import FLAG_THRESHOLD
 from gearwatch.operators.training import damaged_index, positive_probability
-from gearwatch.session import _fs_path, committed_subdirs
+from gearwatch.session import _fs_path, committed_subdirs, discard, materialize
 from gearwatch.sources.messages import (
     classify_messages,
     first_arrivals,
@@ -54,8 +59,22 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 
-#: Label of the last batch of windows of a feed that has ended; it sorts behind all times.
-FEED_END = "end"
+#: Landed messages by the UTC day of their reading; rejected ones have none.
+LANDED_BY_DAY_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField("event_day", T.DateType())])
+
+#: One row per scored reading; ``content`` tells copies of it from another reading under its id.
+SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("asset_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("probability_damaged", T.DoubleType()),
+        T.StructField("prediction", T.IntegerType()),
+        T.StructField("content", T.LongType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("msg_id", T.LongType()),
+    ]
+)
 
 
 def message_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -83,15 +102,16 @@ def run_available_now(writer, timeout_s: int | None = None) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def append_stream(df: DataFrame, out_dir: str, name: str) -> str:
+def append_stream(df: DataFrame, out_dir: str, name: str, partition_by: str | None = None) -> str:
     """Append a stream to the table ``name`` in ``out_dir``, going on where its checkpoint stands; return its folder."""
     path = os.path.join(out_dir, name)
-    run_available_now(
+    writer = (
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
         .outputMode("append")
     )
+    run_available_now(writer.partitionBy(partition_by) if partition_by else writer)
     return path
 
 
@@ -100,6 +120,13 @@ def land_message_stream(messages: DataFrame, bounds: ChannelBounds, out_dir: str
     return append_stream(classify_messages(messages, bounds).select(*LANDED_SCHEMA.names), out_dir, "landed")
 
 
+def land_messages_by_day(messages: DataFrame, bounds: ChannelBounds, out_dir: str) -> str:
+    """As ``land_message_stream``, in partitions by the day of the reading."""
+    parsed = classify_messages(messages, bounds).select(*LANDED_SCHEMA.names)
+    valid_day = F.when(F.col("reason").isNull(), utc_date(F.col("_ts")))
+    return append_stream(parsed.withColumn("event_day", valid_day), out_dir, "landed_by_day", "event_day")
+
+
 def landed_readings(spark: SparkSession, landed: str) -> DataFrame:
     """One row per valid reading of the landed table, from its earliest arrival."""
     return first_arrivals(valid_message_readings(spark.read.schema(LANDED_SCHEMA).parquet(landed)))
@@ -121,14 +148,42 @@ def settled(appended: DataFrame) -> DataFrame:
     return latest_by(appended, "reading_id", ["arrival_ts", "msg_id"], columns, earliest=True)
 
 
-def score_stream(readings: DataFrame, model: PipelineModel) -> DataFrame:
-    """Score streamed readings with a fitted pipeline; the payload's class label is ignored."""
-    scored = positive_probability(model.transform(readings.drop("ReadingType")), damaged_index(model))
-    return scored.select(
-        "reading_id", "asset_id", "ts", "probability_damaged",
-        (F.col("probability_damaged") > 0.5).cast("int").alias("prediction"),
-        "arrival_ts", "msg_id",
-    )
+def scores_table(spark: SparkSession, out_dir: str) -> MergedTable:
+    def earliest(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, "reading_id", ["arrival_ts", "msg_id"], earliest=True)
+
+    return MergedTable(spark, os.path.join(out_dir, "scores"), SCORE_SCHEMA, earliest)
+
+
+def score_stream(readings: DataFrame, model: PipelineModel, out_dir: str) -> MergedTable:
+    """Score streamed readings with a fitted pipeline and merge them into the scores table in ``out_dir``.
+
+    Only readings that the table does not hold yet meet the model.  A micro-batch
+    is complete in the table or not there at all, and one that Spark replays
+    after a stop is known by its number.  The payload's class label is ignored.
+    """
+    table = scores_table(readings.sparkSession, out_dir)
+
+    def merge_scores(batch: DataFrame, number: int) -> None:
+        if number <= table.last_batch():
+            return
+        content = F.xxhash64("asset_id", "ts", *CHANNELS)
+        known = table.read().select("reading_id", F.struct(*[c for c in SCORE_SCHEMA.names if c != "reading_id"]).alias("known"))
+        arrived = first_arrivals(batch).drop("ReadingType").withColumn("content", content)
+        earlier = F.struct("arrival_ts", "msg_id") < F.struct("known.arrival_ts", "known.msg_id")
+        new = materialize(arrived.join(known, "reading_id", "left").where(F.col("known").isNull() | earlier))
+        copied = F.coalesce(F.col("known.content") == F.col("content"), F.lit(False))
+        scored = positive_probability(model.transform(new.where(~copied)), damaged_index(model)).withColumn(
+            "prediction", (F.col("probability_damaged") > 0.5).cast("int")
+        )
+        # An earlier copy of a scored reading takes over its score.
+        moved = new.where(copied).withColumns({c: F.col(f"known.{c}") for c in ("probability_damaged", "prediction")})
+        table.append(scored.select(*SCORE_SCHEMA.names).unionByName(moved.select(*SCORE_SCHEMA.names)), number)
+        discard(new)
+
+    checkpoint = os.path.join(out_dir, "_checkpoints", "scores")
+    run_available_now(readings.writeStream.foreachBatch(merge_scores).option("checkpointLocation", checkpoint))
+    return table
 
 
 def enrich_stream(readings: DataFrame, master: DataFrame, columns: list[str]) -> DataFrame:
@@ -195,32 +250,54 @@ def daily_damage_alerts(
     )
 
 
+@dataclass(frozen=True)
+class Windows:
+    """A kind of windows: how they are made from readings, and how long after its start one can still change."""
+
+    make: Callable[[DataFrame], DataFrame]
+    open_hours: int
+
+
+HOURLY_STATS = Windows(hourly_window_stats, 1 + 1)
+DAILY_ALERTS = Windows(daily_damage_alerts, 24 + 6)
+
+
 def append_final_windows(
-    spark: SparkSession, landed: str, windows, out_dir: str, feed_ended: bool = False, disorder_hours: int = 24
-) -> DataFrame:
-    """Append the windows that can no longer change to the table in ``out_dir``; return all it holds.
-
-    ``windows`` makes them from the landed readings.  A window is final once
-    its deadline lies ``disorder_hours`` behind the latest arrival, which is how
-    far the files of the feed may come out of order, or once the feed has ended.
-    Each call writes the windows between its own time and that of the last
-    complete one to a folder named for that time, so a stopped call is made up
-    for by the next.
+    spark: SparkSession, landed: str, windows: Windows, out_dir: str, feed_ended: bool = False, disorder_hours: int = 24
+) -> tuple[DataFrame, DataFrame]:
+    """Append the windows that can no longer change to the table in ``out_dir``; return that table and the open windows.
+
+    ``landed`` is partitioned by day, and only days that may hold open windows
+    are read.  A window is final once its deadline lies ``disorder_hours``
+    behind the latest arrival, which is how far the files of the feed may come
+    out of order.  ``feed_ended`` makes all windows final that are there.  Each
+    call writes the windows between its own mark and that of the last complete
+    one to a folder named for it, so a stopped call is made up for by the next.
+    Copies of a reading have the same event time, so they meet in one window.
     """
-    latest = spark.read.schema(LANDED_SCHEMA).parquet(landed).agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
     done = committed_subdirs(spark, out_dir, "upto=")
-    upto = FEED_END if feed_ended else f"{max((latest or 0) - disorder_hours * MICROS_PER_HOUR, 0):020d}"
-    found = windows(landed_readings(spark, landed))
-    if not done or done[-1] < upto:
-        final = found
-        if done:
-            final = final.where(F.unix_micros("deadline") >= int(done[-1]))
-        if not feed_ended:
-            final = final.where(F.unix_micros("deadline") < int(upto))
-        final.drop("deadline").write.mode("overwrite").parquet(os.path.join(out_dir, f"upto={upto}"))
-        done.append(upto)
+    days = spark.read.schema(LANDED_BY_DAY_SCHEMA).parquet(landed).where("event_day is not null")
+    if done:
+        first_open = int(done[-1]) - windows.open_hours * MICROS_PER_HOUR
+        days = days.where(F.col("event_day") >= F.lit(datetime.date(1970, 1, 1) + datetime.timedelta(microseconds=first_open)))
+    found = windows.make(first_arrivals(valid_message_readings(days)))
+    if done:
+        found = found.where(F.unix_micros("deadline") >= int(done[-1]))
+    if feed_ended:
+        latest = found.agg(F.unix_micros(F.max("deadline"))).first()[0]
+        mark = 0 if latest is None else latest + 1
+    else:
+        latest = days.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+        mark = max((latest or 0) - disorder_hours * MICROS_PER_HOUR, 0)
+    if mark and (not done or int(done[-1]) < mark):
+        final = found.where(F.unix_micros("deadline") < mark).drop("deadline")
+        final.write.mode("overwrite").parquet(os.path.join(out_dir, f"upto={mark:020d}"))
+        done.append(f"{mark:020d}")
+    schema = found.drop("deadline").schema
     folders = [os.path.join(out_dir, f"upto={name}") for name in done]
-    return spark.read.schema(found.drop("deadline").schema).parquet(*folders)
+    appended = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    still_open = found.where(F.unix_micros("deadline") >= (int(done[-1]) if done else 0)).drop("deadline")
+    return appended, still_open
 
 
 # ---------------------------------------------------------------------------

@@ -115,6 +115,23 @@ def test_daily_merge_equals_landing_and_resumes(spark, sf0001):
     assert {name.split("-")[0] for name in os.listdir(table)} == {"days1", "days7", "days28"}
 
 
+def test_readers_see_the_old_bronze_table_until_the_new_one_is_complete(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="bronze-")
+    b, raw = bounds(spark, sf0001), read_readings(spark, sf0001)
+    old = bronze_ops.land_bronze(raw.where("reading_id % 2 = 0"), b, out)
+    n = old.count()
+    broken = raw.withColumn("AN3", F.when(F.col("reading_id") % 50 == 0, F.raise_error(F.lit("cut short"))).otherwise(F.col("AN3")))
+    with pytest.raises(Exception, match="cut short"):
+        bronze_ops.land_bronze(broken, b, out)
+    assert bronze_ops.landed_bronze(spark, out).count() == n
+    new = bronze_ops.land_bronze(raw, b, out)
+    assert new.exceptAll(bronze_ops.valid_current_readings(raw, b)).count() == 0 and new.count() > n
+    # Whoever had the old table open can go on reading it.
+    assert old.count() == n
+    rejected = bronze_ops.quarantined_readings(raw, b)
+    assert bronze_ops.landed_quarantine(spark, out).count() == rejected.count() > 0
+
+
 def test_upsert_goes_on_in_a_named_folder(spark, sf0001):
     out = tempfile.mkdtemp(prefix="upsert-")
     first = landing.upsert_bronze_readings(spark, sf0001, out).count()

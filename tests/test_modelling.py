@@ -10,7 +10,8 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from conftest import duck
@@ -167,26 +168,61 @@ def test_deployable_model_round_trip(spark, sf001):
     assert len(model.stages[-1].trees) == 20
 
 
-def test_saved_searches_serve_later_calls_and_follow_the_input(spark, sf001, monkeypatch):
-    first = modelling.deployable_model(spark, sf001)
-    folder, _ = modelling.experiment(spark, sf001, "random_forest")
-    assert spark.read.parquet(os.path.join(folder, "depths")).count() == 3
-    assert spark.read.parquet(os.path.join(folder, "trees")).count() > 20
+def test_new_readings_never_start_a_search(spark, sf001, monkeypatch):
+    work = tempfile.mkdtemp(prefix="growing-input-")
+    readings = os.path.join(work, "gearbox_readings.parquet")
+    read_readings(spark, sf001).where("reading_id % 2 = 0").write.parquet(readings)
+    read_channel_specs(spark, sf001).write.parquet(os.path.join(work, "channel_specs.parquet"))
+    model = modelling.deployable_model(spark, work)
+    before = modelling.score_batch_readings(spark, work)
 
     def trained(*args, **kwargs):
-        raise AssertionError("a search ran although one is saved")
+        raise AssertionError("a search ran although a model is stored")
 
-    monkeypatch.setattr(training, "tune_deployable_forest", trained)
-    assert modelling.deployable_model(spark, sf001) == first
+    monkeypatch.setattr(training, "compare_pipelines", trained)
+    read_readings(spark, sf001).where("reading_id % 2 = 1").write.mode("append").parquet(readings)
+    after = modelling.score_batch_readings(spark, work)
+    assert modelling.deployable_model(spark, work) == model
+    assert after.count() > before.count() and before.exceptAll(after).count() == 0
     # Scoring with the saved model leaves no cached data behind.
-    assert modelling.score_batch_readings(spark, sf001).count() > 0
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
-    halved = tempfile.mkdtemp(prefix="changed-input-")
-    read_readings(spark, sf001).where("reading_id % 2 = 0").write.parquet(os.path.join(halved, "gearbox_readings.parquet"))
-    read_channel_specs(spark, sf001).write.parquet(os.path.join(halved, "channel_specs.parquet"))
-    with pytest.raises(AssertionError, match="a search ran"):
-        modelling.deployable_model(spark, halved)
+
+def test_saving_twice_leaves_the_second_model(spark, sf001):
+    train = sampling.training_rows(bronze(spark, sf001))
+    folder = os.path.join(tempfile.mkdtemp(), "model")
+    for depth in (2, 3):
+        pipeline = Pipeline(stages=[*features.featurizer().getStages(), training.random_forest(depth)])
+        training.save_model(pipeline.fit(train), folder)
+    loaded = PipelineModel.load(folder).stages[-1]
+    assert loaded.getMaxDepth() == 3 and len(loaded.trees) == 20
+
+
+def test_experiments_are_kept_with_their_tables(spark, sf001):
+    folder, _ = modelling.experiment(spark, sf001, "random_forest")
+    assert spark.read.parquet(os.path.join(folder, "depths")).count() == 3
+    assert spark.read.parquet(os.path.join(folder, "trees")).count() > 20
+
+
+def test_any_learner_can_be_compared_and_the_best_is_stored(spark, sf001):
+    candidates = [
+        training.Candidate("logistic_regression", LogisticRegression(featuresCol="features", labelCol="label")),
+        training.Candidate("one_tree", DecisionTreeClassifier(featuresCol="features", labelCol="label", seed=1), 5),
+    ]
+    out = tempfile.mkdtemp()
+    rows = {r.model_family: r for r in modelling.compare_deployable_learners(spark, sf001, out, candidates).collect()}
+    tree, line = rows["one_tree"], rows["logistic_regression"]
+    assert (tree.is_best, line.is_best) == (True, False) and tree.avg_auroc > line.avg_auroc
+    assert line.test_auroc is None and tree.test_auroc > 0.7
+    stored = PipelineModel.load(os.path.join(out, "model"))
+    test = training.score_with_pipeline(stored, sampling.test_rows(bronze(spark, sf001)), keep_class=True)
+    labelled = test.withColumn("label", (F.col("true_class") == "DAMAGED").cast("double"))
+    assert abs(_auc(labelled).auroc - tree.test_auroc) < 1e-12
+
+
+def test_seven_candidates_by_default():
+    names = [(c.family, c.max_depth) for c in training.default_candidates()]
+    assert names == [*[(f, d) for f in ("gbt", "random_forest") for d in (4, 5, 6)], ("logistic_regression", None)]
 
 
 def test_batch_scores_cover_every_reading(spark, sf001):

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from conftest import assert_frames_match, duck
 from gearwatch.plans import streams
 from gearwatch.plans.inputs import bounds
+from gearwatch.plans.modelling import deployable_model
 from gearwatch.sources import messages
-from gearwatch.sources.tables import read_messages
+from gearwatch.sources.tables import read_channel_specs, read_messages
 from gearwatch.streaming import jobs
 
 TABLES = ["reading_messages", "channel_specs", "asset_records"]
@@ -98,18 +99,60 @@ def test_windows_are_final_when_appended(spark, sf001, latest_first):
     work = tempfile.mkdtemp(prefix="window-restart-")
     feed, out = os.path.join(work, "feed"), os.path.join(work, "stats")
     b = bounds(spark, sf001)
+    want = duck(sf001, TABLES).sql(jobs.STREAM_ASSET_WINDOW_STATS_SQL).df()
     seen = set()
-    for upto, ended in ((1, False), (2, False), (3, True), (3, True)):
+    for upto, ended in ((1, False), (2, False), (3, False), (3, True), (3, True)):
         _feed(pieces[::-1] if latest_first else pieces, upto, feed)
-        landed = jobs.land_message_stream(jobs.message_stream(spark, feed, 1), b, os.path.join(work, "bronze"))
+        landed = jobs.land_messages_by_day(jobs.message_stream(spark, feed, 1), b, os.path.join(work, "bronze"))
         # Files that may come in any order keep all windows open until the feed ends.
         disorder = 24 * 365 * 100 if latest_first else 0
-        got = jobs.append_final_windows(spark, landed, jobs.hourly_window_stats, out, ended, disorder)
-        rows = set(got.collect())
+        final, still_open = jobs.append_final_windows(spark, landed, jobs.HOURLY_STATS, out, ended, disorder)
+        rows = set(final.collect())
         assert seen <= rows and (latest_first or rows)
         seen = rows
-    want = duck(sf001, TABLES).sql(jobs.STREAM_ASSET_WINDOW_STATS_SQL).df()
-    assert_frames_match(got.toPandas(), want, ["asset_id", "window_start"])
+        if upto == 3:
+            assert_frames_match(final.unionByName(still_open).toPandas(), want, ["asset_id", "window_start"])
+    assert still_open.count() == 0
+
+
+@pytest.mark.parametrize(
+    "job,scale", [(streams.stream_asset_window_stats, "sf0.01"), (streams.damage_alerts_stream, "sf0.1")], ids=["stats", "alerts"]
+)
+def test_a_feed_in_two_halves_gives_the_same_windows(spark, data_root, job, scale):
+    data_dir = os.path.join(data_root, scale)
+    _, pieces = _stage(spark, data_dir, 2)
+    work = tempfile.mkdtemp(prefix="two-halves-")
+    read_channel_specs(spark, data_dir).write.parquet(os.path.join(work, "channel_specs.parquet"))
+    feed, out = os.path.join(work, "reading_messages.parquet"), os.path.join(work, "out")
+    counts = []
+    for upto in (1, 2):
+        _feed(pieces, upto, feed)
+        got = job(spark, work, out)
+        counts.append(got.count())
+    want = job(spark, data_dir)
+    assert counts[0] < counts[1] == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_each_reading_is_scored_once_in_any_file_order(spark, sf001):
+    """The latest files come first, with a stop after each; a replayed batch changes nothing."""
+    from pyspark.ml import PipelineModel
+
+    model = PipelineModel.load(deployable_model(spark, sf001))
+    _, pieces = _stage(spark, sf001, 3)
+    work = tempfile.mkdtemp(prefix="score-restart-")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    for upto in (1, 2, 2, 3):
+        _feed(pieces[::-1], upto, feed)
+        landed = jobs.land_message_stream(jobs.message_stream(spark, feed, 1), bounds(spark, sf001), out)
+        table = jobs.score_stream(jobs.landed_stream(spark, landed), model, out)
+    want = streams.score_reading_stream(spark, sf001)
+    got = table.read().select(*want.columns)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    # Each reading meets the model once: beside the scores there are only those that moved to an earlier copy.
+    stored = spark.read.parquet(*[os.path.join(out, "scores", f"part-{name}") for _, _, name in table.parts()])
+    assert stored.groupBy("reading_id").agg(F.countDistinct("probability_damaged").alias("n")).where("n > 1").count() == 0
+    assert not table.append(stored.limit(0), batch=table.last_batch())
 
 
 def test_a_job_called_again_reads_only_new_files(spark, sf001):
@@ -124,7 +167,6 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     from pyspark.ml import PipelineModel
 
     from gearwatch.operators import training
-    from gearwatch.plans.modelling import deployable_model
 
     streamed = streams.score_reading_stream(spark, sf001)
     folder = deployable_model(spark, sf001)
