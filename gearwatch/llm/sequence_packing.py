@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -31,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Marks that are one token wherever a text contains them.
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 0
+#: The encoder's pattern fails on very long white space, so such runs are cut out before it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
@@ -44,6 +47,23 @@ def byte_pair_encoding(ranks: bytes):
     return tiktoken.Encoding("byte pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """The ids of a text of any kind.
+
+    The pattern takes a run of white space as one piece, but for its last
+    character if a word follows, which stays with the word.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+            end -= 1
+        ids += encoding.encode(text[start : run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        start = end
+    return ids + encoding.encode(text[start:], allowed_special="all")
+
+
 def piece_bounds(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: full sequences, after a shorter first piece if need be."""
     first = n_tokens % capacity or capacity
@@ -67,7 +87,7 @@ def tokenised_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY)
         encoding = byte_pair_encoding(ranks)
         out = []
         for text in texts:
-            ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
+            ids = np.array([*token_ids(encoding, text or ""), END_OF_DOCUMENT], dtype="<u4")
             bounds = piece_bounds(len(ids), capacity)
             out.append([(i, start, n, zlib.crc32(ids[start : start + n])) for i, (start, n) in enumerate(bounds)])
         return pd.Series(out)

@@ -159,5 +159,13 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark, odd_docs, tokenizer):
         assert end <= 2048
 
 
+@pytest.mark.parametrize("run", [" " * 1_000_000, "\n" * 1_000_000, " \n\t\u3000" * 2_000])
+def test_long_white_space_has_the_tokenizers_ids(tokenizer, run):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], sequence_packing.RANKS_FILE), "rb") as f:
+        encoding = sequence_packing.byte_pair_encoding(f.read())
+    for text in (run, f"one{run}two", f"{run}<|endoftext|>{run}.", f"a {run}'s"):
+        assert sequence_packing.token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_nothing_to_pack(no_docs):
     assert sequence_packing.pack_texts(no_docs.select("doc_id", "text"), os.environ["TOKENIZER_DIR"]).count() == 0
