@@ -114,13 +114,21 @@ def _summed_difference(digests: DataFrame, cells: int) -> DataFrame:
     )
 
 
-def differing_paragraphs(pairs: DataFrame) -> DataFrame:
+def _peel(tables: DataFrame, cells: int, recover: bool) -> DataFrame:
+    """Peel ``_cells`` and add ``n_found``, null on failure, and ``found`` if ``recover``."""
+    tried = with_evaluated_once(tables, "found", peeled("_cells", cells)).drop("_cells")
+    tried = tried.withColumn("n_found", F.when(F.col("found").isNotNull(), F.size("found")))
+    return tried if recover else tried.drop("found")
+
+
+def differing_paragraphs(pairs: DataFrame, recover: bool = True) -> DataFrame:
     """Recover what differs between two versions from their fingerprints alone.
 
     ``pairs`` has ``pair``, a key, and the arrays of digests ``a`` and ``b``.
     Returns ``pair``, ``found`` (the differing digests with their sign) and
     ``likeness``, the share of common paragraphs among all of both; two
-    versions without paragraphs are alike.
+    versions without paragraphs are alike.  Without ``recover`` the digests are
+    only counted once they are known, and ``found`` is left out.
 
     The digests of long versions are dealt by hash to several tables, so the
     work grows with the text and not with its square.  A table that can't hold
@@ -136,9 +144,10 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
         F.coalesce(F.pmod(F.shiftright(F.xxhash64("at.digest"), 8), "parts"), F.lit(0)).alias("part"),
     )
     cells = CELLS
-    solved = materialize(with_evaluated_once(_summed_difference(digests, cells), "found", peeled("_cells", cells)).drop("_cells"))
-    results = solved.where("found is not null")
-    failed = solved.where("found is null").select("pair", "part")
+    kept = ["both", "n_found", *(["found"] if recover else [])]
+    solved = materialize(_peel(_summed_difference(digests, cells), cells, recover))
+    results = solved.where("n_found is not null").select("pair", "part", *kept)
+    failed = solved.where("n_found is null").select("pair", "part")
     left = digests.join(failed, ["pair", "part"]).groupBy("pair", "part").agg(
         F.collect_list(F.when(F.col("n") > 0, F.col("digest"))).alias("a"),
         F.collect_list(F.when(F.col("n") < 0, F.col("digest"))).alias("b"),
@@ -148,14 +157,14 @@ def differing_paragraphs(pairs: DataFrame) -> DataFrame:
         tried = with_evaluated_once(left, "_a", sketch("a", cells))
         tried = with_evaluated_once(tried, "_b", sketch("b", cells))
         tried = with_evaluated_once(tried, "_cells", difference("_a", "_b")).drop("_a", "_b")
-        tried = materialize(with_evaluated_once(tried, "found", peeled("_cells", cells)).drop("_cells"))
-        done = tried.where("found is not null").select("pair", "part", (F.size("a") + F.size("b")).alias("both"), "found")
-        results = results.unionByName(done)
-        left = failed = tried.where("found is null").select("pair", "part", "a", "b")
-    whole = results.groupBy("pair").agg(F.flatten(F.collect_list("found")).alias("found"), F.sum("both").alias("both"))
-    n = F.size("found")
+        tried = materialize(_peel(tried.withColumn("both", F.size("a") + F.size("b")), cells, recover))
+        results = results.unionByName(tried.where("n_found is not null").select("pair", "part", *kept))
+        left = failed = tried.where("n_found is null").select("pair", "part", "a", "b")
+    found = [F.flatten(F.collect_list("found")).alias("found")] if recover else []
+    whole = results.groupBy("pair").agg(F.sum("both").alias("both"), F.sum("n_found").alias("n_found"), *found)
+    n = F.col("n_found")
     likeness = F.when(F.col("both") == 0, 1.0).otherwise((F.col("both") - n) / (F.col("both") + n))
-    return whole.select("pair", "found", likeness.alias("likeness"))
+    return whole.select("pair", *kept[2:], likeness.alias("likeness"))
 
 
 def with_following(docs: DataFrame, *carried: str) -> DataFrame:
@@ -216,7 +225,7 @@ def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("next").alias("other"), F.col("next_digests").alias("b")),
     )
     pairs = versions.select("row", F.col("digests").alias("a"), F.inline(others)).select(F.struct("row", "other").alias("pair"), "a", "b")
-    likeness = differing_paragraphs(pairs).groupBy("pair.row").agg(
+    likeness = differing_paragraphs(pairs, recover=False).groupBy("pair.row").agg(
         *[F.max(F.when(F.col("pair.other") == other, F.col("likeness"))).alias(f"near_{other}") for other in ("edited", "next")]
     )
     return versions.join(likeness, "row").select(
