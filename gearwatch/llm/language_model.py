@@ -1,24 +1,29 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of one large Chinese restaurant; each of its tables serves
-one word.  What a new table serves is spelled out byte by byte in restaurants
-for the two preceding bytes, which share their parents: the restaurant of the
-last byte, and the one without context.  So a word never seen before still has
-a probability, and a frequent one is not judged by its spelling.
+Every word sits down in a Chinese restaurant for the word before it; each table
+serves one word.  The tables of all these restaurants are the customers of one
+parent restaurant, which knows words without context.  What a new table serves
+there is spelled out byte by byte in restaurants for the two preceding bytes,
+which share their parents in turn.  So fluent text is likelier than its words
+in another order, and a word never seen before still has a probability.
+
+Preceding words are dealt to 65,536 restaurants by hash: frequent ones have
+nearly all guests of theirs, rare ones share.  That bounds what a word can
+occupy and what a sweep brings together, however large the vocabulary.
 
 Gibbs sweeps seat the customers anew, every word given the tables of all
 others from the sweep before, which lets Spark seat all words at once.  A
 word's probability is the average over the kept sweeps.
 
-Counts and probabilities travel as packed dictionaries: a block of documents
-sends each of its distinct words once, in shards of the vocabulary, and gets
-back one number for each.  Texts are never joined word by word.
+Counts and probabilities travel as packed arrays: a block of documents sends
+each of its distinct words and word pairs once, in shards of the vocabulary,
+and gets back one number for each.  Texts are never joined word by word.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -36,9 +41,13 @@ from gearwatch.session import discard, materialize, ship_package
 BLOCK_BYTES = 24_000_000
 BURN_IN, KEPT = 2, 3
 STRENGTH = 1.0
+#: Restaurants of preceding words, as bits of their number.
+CONTEXT_BITS = 16
+CONTEXTS = 1 << CONTEXT_BITS
+#: Logarithms travel as whole thousandths.
+PRECISION = 1000
 SPELLING_DISCOUNT, SPELLING_STRENGTH = 0.5, 1.0
 SPACE = 32
-SCORED = ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelled_score"]
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -54,6 +63,16 @@ def unpacked(data: bytes) -> list[bytes]:
     return zstandard.decompress(data).split(b"\n")
 
 
+def packed_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed by place value: the high bytes of small ones take no room."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 3)
+
+
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables that the customers of each dish take: ``new_table`` is the weight of opening another one.
 
@@ -148,130 +167,317 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class Sweep:
-    """What one sweep leaves for the next: the tables of all words, and how new ones are spelled."""
+class Vocabulary:
+    """Words in order, and the pairs they form with the restaurants of preceding words.
 
-    number: int
-    tables: int
-    spelling: Spelling
+    A pair is the place of its word and, in the low bits, the restaurant.  Both
+    have their number of occurrences in training texts, which may be 0.
+    """
 
-    def seat_words(self, words: list[bytes], counts: np.ndarray, shard: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
-        """Tables of each word in this sweep, and the logarithm of its spelling; the same on every call."""
-        spelling = self.spelling.log_probability(words)
-        rng = np.random.default_rng([self.number, shard])
-        return seat(counts, (STRENGTH + discount * self.tables) * np.exp(spelling), discount, rng), spelling
+    words: list[bytes]
+    counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+
+    @classmethod
+    def unpack(cls, words: bytes, counts: bytes, pairs: bytes, pair_counts: bytes) -> Vocabulary:
+        return cls(unpacked(words), unpacked_numbers(counts), np.cumsum(unpacked_numbers(pairs)), unpacked_numbers(pair_counts))
 
+    def pack(self) -> tuple[bytes, bytes, bytes, bytes]:
+        steps = np.diff(self.pairs, prepend=0)
+        return packed(self.words), packed_numbers(self.counts), packed_numbers(steps), packed_numbers(self.pair_counts)
 
-def _numbers(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=np.int64)
+    @property
+    def word(self) -> np.ndarray:
+        return self.pairs >> CONTEXT_BITS
 
+    @property
+    def context(self) -> np.ndarray:
+        return self.pairs & (CONTEXTS - 1)
 
-def _count_block(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """The distinct words of a block by shard of the vocabulary, with their counts in training texts."""
-    counts: Counter = Counter()
-    for text, training in zip(rows["text"], rows["training"]):
-        if training:
-            counts.update(tokens(text))
-        else:
-            counts.update(dict.fromkeys(tokens(text), 0))
-    by_shard: dict[int, list[bytes]] = {}
-    for word in sorted(counts):
-        by_shard.setdefault(crc32(word) % shards, []).append(word)
-    return pd.DataFrame(
-        [
-            (int(rows["block"].iloc[0]), shard, packed(words), np.array([counts[w] for w in words], dtype=np.int64).tobytes())
-            for shard, words in by_shard.items()
-        ],
-        columns=["block", "shard", "words", "counts"],
-    )
+
+PACKED = ["words", "counts", "pairs", "pair_counts"]
+_PACKED = "words binary, counts binary, pairs binary, pair_counts binary"
+STATISTICS = ["tokens", "types", "contexts", "word_ones", "word_twos", "pair_ones", "pair_twos"]
 
 
-def _merge_shard(rows: pd.DataFrame) -> pd.DataFrame:
+@dataclass
+class Block:
+    """The distinct words of some texts, by shard and then in order, and the pair of every token.
+
+    The same texts give the same words and pairs in any order of rows.
+    """
+
+    words: list[bytes]
+    shards: np.ndarray
+    pairs: np.ndarray
+    pair_at: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pd.Series, shards: int) -> Block:
+        place: defaultdict[bytes, int] = defaultdict()
+        place.default_factory = place.__len__  # a new word gets the next number
+        end = place[b""]
+        found = [np.fromiter(map(place.__getitem__, tokens(text)), dtype=np.int64) for text in texts]
+        hashes = np.fromiter(map(crc32, place), dtype=np.int64, count=len(place))
+        words, shard = list(place), hashes % shards
+        order = sorted(range(len(words)), key=lambda i: (shard[i], words[i]))
+        rank = np.empty(len(words), dtype=np.int64)
+        rank[order] = np.arange(len(words))
+        # A text begins after the end of another one.
+        before = np.concatenate([np.concatenate([[end], at[:-1]]) for at in found])
+        pairs = rank[np.concatenate(found)] << CONTEXT_BITS | hashes[before] >> (32 - CONTEXT_BITS)
+        distinct, pair_at = np.unique(pairs, return_inverse=True)
+        return cls([words[i] for i in order], shard[order], distinct, pair_at, np.array(list(map(len, found))))
+
+
+def _count_block(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """The distinct words and pairs of a block by shard of the vocabulary, with their counts in training texts."""
+    block = Block.of(rows["text"], shards)
+    training = np.repeat(rows["training"].to_numpy(dtype=np.float64), block.lengths)
+    pair_counts = np.bincount(block.pair_at, weights=training).astype(np.int64)
+    word = block.pairs >> CONTEXT_BITS
+    counts = np.bincount(word, weights=pair_counts).astype(np.int64)
+    out = []
+    for shard in np.unique(block.shards).tolist():
+        first, stop = np.searchsorted(block.shards, [shard, shard + 1])
+        a, b = np.searchsorted(word, [first, stop])
+        part = Vocabulary(block.words[first:stop], counts[first:stop], block.pairs[a:b] - (first << CONTEXT_BITS), pair_counts[a:b])
+        out.append((int(rows["block"].iloc[0]), shard, *part.pack()))
+    return pd.DataFrame(out, columns=["block", "shard", *PACKED])
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(at, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
+
+
+def merged(parts: Iterator[Vocabulary]) -> Vocabulary:
+    """One vocabulary of many; memory is bounded by the result, not by the number of parts."""
+    place: defaultdict[bytes, int] = defaultdict()
+    place.default_factory = place.__len__
+    keys, counts, waiting = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], 0
+    for part in parts:
+        at = np.fromiter(map(place.__getitem__, part.words), dtype=np.int64, count=len(part.words))
+        keys.append(at[part.word] << CONTEXT_BITS | part.context)
+        counts.append(part.pair_counts)
+        waiting += len(part.pairs)
+        if waiting > max(len(keys[0]), 1 << 20):
+            summed = _summed(keys, counts)
+            keys, counts, waiting = [summed[0]], [summed[1]], 0
+    words = sorted(place)
+    rank = np.empty(len(words), dtype=np.int64)
+    rank[[place[w] for w in words]] = np.arange(len(words))
+    pairs, pair_counts = _summed([rank[k >> CONTEXT_BITS] << CONTEXT_BITS | k & (CONTEXTS - 1) for k in keys], counts)
+    word_counts = np.bincount(pairs >> CONTEXT_BITS, weights=pair_counts, minlength=len(words)).astype(np.int64)
+    seated = pair_counts > 0
+    return Vocabulary(words, word_counts, pairs[seated], pair_counts[seated])
+
+
+def _merge_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The vocabulary of a shard and its statistics."""
-    total: dict[bytes, int] = {}
-    for words, counts in zip(rows["words"], rows["counts"]):
-        for word, n in zip(unpacked(words), _numbers(counts).tolist()):
-            total[word] = total.get(word, 0) + n
-    words = sorted(total)
-    counts = np.array([total[w] for w in words], dtype=np.int64)
-    ones, twos = int((counts == 1).sum()), int((counts == 2).sum())
-    return pd.DataFrame(
-        [(int(rows["shard"].iloc[0]), packed(words), counts.tobytes(), int(counts.sum()), int((counts > 0).sum()), ones, twos)],
-        columns=["shard", "words", "counts", "tokens", "types", "ones", "twos"],
-    )
+    shard = 0
+
+    def parts() -> Iterator[Vocabulary]:
+        nonlocal shard
+        for batch in batches:
+            for shard, *part in batch[["shard", *PACKED]].itertuples(index=False):
+                yield Vocabulary.unpack(*part)
+
+    whole = merged(parts())
+    yield pd.DataFrame([(shard, *whole.pack(), *statistics(whole))], columns=["shard", *PACKED, *STATISTICS])
+
+
+def statistics(vocabulary: Vocabulary) -> tuple[int, ...]:
+    """Tokens, distinct words, distinct pairs, and how many words have one and two contexts, and pairs one and two tokens."""
+    kinds = np.bincount(vocabulary.word, minlength=len(vocabulary.words))
+    n = vocabulary.pair_counts
+    sums = (n.sum(), (vocabulary.counts > 0).sum(), len(n), (kinds == 1).sum(), (kinds == 2).sum(), (n == 1).sum(), (n == 2).sum())
+    return tuple(map(int, sums))
+
+
+@dataclass
+class Seating:
+    """Tables per pair in the restaurants of preceding words; customers and tables per word in their parent."""
+
+    pair_tables: np.ndarray
+    customers: np.ndarray
+    tables: np.ndarray
+
+
+@dataclass
+class Sweep:
+    """What one sweep leaves for the next: the tables of all restaurants, and how new words are spelled."""
+
+    number: int
+    context_tables: np.ndarray
+    tables: int
+    spelling: Spelling
+    discount: float
+    pair_discount: float
+
+    def word_probability(self, customers: np.ndarray, tables: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of words without context, given that of their spelling."""
+        # In logarithms, as the spelling of a very long word is next to impossible.
+        with np.errstate(divide="ignore"):
+            seated = np.log(np.maximum(customers - self.discount * tables, 0))
+        new = math.log(STRENGTH + self.discount * self.tables)
+        return np.logaddexp(seated, new + spelling) - math.log(self.context_tables.sum() + STRENGTH)
+
+    def seat(self, vocabulary: Vocabulary, shard: int) -> Seating:
+        """Seat the customers of a shard anew; the same on every call."""
+        rng = np.random.default_rng([self.number, shard])
+        word, n = vocabulary.word, len(vocabulary.words)
+        spelling = self.spelling.log_probability(vocabulary.words)
+        # To begin with, a word has one table in each restaurant that serves it.
+        contexts = np.bincount(word, minlength=n)
+        likely = np.exp(self.word_probability(contexts, np.minimum(contexts, 1), spelling))
+        new = (STRENGTH + self.pair_discount * self.context_tables)[vocabulary.context] * likely[word]
+        pair_tables = seat(vocabulary.pair_counts, new, self.pair_discount, rng)
+        customers = np.bincount(word, weights=pair_tables, minlength=n).astype(np.int64)
+        tables = seat(customers, (STRENGTH + self.discount * self.tables) * np.exp(spelling), self.discount, rng)
+        return Seating(pair_tables, customers, tables)
 
 
 @dataclass
 class WordModel:
-    """The kept sweeps, the totals of the training texts, and the probability of any word that they lack."""
+    """The kept sweeps, each with the one before it, and the totals of the training texts.
 
-    sweeps: list[Sweep]
+    ``unknown`` holds the probability of all words that no training text has, for each kept sweep.
+    """
+
+    sweeps: list[tuple[Sweep, Sweep]]
     tokens: int
     types: int
-    discount: float
-    unknown: float = 0.0
+    context_counts: np.ndarray
+    unknown: list[float]
+
+    def scorer(self, vocabulary: Vocabulary, shard: int) -> Scorer:
+        seatings = [before.seat(vocabulary, shard) for before, _ in self.sweeps]
+        known = vocabulary.counts > 0
+        words, spelled_words = [], []
+        for (_, sweep), seating, unknown in zip(self.sweeps, seatings, self.unknown):
+            p = sweep.word_probability(seating.customers, seating.tables, sweep.spelling.log_probability(vocabulary.words))
+            spelled_words.append(p)
+            words.append(np.where(known, np.exp(p), unknown))
+        mean = np.logaddexp.reduce(spelled_words, axis=0) - math.log(len(self.sweeps))
+        further = np.where(known, 0, mean - math.log(np.mean(self.unknown))) / math.log(10)
+        return Scorer(self, vocabulary, seatings, words, further)
 
-    def log_probability(self, words: list[bytes], counts: np.ndarray, shard: int) -> np.ndarray:
-        """Decimal logarithm of each word's probability, averaged over the sweeps."""
-        # In logarithms, as the spelling of a very long word is next to impossible.
-        total = np.full(len(words), -np.inf)
-        for sweep in self.sweeps:
-            tables, spelling = sweep.seat_words(words, counts, shard, self.discount)
-            with np.errstate(divide="ignore"):
-                seated = np.log(np.maximum(counts - self.discount * tables, 0))
-            new = math.log(STRENGTH + self.discount * sweep.tables)
-            total = np.logaddexp(total, np.logaddexp(seated, new + spelling))
-        return (total - math.log(len(self.sweeps) * (self.tokens + STRENGTH))) / math.log(10)
+
+@dataclass
+class Scorer:
+    """Scores pairs of a shard; ``spelled`` is what spelling out a word adds to the score of an unknown one."""
+
+    model: WordModel
+    vocabulary: Vocabulary
+    seatings: list[Seating]
+    words: list[np.ndarray]
+    spelled: np.ndarray
+
+    def log_probability(self, pairs: np.ndarray) -> np.ndarray:
+        """Decimal logarithm of each word's probability after its context, averaged over the sweeps."""
+        word, context = pairs >> CONTEXT_BITS, pairs & (CONTEXTS - 1)
+        known = self.vocabulary.pairs
+        at = np.searchsorted(known, pairs)
+        seen = at < len(known)
+        seen[seen] = known[at[seen]] == pairs[seen]
+        total = np.zeros(len(pairs))
+        for (_, sweep), seating, words in zip(self.model.sweeps, self.seatings, self.words):
+            total += (STRENGTH + sweep.pair_discount * sweep.context_tables)[context] * words[word]
+            there = at[seen]
+            total[seen] += self.vocabulary.pair_counts[there] - sweep.pair_discount * seating.pair_tables[there]
+        return np.log10(total / len(self.seatings) / (self.model.context_counts[context] + STRENGTH))
+
+
+def _discount(ones: int, twos: int) -> float:
+    return min(max(ones / max(ones + 2 * twos, 1), 0.05), 0.95)
 
 
 def fit_words(vocabulary: DataFrame) -> WordModel:
     """Run the Gibbs sweeps over a vocabulary in shards.
 
     A sweep brings to the driver one number per context of two bytes and
-    following byte, whatever the size of the vocabulary.
+    following byte and one per restaurant, whatever the size of the vocabulary.
     """
-    sums = vocabulary.agg(*[F.sum(c) for c in ("tokens", "types", "ones", "twos")]).first()
-    n_tokens, n_types, ones, twos = (int(x or 0) for x in sums)
-    discount = min(max(ones / max(ones + 2 * twos, 1), 0.05), 0.95)
-    sweep, kept = Sweep(0, n_types, Spelling.uniform()), []
+    sums = dict(zip(STATISTICS, (int(x or 0) for x in vocabulary.agg(*[F.sum(c) for c in STATISTICS]).first())))
+    discount = _discount(sums["word_ones"], sums["word_twos"])
+    pair_discount = _discount(sums["pair_ones"], sums["pair_twos"])
+    even = np.full(CONTEXTS, sums["contexts"] / CONTEXTS)
+    sweep, kept = Sweep(0, even, sums["types"], Spelling.uniform(), discount, pair_discount), []
+    context_counts = np.zeros(CONTEXTS)
+    shards = vocabulary.select("shard", *PACKED)
 
     for number in range(1, BURN_IN + KEPT + 1):
-        def spelled_tables(batches: Iterator[pd.DataFrame], sweep: Sweep = sweep) -> Iterator[pd.DataFrame]:
-            totals: Counter = Counter()
+        def seated(batches: Iterator[pd.DataFrame], sweep: Sweep = sweep) -> Iterator[pd.DataFrame]:
+            letters: Counter = Counter()
+            words, tables, customers = 0, np.zeros(CONTEXTS), np.zeros(CONTEXTS)
             for batch in batches:
-                for shard, words, counts in zip(batch["shard"], batch["words"], batch["counts"]):
-                    words, counts = unpacked(words), _numbers(counts)
-                    tables, _ = sweep.seat_words(words, counts, shard, discount)
-                    cells, starts = spelled(words)
-                    times = np.repeat(tables, np.diff(starts, append=len(cells)))
+                for shard, *part in batch.itertuples(index=False):
+                    part = Vocabulary.unpack(*part)
+                    seating = sweep.seat(part, shard)
+                    tables += np.bincount(part.context, weights=seating.pair_tables, minlength=CONTEXTS)
+                    if sweep.number == 0:
+                        customers += np.bincount(part.context, weights=part.pair_counts, minlength=CONTEXTS)
+                    words += int(seating.tables.sum())
+                    cells, starts = spelled(part.words)
+                    times = np.repeat(seating.tables, np.diff(starts, append=len(cells)))
                     found, at = np.unique(cells, return_inverse=True)
-                    totals.update(dict(zip(found.tolist(), np.bincount(at, weights=times).astype(np.int64).tolist())))
-                    totals[-1] += int(tables.sum())
-            yield pd.DataFrame({"cell": list(totals), "n": list(totals.values())}, dtype="int64")
-
-        cells = vocabulary.select("shard", "words", "counts").mapInPandas(spelled_tables, "cell long, n long")
-        found = cells.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 0").orderBy("cell").toPandas()
-        tables = int(found.loc[found["cell"] < 0, "n"].sum())
-        found = found[found["cell"] >= 0]
+                    letters.update(dict(zip(found.tolist(), np.bincount(at, weights=times).astype(np.int64).tolist())))
+            yield pd.DataFrame({"what": "words", "at": [0], "n": [words]})
+            yield pd.DataFrame({"what": "letters", "at": list(letters), "n": list(letters.values())})
+            for what, sums in (("tables", tables), ("customers", customers)):
+                at = np.flatnonzero(sums)
+                yield pd.DataFrame({"what": what, "at": at, "n": sums[at].astype(np.int64)})
+
+        totals = shards.mapInPandas(seated, "what string, at long, n long").groupBy("what", "at").agg(F.sum("n").alias("n"))
+        found = {what: rows for what, rows in totals.where("n > 0").orderBy("what", "at").toPandas().groupby("what")}
+        nothing = pd.DataFrame({"at": [], "n": []}, dtype=np.int64)
+        letters, tables, customers = (found.get(what, nothing) for what in ("letters", "tables", "customers"))
+        context_counts[customers["at"].to_numpy()] = customers["n"]
+        context_tables = np.zeros(CONTEXTS)
+        context_tables[tables["at"].to_numpy()] = tables["n"]
         rng = np.random.default_rng([number])
-        spelling = Spelling.seated(found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.int64), rng) if len(found) else Spelling.uniform()
-        sweep = Sweep(number, tables, spelling)
+        spelling = Spelling.seated(letters["at"].to_numpy(), letters["n"].to_numpy(), rng) if len(letters) else Spelling.uniform()
+        before = sweep
+        sweep = Sweep(number, context_tables, int(found.get("words", nothing)["n"].sum()), spelling, discount, pair_discount)
         if number > BURN_IN:
-            kept.append(sweep)
-    model = WordModel(kept, n_tokens, n_types, discount)
+            kept.append((before, sweep))
 
     def known_spellings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for words, counts in zip(batch["words"], batch["counts"]):
-                known = _numbers(counts) > 0
+                known = unpacked_numbers(counts) > 0
                 words = unpacked(words)
-                yield pd.DataFrame({"sweep": range(len(kept)), "share": [np.exp(s.spelling.log_probability(words)[known]).sum() for s in kept]})
+                yield pd.DataFrame({"sweep": range(len(kept)), "share": [np.exp(s.spelling.log_probability(words)[known]).sum() for _, s in kept]})
 
     shares = vocabulary.select("words", "counts").mapInPandas(known_spellings, "sweep int, share double")
     known = {r["sweep"]: r["share"] for r in shares.groupBy("sweep").agg(F.sum("share").alias("share")).collect()}
-    new = [(STRENGTH + discount * s.tables) * max(1 - known.get(i, 0.0), 0.0) for i, s in enumerate(kept)]
-    model.unknown = max(sum(new) / len(new) / (n_tokens + STRENGTH), 1e-300)
-    return model
+    unknown = [
+        max((STRENGTH + discount * s.tables) * (1 - known.get(i, 0.0)) / (s.context_tables.sum() + STRENGTH), 1e-300)
+        for i, (_, s) in enumerate(kept)
+    ]
+    return WordModel(kept, sums["tokens"], sums["types"], context_counts, unknown)
+
+
+def _answers(batches: Iterator[pd.DataFrame], model: WordModel) -> Iterator[pd.DataFrame]:
+    """For each block, the training counts of the words it asked for and the scores of its pairs.
+
+    Every shard comes as its vocabulary (block -1) and then what the blocks ask, one at a time.
+    """
+    place: dict[bytes, int] = {}
+    for batch in batches:
+        for block, shard, *part in batch.itertuples(index=False):
+            part = Vocabulary.unpack(*part)
+            if block < 0:
+                scorer = model.scorer(part, shard)
+                place = {word: i for i, word in enumerate(part.words)}
+                continue
+            at = np.fromiter(map(place.__getitem__, part.words), dtype=np.int64, count=len(part.words))
+            scores = scorer.log_probability(at[part.word] << CONTEXT_BITS | part.context)
+            numbers = scorer.vocabulary.counts[at], np.rint(PRECISION * scorer.spelled[at]), np.rint(-PRECISION * scores)
+            yield pd.DataFrame([(block, shard, *map(packed_numbers, numbers))], columns=["block", "shard", "counts", "spelled", "scores"])
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -292,47 +498,39 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     texts = docs.select("doc_id", block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"), text.alias("text"))
 
-    requests = materialize(
-        texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, blocks), "block int, shard int, words binary, counts binary")
-    )
-    vocabulary = materialize(
-        requests.groupBy("shard").applyInPandas(
-            _merge_shard, "shard int, words binary, counts binary, tokens long, types long, ones long, twos long"
-        )
-    )
+    requests = materialize(texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, blocks), f"block int, shard int, {_PACKED}"))
+    counted = ", ".join(f"{c} long" for c in STATISTICS)
+    vocabulary = materialize(requests.groupBy("shard").applyInPandas(_merge_shard, f"shard int, {_PACKED}, {counted}"))
     model = fit_words(vocabulary)
 
-    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        """For each block, the training count and score of the words that it asked for."""
-        words, counts = unpacked(known["words"].iloc[0]), _numbers(known["counts"].iloc[0])
-        scores = model.log_probability(words, counts, int(known["shard"].iloc[0])).astype(np.float32)
-        place = {word: i for i, word in enumerate(words)}
-        rows = []
-        for block, asked_words in zip(asked["block"], asked["words"]):
-            at = np.fromiter(map(place.__getitem__, unpacked(asked_words)), dtype=np.int64)
-            rows.append((block, asked_words, counts[at].tobytes(), scores[at].tobytes()))
-        return pd.DataFrame(rows, columns=["block", "words", "counts", "scores"])
-
+    known = vocabulary.select(F.lit(-1).alias("block"), "shard", *PACKED)
+    asked = known.union(requests).repartition("shard").sortWithinPartitions("shard", "block")
     answers = materialize(
-        requests.groupBy("shard").cogroup(vocabulary.groupBy("shard")).applyInPandas(answer, "block int, words binary, counts binary, scores binary")
+        asked.mapInPandas(lambda batches: _answers(batches, model), "block int, shard int, counts binary, spelled binary, scores binary")
     )
     discard(requests, vocabulary)
-    n_tokens, n_types, unknown = model.tokens, model.types, math.log10(model.unknown)
+    n_tokens, n_types = model.tokens, model.types
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        place: dict[bytes, int] = {}
-        for words in known["words"]:
-            for word in unpacked(words):
-                place[word] = len(place)
-        counts = np.concatenate([_numbers(c) for c in known["counts"]])
-        spelled_scores = np.concatenate([np.frombuffer(s, dtype=np.float32) for s in known["scores"]]).astype(float)
-        scores = np.where(counts > 0, spelled_scores, unknown)
+        block = Block.of(rows["text"], blocks)
+        known = known.sort_values("shard")
+        counts, spelled_out, scores = (np.concatenate([*map(unpacked_numbers, known[c])]) for c in ("counts", "spelled", "scores"))
+        word = (block.pairs >> CONTEXT_BITS)[block.pair_at]
         base = np.log10((counts + 1) / (n_tokens + n_types + 1))
-        out = []
-        for doc_id, used, text in zip(rows["doc_id"].array, rows["training"], rows["text"]):
-            at = np.fromiter(map(place.__getitem__, tokens(text)), dtype=np.int64)
-            out.append((doc_id, used, len(at), int((counts[at] > 0).sum()), n_tokens, base[at].sum(), scores[at].sum(), spelled_scores[at].sum()))
-        return pd.DataFrame(out, columns=SCORED)
+        starts = np.cumsum(block.lengths) - block.lengths
+        score = np.add.reduceat(-scores[block.pair_at], starts) / PRECISION
+        return pd.DataFrame(
+            {
+                "doc_id": rows["doc_id"].array,
+                "training": rows["training"].array,
+                "n_tokens": block.lengths,
+                "n_known": np.add.reduceat((counts > 0).astype(np.int64)[word], starts),
+                "train_tokens": n_tokens,
+                "base_score": np.add.reduceat(base[word], starts),
+                "score": score,
+                "spelled_score": score + np.add.reduceat(spelled_out[word], starts) / PRECISION,
+            }
+        )
 
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score,

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from made_up_corpora import corpus, no_docs, odd_docs, prose
 from pyspark.sql import functions as F
@@ -131,17 +132,38 @@ def test_model_beats_the_base_on_held_out_texts(spark, sf001):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-def test_probabilities_of_known_words_and_the_unknown_sum_to_one(spark, corpus):
-    words = sorted({w for t in corpus[1].values() for w in language_model.tokens(t.encode())})
-    counts = np.random.default_rng(1).geometric(0.2, len(words)).astype(np.int64)
-    sums = (int(counts.sum()), len(words), int((counts == 1).sum()), int((counts == 2).sum()))
-    vocabulary = spark.createDataFrame(
-        [(0, bytearray(language_model.packed(words)), bytearray(counts.tobytes()), *sums)],
-        "shard int, words binary, counts binary, tokens long, types long, ones long, twos long",
-    )
-    model = language_model.fit_words(vocabulary)
-    total = (10 ** model.log_probability(words, counts, 0)).sum() + model.unknown
-    assert total == pytest.approx(1, abs=0.02)
+def test_probabilities_after_a_word_sum_to_one(spark, corpus):
+    texts = pd.Series([t.encode() for t in corpus[1].values()])
+    unseen = pd.DataFrame({"block": 1, "text": [b"neverseen"], "training": False})
+    seen = pd.DataFrame({"block": 0, "text": texts, "training": True})
+    requests = pd.concat([language_model._count_block(rows, 1) for rows in (seen, unseen)])
+    (shard,) = language_model._merge_shard(iter([requests]))
+    model = language_model.fit_words(spark.createDataFrame(shard))
+    vocabulary = language_model.Vocabulary.unpack(*shard[language_model.PACKED].iloc[0])
+    assert vocabulary.counts[vocabulary.words.index(b"neverseen")] == 0
+    scorer = model.scorer(vocabulary, 0)
+    for context in [*np.unique(vocabulary.context)[:20], 12345]:
+        every_word = np.arange(len(vocabulary.words)) << language_model.CONTEXT_BITS | context
+        assert (10 ** scorer.log_probability(every_word)).sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_fluent_text_is_likelier_than_its_words_in_another_order(spark):
+    draw = random.Random(5)
+    follow = {f"w{i}": [f"w{draw.randrange(60)}" for _ in range(3)] for i in range(60)}
+
+    def fluent() -> list[str]:
+        words = ["w0"]
+        while len(words) < 80:
+            words.append(draw.choice(follow[words[-1]]))
+        return words
+
+    rows = [(i, " ".join(fluent())) for i in range(200)]
+    for i in range(200, 220):
+        words = fluent()
+        rows += [(i, " ".join(words)), (i + 100, " ".join(draw.sample(words, len(words))))]
+    scores = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 200).collect()}
+    for i in range(200, 220):
+        assert scores[i].score > scores[i + 100].score + 20 and scores[i].base_score == pytest.approx(scores[i + 100].base_score)
 
 
 def test_scores_of_odd_rows(odd_docs, no_docs):
