@@ -17,7 +17,8 @@ word's probability is the average over the kept sweeps.
 
 Counts and probabilities travel as packed arrays: a block of documents sends
 each of its distinct words and word pairs once, in shards of the vocabulary,
-and gets back one number for each.  Texts are never joined word by word.
+and gets back one number for each.  Texts are read once; then a document is a
+row of pair numbers.  Texts are never joined word by word.
 """
 
 from __future__ import annotations
@@ -203,10 +204,7 @@ STATISTICS = ["tokens", "types", "contexts", "word_ones", "word_twos", "pair_one
 
 @dataclass
 class Block:
-    """The distinct words of some texts, by shard and then in order, and the pair of every token.
-
-    The same texts give the same words and pairs in any order of rows.
-    """
+    """The distinct words of some texts, by shard and then in order, and the pair of every token."""
 
     words: list[bytes]
     shards: np.ndarray
@@ -221,19 +219,29 @@ class Block:
         end = place[b""]
         found = [np.fromiter(map(place.__getitem__, tokens(text)), dtype=np.int64) for text in texts]
         hashes = np.fromiter(map(crc32, place), dtype=np.int64, count=len(place))
-        words, shard = list(place), hashes % shards
-        order = sorted(range(len(words)), key=lambda i: (shard[i], words[i]))
+        shard = hashes % shards
+        by_shard: list[list[bytes]] = [[] for _ in range(shards)]
+        for word, number in zip(place, shard.tolist()):
+            by_shard[number].append(word)
+        words = [word for part in by_shard for word in sorted(part)]
+        order = np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))
         rank = np.empty(len(words), dtype=np.int64)
         rank[order] = np.arange(len(words))
         # A text begins after the end of another one.
         before = np.concatenate([np.concatenate([[end], at[:-1]]) for at in found])
         pairs = rank[np.concatenate(found)] << CONTEXT_BITS | hashes[before] >> (32 - CONTEXT_BITS)
         distinct, pair_at = np.unique(pairs, return_inverse=True)
-        return cls([words[i] for i in order], shard[order], distinct, pair_at, np.array(list(map(len, found))))
+        return cls(words, shard[order], distinct, pair_at, np.array(list(map(len, found))))
+
+
+_INDEX = ["doc_ids", "training", "lengths", "token_pairs", "pair_words"]
 
 
 def _count_block(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """The distinct words and pairs of a block by shard of the vocabulary, with their counts in training texts."""
+    """The distinct words and pairs of a block by shard of the vocabulary, with their counts in training texts.
+
+    One more row, without a shard, holds the block's documents as numbers of pairs, and the word of each pair.
+    """
     block = Block.of(rows["text"], shards)
     training = np.repeat(rows["training"].to_numpy(dtype=np.float64), block.lengths)
     pair_counts = np.bincount(block.pair_at, weights=training).astype(np.int64)
@@ -244,8 +252,13 @@ def _count_block(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
         first, stop = np.searchsorted(block.shards, [shard, shard + 1])
         a, b = np.searchsorted(word, [first, stop])
         part = Vocabulary(block.words[first:stop], counts[first:stop], block.pairs[a:b] - (first << CONTEXT_BITS), pair_counts[a:b])
-        out.append((int(rows["block"].iloc[0]), shard, *part.pack()))
-    return pd.DataFrame(out, columns=["block", "shard", *PACKED])
+        out.append((shard, *part.pack(), *[None] * len(_INDEX)))
+    doc_ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
+    numbers = block.lengths, block.pair_at, np.diff(word, prepend=0)
+    out.append((None, *[None] * len(PACKED), doc_ids, rows["training"].tolist(), *map(packed_numbers, numbers)))
+    counted = pd.DataFrame(out, columns=["shard", *PACKED, *_INDEX]).astype({"shard": "Int32"})
+    counted.insert(0, "block", int(rows["block"].iloc[0]))
+    return counted
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -498,7 +511,11 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     texts = docs.select("doc_id", block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"), text.alias("text"))
 
-    requests = materialize(texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, blocks), f"block int, shard int, {_PACKED}"))
+    index = "doc_ids array<long>, training array<boolean>, lengths binary, token_pairs binary, pair_words binary"
+    counted_blocks = materialize(
+        texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, blocks), f"block int, shard int, {_PACKED}, {index}")
+    )
+    requests = counted_blocks.where("shard is not null").select("block", "shard", *PACKED)
     counted = ", ".join(f"{c} long" for c in STATISTICS)
     vocabulary = materialize(requests.groupBy("shard").applyInPandas(_merge_shard, f"shard int, {_PACKED}, {counted}"))
     model = fit_words(vocabulary)
@@ -508,22 +525,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     answers = materialize(
         asked.mapInPandas(lambda batches: _answers(batches, model), "block int, shard int, counts binary, spelled binary, scores binary")
     )
-    discard(requests, vocabulary)
+    discard(vocabulary)
     n_tokens, n_types = model.tokens, model.types
 
-    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        block = Block.of(rows["text"], blocks)
+    def score(indexed: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        block = indexed.iloc[0]
+        lengths, pair_at, words = (unpacked_numbers(block[c]) for c in ("lengths", "token_pairs", "pair_words"))
         known = known.sort_values("shard")
         counts, spelled_out, scores = (np.concatenate([*map(unpacked_numbers, known[c])]) for c in ("counts", "spelled", "scores"))
-        word = (block.pairs >> CONTEXT_BITS)[block.pair_at]
+        word = np.cumsum(words)[pair_at]
         base = np.log10((counts + 1) / (n_tokens + n_types + 1))
-        starts = np.cumsum(block.lengths) - block.lengths
-        score = np.add.reduceat(-scores[block.pair_at], starts) / PRECISION
+        starts = np.cumsum(lengths) - lengths
+        score = np.add.reduceat(-scores[pair_at], starts) / PRECISION
         return pd.DataFrame(
             {
-                "doc_id": rows["doc_id"].array,
-                "training": rows["training"].array,
-                "n_tokens": block.lengths,
+                "doc_id": pd.array(list(block["doc_ids"]), dtype="Int64") if None in block["doc_ids"] else block["doc_ids"],
+                "training": block["training"],
+                "n_tokens": lengths,
                 "n_known": np.add.reduceat((counts > 0).astype(np.int64)[word], starts),
                 "train_tokens": n_tokens,
                 "base_score": np.add.reduceat(base[word], starts),
@@ -532,7 +550,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             }
         )
 
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+    return counted_blocks.where("shard is null").select("block", *_INDEX).groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score,
         "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, spelled_score double",
     )

@@ -134,9 +134,9 @@ def test_model_beats_the_base_on_held_out_texts(spark, sf001):
 
 def test_probabilities_after_a_word_sum_to_one(spark, corpus):
     texts = pd.Series([t.encode() for t in corpus[1].values()])
-    unseen = pd.DataFrame({"block": 1, "text": [b"neverseen"], "training": False})
-    seen = pd.DataFrame({"block": 0, "text": texts, "training": True})
-    requests = pd.concat([language_model._count_block(rows, 1) for rows in (seen, unseen)])
+    unseen = pd.DataFrame({"block": 1, "doc_id": 0, "text": [b"neverseen"], "training": False})
+    seen = pd.DataFrame({"block": 0, "doc_id": 0, "text": texts, "training": True})
+    requests = pd.concat([language_model._count_block(rows, 1).dropna(subset="shard") for rows in (seen, unseen)])
     (shard,) = language_model._merge_shard(iter([requests]))
     model = language_model.fit_words(spark.createDataFrame(shard))
     vocabulary = language_model.Vocabulary.unpack(*shard[language_model.PACKED].iloc[0])
