@@ -19,7 +19,7 @@ from gearwatch.llm.near_dedup import drop_near_duplicates
 from gearwatch.llm.quality_rules import keep_good_documents
 from gearwatch.llm.sequence_packing import pack_texts
 from gearwatch.llm.source_mix import mix_sources
-from gearwatch.session import materialize, table_path
+from gearwatch.session import discard, materialize, table_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,7 +60,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table; the packed pieces are the result."""
-    docs = read_documents(spark, data_dir)
+    docs, written = read_documents(spark, data_dir), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
+        discard(*written)
+        written = [docs]
     return docs
