@@ -1,9 +1,9 @@
 """Profiles of the bronze readings: how damaged and healthy equipment differ.
 
-All statistics for all channels and classes come from one scan each.  Wide
+Statistics for all channels and classes come from one scan of the raw readings each.  Wide
 aggregates (one column per channel) are used where a statistic merges in
-constant space; quantiles run per (class, channel) group over the long form
-so sixteen tasks share the final merge.
+constant space; exact quantiles narrow value ranges over the long form in a few
+more passes, over a written copy of the readings.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from gearwatch import CHANNELS, DAMAGED, HEALTHY
 from gearwatch.functions import clean_label
 from gearwatch.functions.expressions import MICROS_PER_DAY, utc_instant
 from gearwatch.operators.bronze import BRONZE_CTE_SQL
+from gearwatch.operators.quantiles import exact_quantiles
 from gearwatch.session import materialize
 from gearwatch.sources.tables import ChannelBounds
 
@@ -116,49 +117,22 @@ def channel_histograms(bronze: DataFrame, bounds: ChannelBounds, bins: int = HIS
     )
 
 
-def _percentiles(long: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """Exact continuous quantiles (linear interpolation) of ``value`` per group, as an array."""
-    return long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("value"), F.array(*[F.lit(p) for p in probs])).alias("q"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-    )
-
-
 def qq_points_between_classes(bronze: DataFrame, probs: list[float] = QQ_PROBS) -> DataFrame:
     """Healthy against damaged quantiles of every channel at each probability."""
-    long = channel_values(bronze)
-    arr = F.array(*[F.lit(p) for p in probs])
-    per_channel = long.groupBy("channel", "channel_index").agg(
-        F.percentile(F.when(F.col("ReadingType") == HEALTHY, F.col("value")), arr).alias("h"),
-        F.percentile(F.when(F.col("ReadingType") == DAMAGED, F.col("value")), arr).alias("d"),
-    )
-    p_arr = F.array(*[F.lit(p) for p in probs])
-    return per_channel.select(
-        "channel", F.posexplode(p_arr).alias("i", "p"), "h", "d"
-    ).select(
-        "channel",
-        "p",
-        F.col("h")[F.col("i")].alias("healthy_q"),
-        F.col("d")[F.col("i")].alias("damaged_q"),
+    q = exact_quantiles(channel_values(_readings_once(bronze)), ["ReadingType", "channel"], probs)
+    return q.groupBy("channel", "p").agg(
+        F.max(F.when(F.col("ReadingType") == HEALTHY, F.col("q"))).alias("healthy_q"),
+        F.max(F.when(F.col("ReadingType") == DAMAGED, F.col("q"))).alias("damaged_q"),
     )
 
 
 def qq_points_against_normal(bronze: DataFrame, probs: list[float] = QQ_PROBS) -> DataFrame:
     """Each class's quantiles against a normal with the same mean and sample stddev."""
-    z = [NormalDist().inv_cdf(p) for p in probs]
-    stats = _percentiles(channel_values(bronze), ["ReadingType", "channel"], probs)
-    p_arr = F.array(*[F.lit(p) for p in probs])
-    z_arr = F.array(*[F.lit(v) for v in z])
-    return stats.select(
-        "ReadingType", "channel", F.posexplode(p_arr).alias("i", "p"), "q", "mean", "stddev"
-    ).select(
-        "ReadingType",
-        "channel",
-        "p",
-        F.col("q")[F.col("i")].alias("sample_q"),
-        (F.col("mean") + F.col("stddev") * z_arr[F.col("i")]).alias("normal_q"),
+    values, keys = channel_values(_readings_once(bronze)), ["ReadingType", "channel"]
+    moments = values.groupBy(*keys).agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
+    z = F.create_map(*[F.lit(x) for p in probs for x in (p, NormalDist().inv_cdf(p))])
+    return exact_quantiles(values, keys, probs).join(moments, keys).select(
+        *keys, "p", F.col("q").alias("sample_q"), (F.col("mean") + F.col("stddev") * z[F.col("p")]).alias("normal_q")
     )
 
 
@@ -197,10 +171,13 @@ def _box_stats(bronze: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 
 def exact_quartiles(bronze: DataFrame) -> DataFrame:
-    stats = _percentiles(channel_values(bronze), ["ReadingType", "channel"], QUARTILE_PROBS)
-    return stats.select(
-        "ReadingType", "channel", "n",
-        F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+    """Quartiles per class and channel; ``bronze`` is read several times."""
+    return _quartile_columns(exact_quantiles(channel_values(bronze), ["ReadingType", "channel"], QUARTILE_PROBS))
+
+
+def _quartile_columns(q: DataFrame) -> DataFrame:
+    return q.groupBy("ReadingType", "channel", "n").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in zip(QUARTILE_PROBS, ["q1", "median", "q3"])]
     )
 
 
@@ -246,12 +223,7 @@ def approx_quantiles(
 
 def approx_quartiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quartiles per class and channel from bounded-memory quantile sketches."""
-    q = approx_quantiles(channel_values(bronze), ["ReadingType", "channel"], QUARTILE_PROBS, accuracy)
-    return q.groupBy("ReadingType", "channel", "n").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q3"),
-    )
+    return _quartile_columns(approx_quantiles(channel_values(bronze), ["ReadingType", "channel"], QUARTILE_PROBS, accuracy))
 
 
 def feature_drift_by_week(bronze: DataFrame) -> DataFrame:
