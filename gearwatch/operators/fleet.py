@@ -27,7 +27,7 @@ PRIORITY_TOP = 50
 PRIORITY_AS_OF = datetime.date(2024, 6, 1)
 
 
-def _flagged():
+def flagged():
     return F.abs(F.col("AN9")) > F.lit(FLAG_THRESHOLD)
 
 
@@ -36,7 +36,7 @@ def asset_damage_summary(bronze: DataFrame) -> DataFrame:
     agg = bronze.filter(F.col("asset_id").isNotNull()).groupBy("asset_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("ReadingType") == DAMAGED).alias("n_damaged"),
-        F.count_if(_flagged()).alias("n_flagged"),
+        F.count_if(flagged()).alias("n_flagged"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
@@ -122,7 +122,7 @@ def damage_alerts(
         )
     )
     agg = rows.groupBy("asset_id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(_flagged()).alias("n_flagged")
+        F.count(F.lit(1)).alias("n"), F.count_if(flagged()).alias("n_flagged")
     )
     share = F.col("n_flagged") / F.col("n")
     return agg.select("asset_id", "window_start", "window_end", "n", "n_flagged", share.alias("flagged_share")).filter(
@@ -154,7 +154,7 @@ def maintenance_priority(
 ) -> DataFrame:
     """The top turbines by flagged share, then by days since last service (unknown first)."""
     per_asset = bronze.filter(F.col("asset_id").isNotNull()).groupBy("asset_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(_flagged()).alias("n_flagged")
+        F.count(F.lit(1)).alias("n"), F.count_if(flagged()).alias("n_flagged")
     ).filter(F.col("n") >= min_readings)
     service = master.select("asset_id", "last_maintenance_date")
     ranked = per_asset.join(service, "asset_id", "left").select(
@@ -175,7 +175,7 @@ def maintenance_priority(
 # Reference SQL (DuckDB dialect) for the enrichment joins and fleet reports,
 # over gearbox_readings, channel_specs and asset_records.
 
-def _combined_cte() -> str:
+def combined_cte() -> str:
     from gearwatch.operators.bronze import BRONZE_CTE_SQL
     from gearwatch.sources.asset_records import PARSED_RECORDS_CTE_SQL
 
@@ -187,11 +187,11 @@ _ENRICH = ", ".join(f"m.{c}" for c in [
     "last_maintenance_date", "installation_date",
 ])
 
-ENRICH_READINGS_SQL = _combined_cte() + f"""
+ENRICH_READINGS_SQL = combined_cte() + f"""
 SELECT v.*, {_ENRICH} FROM valid_readings v LEFT JOIN current_master m ON v.asset_id = m.asset_id
 """
 
-ENRICH_READINGS_AS_OF_SQL = _combined_cte() + f"""
+ENRICH_READINGS_AS_OF_SQL = combined_cte() + f"""
 , versions AS (
   SELECT h.asset_id, h.valid_from, h.valid_to, t.* EXCLUDE (asset_id)
   FROM master_history h JOIN typed_records t ON h.record_id = t.record_id
@@ -201,7 +201,7 @@ FROM valid_readings v LEFT JOIN versions m
   ON v.asset_id = m.asset_id AND m.valid_from <= v.ts AND (m.valid_to IS NULL OR v.ts < m.valid_to)
 """
 
-ASSET_DAMAGE_SUMMARY_SQL = _combined_cte() + """
+ASSET_DAMAGE_SUMMARY_SQL = combined_cte() + """
 SELECT asset_id, count(*) AS n, count(*) FILTER (WHERE ReadingType = 'DAMAGED') AS n_damaged,
   count(*) FILTER (WHERE ReadingType = 'DAMAGED') / count(*) AS damaged_share,
   count(*) FILTER (WHERE abs(AN9) > 5) AS n_flagged, min(ts) AS first_ts, max(ts) AS last_ts
@@ -218,7 +218,7 @@ SELECT upper(trim(oem)) AS oem, upper(trim(model)) AS model, count(DISTINCT asse
 FROM e GROUP BY 1, 2""",
 )
 
-DAMAGE_ONSET_BY_ASSET_SQL = _combined_cte() + """
+DAMAGE_ONSET_BY_ASSET_SQL = combined_cte() + """
 , r AS (SELECT * FROM valid_readings WHERE asset_id IS NOT NULL AND ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00'),
 o AS (SELECT asset_id, min(ts) AS first_damaged_ts FROM r WHERE ReadingType = 'DAMAGED' GROUP BY asset_id)
 SELECT o.asset_id, o.first_damaged_ts,
@@ -228,7 +228,7 @@ SELECT o.asset_id, o.first_damaged_ts,
 FROM r JOIN o USING (asset_id) GROUP BY o.asset_id, o.first_damaged_ts
 """
 
-ASSET_WINDOW_STATS_SQL = _combined_cte() + f"""
+ASSET_WINDOW_STATS_SQL = combined_cte() + f"""
 , w AS (
   SELECT *, make_timestamptz(epoch_us(ts) // 3600000000 * 3600000000) AS window_start
   FROM valid_readings WHERE asset_id IS NOT NULL AND ts IS NOT NULL
@@ -239,7 +239,7 @@ SELECT asset_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, cou
 FROM w GROUP BY asset_id, window_start
 """
 
-DAMAGE_ALERTS_SQL = _combined_cte() + """
+DAMAGE_ALERTS_SQL = combined_cte() + """
 , w AS (
   SELECT *, make_timestamptz(epoch_us(ts) // 86400000000 * 86400000000) AS window_start
   FROM valid_readings WHERE asset_id IS NOT NULL AND ts IS NOT NULL
@@ -252,7 +252,7 @@ SELECT asset_id, window_start, window_end, n, n_flagged, n_flagged / n AS flagge
 FROM c WHERE n >= 5 AND n_flagged / n >= 0.25
 """
 
-MAINTENANCE_PRIORITY_SQL = _combined_cte() + """
+MAINTENANCE_PRIORITY_SQL = combined_cte() + """
 , a AS (
   SELECT asset_id, count(*) AS n, count(*) FILTER (WHERE abs(AN9) > 5) AS n_flagged
   FROM valid_readings WHERE asset_id IS NOT NULL GROUP BY asset_id HAVING count(*) >= 50

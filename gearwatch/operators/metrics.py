@@ -16,6 +16,7 @@ from gearwatch.operators.ordering import running_totals
 from gearwatch.operators.sampling import u_sql
 
 FLAG_THRESHOLD = 5.0
+MAX_FALSE_SHARES = [0.001, 0.01, 0.05]
 
 
 def fixed_score(df: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
@@ -125,6 +126,31 @@ def binned_auroc(scored: DataFrame, score: str = "score", label: str = "label",
     )
 
 
+def alarm_threshold_choice(choosing: DataFrame, judging: DataFrame, shares: list[float] = MAX_FALSE_SHARES) -> DataFrame:
+    """The lowest threshold per allowed share of false alarms, and what alarms above it catch.
+
+    Both inputs have ``score`` and ``label`` (1 for damaged).  Thresholds are
+    scores of healthy ``choosing`` rows; the counts come from ``judging``, so a
+    threshold that fits its own rows by chance doesn't look better than it is.
+    """
+    counts = score_counts(choosing.where("label = 0"))
+    above = running_totals(counts, "score", ["n_neg"], descending=True).withColumn("above", F.col("cum_n_neg") - F.col("n_neg"))
+    healthy = above.agg(F.max("cum_n_neg")).first()[0]
+    thresholds = [None] * len(shares)
+    if healthy:
+        thresholds = above.agg(*[F.min(F.when(F.col("above") / healthy <= s, F.col("score"))) for s in shares]).first()
+    alarms = [F.col("score") > F.lit(t).cast("double") for t in thresholds]
+    caught = [F.count_if(alarm & (F.col("label") == label)) for alarm in alarms for label in (0.0, 1.0)]
+    n_healthy, n_damaged, *hits = judging.agg(F.count_if(F.col("label") == 0.0), F.count_if(F.col("label") == 1.0), *caught).first()
+    rows = [
+        (s, t, n_healthy, n_damaged, *((None, None) if t is None else hits[2 * i : 2 * i + 2]))
+        for i, (s, t) in enumerate(zip(shares, thresholds))
+    ]
+    return judging.sparkSession.createDataFrame(
+        rows, "max_false_share double, threshold double, n_healthy bigint, n_damaged bigint, n_false bigint, n_caught bigint"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the fixed-score metrics.
 

@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gearwatch.operators import assets, fleet
-from gearwatch.plans.inputs import bronze
-from gearwatch.session import committed_subdirs, work_dir
+from gearwatch.operators import assets, fleet, forecasts, maintenance
+from gearwatch.plans.inputs import bounds, bronze, current
+from gearwatch.session import committed_subdirs, named_dir, work_dir
 from gearwatch.sources import asset_records
 from gearwatch.sources.tables import read_asset_records
 
@@ -94,3 +94,24 @@ def maintenance_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_delay_by_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after each turbine's first damaged reading an alert came, and how many alerts were false."""
     return fleet.alert_delay_by_turbine(damage_alerts(spark, data_dir), damage_onset_by_asset(spark, data_dir))
+
+
+def damage_notifications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Damage alerts merged into incidents, each notified once to the turbine's maintenance provider.
+
+    The notifications in ``out_dir`` (by default a lasting folder) are kept; a later run adds those of new incidents.
+    """
+    parsed = parse_asset_records(spark, data_dir)
+    versions = assets.asset_master_history(parsed).join(parsed.select("record_id", "maintenance_provider"), "record_id")
+    sent = maintenance.Notifications(spark, out_dir or named_dir(spark, "damage_notifications", data_dir))
+    return sent.notify(damage_alerts(spark, data_dir), versions.select("asset_id", "valid_from", "valid_to", "maintenance_provider"))
+
+
+def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's vibration in the 30 days before and after every service."""
+    return maintenance.maintenance_effect(bronze(spark, data_dir), parse_asset_records(spark, data_dir))
+
+
+def vibration_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each turbine's vibration changed most, whatever its labels say."""
+    return forecasts.vibration_change_points(current(spark, data_dir), bounds(spark, data_dir))

@@ -18,7 +18,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.operators import backtests, explain, features, sampling, training
+from gearwatch import DAMAGED
+from gearwatch.functions import uniform_draw
+from gearwatch.operators import backtests, explain, features, forecasts, metrics, sampling, training
 from gearwatch.operators.assets import ENRICH_COLUMNS
 from gearwatch.operators.merged_table import publish
 from gearwatch.operators.scoring import ScoringLedger
@@ -286,3 +288,26 @@ def monthly_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFrame
 def turbine_attributes_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests with and without turbine master data, tested on turbines that they have not seen."""
     return backtests.turbine_attributes(enrich_readings_as_of(spark, data_dir), ENRICH_COLUMNS)
+
+
+def alarm_threshold_choice(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """From which predicted probability a reading should raise an alarm, for several shares of false alarms.
+
+    One half of the test split, drawn by id, chooses the thresholds and the other judges them.
+    """
+    model = PipelineModel.load(model_dir or deployable_model(spark, data_dir))
+    scored = training.score_with_pipeline(model, sampling.test_rows(bronze(spark, data_dir)), keep_class=True)
+    label = (F.col("true_class") == DAMAGED).cast("double").alias("label")
+    half = (uniform_draw("reading_id", "threshold") < 0.5).alias("chooses")
+    scored = materialize(scored.select(F.col("probability_damaged").alias("score"), label, half))
+    return metrics.alarm_threshold_choice(scored.where("chooses"), scored.where("not chooses"))
+
+
+def forecast_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per turbine and day before damage: the past week's vibration and whether damage shows within two weeks."""
+    return forecasts.forecast_training_table(bronze(spark, data_dir))
+
+
+def damage_forecast_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a healthy turbine's past week tells that it turns damaged soon, tested on unseen turbines."""
+    return forecasts.damage_forecast(forecast_training_table(spark, data_dir))
