@@ -1,18 +1,17 @@
 """Remove every byte that lies in a 400-byte string occurring more than once in the corpus.
 
-This is prefix doubling on a sparse suffix array.  Prefix doubling ranks text
-positions by a short prefix, then by pairs of ranks that stand for longer and
-longer ones, and drops a position as soon as its rank is unique.  Ranking every
-byte would multiply the corpus, so positions go in runs: all strings of 400
-bytes that have the same 64-byte piece as their smallest (by a hash) start in
-one run, and equal strings always fall into runs around equal pieces.
-
-A run has a pair of ranks: of the bytes that all its strings share, and of the
-bytes that any of them covers.  If the first is unique, so are all the strings,
-and the run is done.  If the whole pair occurs again, all of them are repeated.
-Runs in between are split and ranked by longer shared prefixes, until a run is
-a single string.  Ranks only tell equal from unequal, so content hashes of 64
-bits a part serve as ranks; the pairs are counted by Spark shuffles.
+This is prefix doubling: text positions are ranked by a short prefix, then by
+pairs of ranks that stand for prefixes of twice the length, and a position is
+dropped as soon as its rank is unique.  Spark sorts the pairs to rank them.
+
+Ranking every byte would multiply the corpus, so a filter goes first.  It keeps
+positions in runs: all strings of 400 bytes that have the same 64-byte piece as
+their smallest (by a hash) start in one run, and equal strings always fall into
+runs around equal pieces.  If the bytes that all strings of a run share are
+unique, so are the strings, and the run is done.  If all bytes under the run
+occur again, all its strings are repeated.  Runs in between are split into
+cells of 64 and of 8 starts, and the starts of the cells that are still open,
+well below one in a hundred, are ranked one by one.
 """
 
 from __future__ import annotations
@@ -26,12 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearwatch.llm.corpus import read_documents
+from gearwatch.operators.ordering import ordered_positions
 from gearwatch.session import discard, materialize, ship_package
 
 LENGTH = 400
 PIECE = 64
-#: Strings per run in the later steps: their shared prefixes are 337, 393 and 400 bytes long.
-STEPS = (64, 8, 1)
+#: Strings per cell in the later steps of the filter: they share 337 and 393 bytes.
+STEPS = (64, 8)
+#: Length of the first prefixes, which double until they are as long as the strings.
+PREFIX = 100
 #: Long texts are anchored in stretches of so many starts, which bounds the memory for a text.
 STRETCH = 1 << 20
 
@@ -133,6 +135,33 @@ def ranked_again(runs: DataFrame) -> DataFrame:
     return judged
 
 
+def repeated_starts(spans: DataFrame) -> DataFrame:
+    """Those starts in ``spans`` whose 400-byte string starts at another one, too, by prefix doubling.
+
+    A row carries the ranks of the consecutive parts of its string.  Each round
+    ranks all neighbouring pairs that occur again by sorting them, and drops
+    the starts that have a unique pair, until one rank stands for the whole string.
+    """
+    n = LENGTH // PREFIX
+    each = spans.select(*_KEYS, "first", "span", F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("at"))
+    prefixes = [F.xxhash64(F.substring("span", F.col("at") + 1 + i * PREFIX, F.lit(PREFIX))).alias(f"rank{i}") for i in range(n)]
+    starts = materialize(each.select(*_KEYS, (F.col("first") + F.col("at")).alias("first"), *prefixes))
+    while n > 1:
+        parts = F.explode(F.array(*[F.struct(F.col(f"rank{i}").alias("left"), F.col(f"rank{i + 1}").alias("right")) for i in range(0, n, 2)]))
+        again = starts.select(parts.alias("pair")).groupBy("pair.left", "pair.right").count().where("count > 1")
+        ranks = ordered_positions(again.select("left", "right"), "left", "right")
+        longer = starts
+        for i in range(0, n, 2):
+            pair = [f"rank{i}", f"rank{i + 1}"]
+            names = dict(zip(["left", "right", "position"], [*pair, f"longer{i // 2}"]))
+            longer = longer.join(ranks.select(*names).withColumnsRenamed(names), pair).drop(*pair)
+        n //= 2
+        longer = materialize(longer.withColumnsRenamed({f"longer{i}": f"rank{i}" for i in range(n)}))
+        discard(starts)
+        starts = longer
+    return starts.select(*_KEYS, "first", F.lit(1).alias("starts"))
+
+
 def _matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Inner join on keys that may be null."""
     other = right.withColumnsRenamed({k: f"_{k}" for k in keys})
@@ -193,15 +222,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         parts = materialize(spans.select(*_KEYS, F.col("first").alias("run"), F.inline(split(size))))
         judged.append(ranked_again(parts))
         discard(parts)
-        if size > 1:
-            inner = judged[-1].where("open").drop("repeated", "open").withColumnsRenamed({"first": "at", "starts": "n", "lead": "distance"})
-            within = _matched(spans.withColumn("run", F.col("first")), inner, *_KEYS, "run")
-            span = F.expr(f"substring(span, at - first + 1, n - 1 + {LENGTH})")
-            narrower = materialize(within.select(*_KEYS, F.col("at").alias("first"), F.col("n").alias("starts"), F.col("distance").alias("lead"), span.alias("span")))
-            discard(spans)
-            spans = narrower
-    repeated = judged[0].where("repeated").select(*_KEYS, "first", "starts")
-    for later in judged[1:]:
+        inner = judged[-1].where("open").drop("repeated", "open").withColumnsRenamed({"first": "at", "starts": "n", "lead": "distance"})
+        within = _matched(spans.withColumn("run", F.col("first")), inner, *_KEYS, "run")
+        span = F.expr(f"substring(span, at - first + 1, n - 1 + {LENGTH})")
+        narrower = materialize(within.select(*_KEYS, F.col("at").alias("first"), F.col("n").alias("starts"), F.col("distance").alias("lead"), span.alias("span")))
+        discard(spans)
+        spans = narrower
+    repeated = repeated_starts(spans)
+    discard(spans)
+    for later in judged:
         repeated = repeated.union(later.where("repeated").select(*_KEYS, "first", "starts"))
     cuts = repeated.groupBy(*_KEYS).agg(F.collect_set(F.struct("first", "starts")).alias("runs"))
     return _matched(involved, cuts, *_KEYS).select(*_KEYS, cut("text", "runs").alias("cut")).select(*_KEYS, "cut.*")
