@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearwatch.llm.corpus import read_documents
-from gearwatch.operators.ordering import ordered_positions
+from gearwatch.operators.ordering import ordered_positions, running_totals
 from gearwatch.session import materialize, ship_package
 
 BITS = 5
@@ -51,32 +51,41 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, column: str) -> Column:
-    """A column as a double in the column's own order; of texts, the first six bytes count."""
-    if df.schema[column].dataType == T.StringType():
-        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def cut_points(df: DataFrame, column: str, cells: int) -> list:
+    """At most ``cells - 1`` values, in order, that begin new cells of similar row counts.
+
+    Texts are cut by their rank among all values, however long a beginning they share.
+    """
+    if df.schema[column].dataType != T.StringType():
+        probabilities = [i / cells for i in range(1, cells)]
+        found = df.select(F.percentile_approx(F.col(column).cast("double"), probabilities, 100 * cells)).first()[0]
+        return sorted(set(found or []))
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, "value", ["n"])
+    total = ranked.agg(F.max("cum_n")).first()[0]
+    cell = F.floor((F.col("cum_n") - F.col("n") / 2) * cells / F.lit(total))
+    return sorted(r[1] for r in ranked.groupBy(cell).agg(F.min("value")).collect())[1:]  # one row per cell
 
 
 def with_hilbert_index(df: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """Add ``hilbert``, the position of each row's ``dimensions`` along the curve.
 
-    Each dimension is cut at approximate quantiles into at most ``2**bits``
-    cells of similar row counts.  A null lies in the lowest cell.
+    Each dimension is cut into at most ``2**bits`` cells of similar row counts.
+    A null lies in the lowest cell.
     """
     ship_package(df.sparkSession)
-    point = F.array(*[F.coalesce(as_number(df, c), F.lit(float("-inf"))) for c in dimensions])
-    probabilities = [i / (1 << bits) for i in range(1, 1 << bits)]
-    quantiles = df.select(*[F.percentile_approx(as_number(df, c), probabilities, 100 << bits) for c in dimensions]).first()
-    cuts = [np.unique(np.array(q or [], dtype=float)) for q in quantiles]
+
+    def cell(column: str) -> Column:
+        cuts = cut_points(df, column, 1 << bits)
+        if not cuts:
+            return F.lit(0)
+        return F.when(F.col(column).isNull(), 0).otherwise(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col(column))))
 
     @F.pandas_udf("long")
     def place(points: pd.Series) -> pd.Series:
-        values = np.stack(points.to_numpy())
-        cells = [np.searchsorted(cut, values[:, i], side="right") for i, cut in enumerate(cuts)]
-        return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
+        return pd.Series(hilbert_index(np.stack(points.to_numpy()), bits))
 
-    return df.withColumn("hilbert", place(point))
+    return df.withColumn("hilbert", place(F.array(*map(cell, dimensions))))
 
 
 def cut_into_shards(df: DataFrame, size: str, shards: int, *order: str) -> DataFrame:

@@ -32,6 +32,16 @@ def test_shards_are_even_gapless_and_narrow_in_every_dimension(spark, sf001):
     assert reading_short < 0.6
 
 
+def test_texts_with_a_common_beginning_get_cells_of_their_own(spark):
+    names = [f"https://example.org/source/{i:02d}" for i in range(32)]
+    # Made-up sources; one holds a third of all rows.
+    df = spark.createDataFrame([(n,) for n in names * 4 + names[:1] * 64 + [None]], "source string")
+    rows = hilbert_shards.with_hilbert_index(df, ["source"]).distinct().collect()
+    found = {r.source: r.hilbert for r in rows}
+    assert len(set(found.values())) >= 20 and found[None] == 0
+    assert [found[n] for n in names] == sorted(found[n] for n in names)
+
+
 def test_shards_of_odd_rows(odd_docs, no_docs):
     for docs, n in ((odd_docs, odd_docs.count()), (no_docs, 0)):
         curve = hilbert_shards.with_hilbert_index(docs.drop("size"), ["source", "lang", "n_chars"])
