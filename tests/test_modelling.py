@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from conftest import duck
@@ -54,6 +55,22 @@ def test_damaged_is_label_one(spark, sf001):
     assert rows == {"HEALTHY": 0.0, "DAMAGED": 1.0}
 
 
+def test_learners_get_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(training, "PARTITION_ROWS", 100)
+    # Made-up rows: two separate classes, all in one partition.
+    channels = VectorAssembler(inputCols=["id"], outputCol="features")
+    train = channels.transform(spark.range(0, 3000, 1, 1)).withColumn("label", (F.col("id") < 900).cast("double"))
+    with training.bounded_partitions(train) as rows:
+        sizes = [r[0] for r in rows.groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert sum(sizes) == 3000 and max(sizes) < 200
+        trees = [training.random_forest(3).fit(rows).toDebugString.split("\n", 1)[1] for _ in range(2)]
+        assert trees[0] == trees[1]
+        assert sorted(r.id for r in rows.select("id").collect()) == list(range(3000))
+    monkeypatch.setattr(training, "PARTITION_ROWS", 3000)
+    with training.bounded_partitions(train) as rows:
+        assert rows is train
+
+
 def test_equal_counts_order_alphabetically(spark):
     # Made-up rows: two classes of equal size.
     df = spark.createDataFrame([("HEALTHY",), ("DAMAGED",)] * 3, "ReadingType string")
