@@ -38,8 +38,10 @@ from pyspark.sql import functions as F
 from gearwatch.llm.corpus import read_documents
 from gearwatch.session import discard, materialize, ship_package
 
-#: Bytes of text whose words form one dictionary, and so the memory of a task.
-BLOCK_BYTES = 24_000_000
+#: Bytes of text whose words form one dictionary.  Counting them takes about 16 times that in a task's memory.
+BLOCK_BYTES = 12_000_000
+#: Bytes of text for each shard of the vocabulary.
+SHARD_BYTES = 24_000_000
 BURN_IN, KEPT = 2, 3
 STRENGTH = 1.0
 #: Restaurants of preceding words, as bits of their number.
@@ -507,13 +509,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = math.ceil((size + 1) / BLOCK_BYTES)
+    blocks, shards = math.ceil((size + 1) / BLOCK_BYTES), math.ceil((size + 1) / SHARD_BYTES)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
     texts = docs.select("doc_id", block.alias("block"), F.coalesce(training, F.lit(False)).alias("training"), text.alias("text"))
 
     index = "doc_ids array<long>, training array<boolean>, lengths binary, token_pairs binary, pair_words binary"
     counted_blocks = materialize(
-        texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, blocks), f"block int, shard int, {_PACKED}, {index}")
+        texts.groupBy("block").applyInPandas(lambda rows: _count_block(rows, shards), f"block int, shard int, {_PACKED}, {index}")
     )
     requests = counted_blocks.where("shard is not null").select("block", "shard", *PACKED)
     counted = ", ".join(f"{c} long" for c in STATISTICS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -147,6 +148,20 @@ def test_probabilities_after_a_word_sum_to_one(spark, corpus):
         assert (10 ** scorer.log_probability(every_word)).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_a_full_block_is_counted_in_bounded_memory():
+    draw = np.random.default_rng(3)
+    size, texts = 0, []
+    while size < language_model.BLOCK_BYTES:  # numbers made up for the test, many of them only once
+        texts.append(b" ".join(b"%d" % n for n in draw.zipf(1.2, 4000) % 1_000_000))
+        size += len(texts[-1])
+    rows = pd.DataFrame({"block": 0, "doc_id": range(len(texts)), "text": texts, "training": True})
+    tracemalloc.start()
+    language_model._count_block(rows, 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400_000_000
+
+
 def test_fluent_text_is_likelier_than_its_words_in_another_order(spark):
     draw = random.Random(5)
     follow = {f"w{i}": [f"w{draw.randrange(60)}" for _ in range(3)] for i in range(60)}
