@@ -8,23 +8,27 @@ written once per search and deleted afterwards.
 from __future__ import annotations
 
 import math
+import os
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from gearwatch import CHANNELS, DAMAGED, DEFAULT_SEED
-from gearwatch.operators import metrics, sampling
+from gearwatch.operators import explain, metrics, sampling
 from gearwatch.operators.features import featurizer
-from gearwatch.session import discard, materialize
+from gearwatch.session import discard, materialize, work_dir
 
 DEPTHS = [4, 5, 6]
 GBT_ROUNDS = 5
@@ -104,6 +108,92 @@ def auroc_evaluator() -> BinaryClassificationEvaluator:
     )
 
 
+def leaf_shares(nodes: dict, depth: int) -> list[float]:
+    """Per leaf of a tree, in preorder, the share of damage that the same tree gives when grown to ``depth`` only.
+
+    ``nodes`` are the rows of ``explain.tree_nodes`` by node id.  As in a
+    fitted tree, sister leaves that predict the same class are one leaf.
+    """
+
+    def visit(node_id: int, level: int) -> tuple[list[float], float | None]:
+        node = nodes[node_id]
+        if node.is_leaf:
+            return [node.class1_share], node.prediction
+        left, left_class = visit(node.left_child, level + 1)
+        right, right_class = visit(node.right_child, level + 1)
+        if level >= depth or (left_class is not None and left_class == right_class):
+            return [node.class1_share] * len(left + right), node.prediction
+        return left + right, None
+
+    return visit(0, 0)[0]
+
+
+class GrownForest:
+    """A fitted pipeline that ends in a forest, from which the forests of smaller depth can be read."""
+
+    def __init__(self, model: PipelineModel, spark: SparkSession):
+        self.model = model
+        forest = model.stages[-1]
+        nodes = explain.tree_nodes(spark, forest, os.path.join(work_dir(spark, "grown_forest"), "forest"))
+        self.trees = [{} for _ in range(forest.getNumTrees)]
+        shape = nodes.select(
+            "tree_id", "node_id", "is_leaf", "left_child", "right_child", "prediction", "class1_share"
+        )
+        for node in shape.collect():  # at most 2 ** (depth + 1) rows a tree
+            self.trees[node.tree_id][node.node_id] = node
+        forest.setLeafCol("leaf")
+
+
+class ForestOfDepth(Transformer):
+    """Scores rows as the forest of ``depth`` would that is the top of a deeper one."""
+
+    def __init__(self, grown: GrownForest, depth: int):
+        super().__init__()
+        self.grown, self.depth = grown, depth
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = self.grown.model.transform(dataset).withColumn("leaf", vector_to_array("leaf"))
+        shares = [
+            F.lit(leaf_shares(tree, self.depth))[F.col("leaf")[i].cast("int")] for i, tree in enumerate(self.grown.trees)
+        ]
+        return scored.withColumn("probability", reduce(add, shares) / len(shares))
+
+
+class SearchedPipeline(Pipeline):
+    """A pipeline for searches over ``stages``: forests that differ only in their depth are grown once.
+
+    A forest grows level by level and draws its rows and channels from its
+    seed, so on equal rows a shallow forest is the top of a deeper one (while
+    the counts of a level fit in the learner's ``maxMemoryInMB``).
+    """
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps) -> Iterator[tuple[int, Transformer]]:
+        learners = [params[self.stages][-1] for params in paramMaps]
+        settings = [_settings_but_depth(params[self.stages]) for params in paramMaps]
+        grown: dict[int, GrownForest] = {}
+        growing = threading.Lock()
+
+        def fit(i: int) -> tuple[int, Transformer]:
+            twins = [j for j, other in enumerate(settings) if other is not None and other == settings[i]]
+            if len(twins) < 2:
+                return i, self.fit(dataset, paramMaps[i])
+            deepest = max(twins, key=lambda j: learners[j].getMaxDepth())
+            with growing:
+                if deepest not in grown:
+                    grown[deepest] = GrownForest(self.fit(dataset, paramMaps[deepest]), dataset.sparkSession)
+            return i, ForestOfDepth(grown[deepest], learners[i].getMaxDepth())
+
+        return map(fit, range(len(learners)))
+
+
+def _settings_but_depth(stages: list) -> tuple[list, dict] | None:
+    """What two pipelines must share for the forest of one to be the top of the other's; None for other learners."""
+    *before, learner = stages
+    if not isinstance(learner, RandomForestClassifier):
+        return None
+    return before, {p.name: value for p, value in learner.extractParamMap().items() if p.name != "maxDepth"}
+
+
 def depth_grid(est: Estimator, depths: list[int] = DEPTHS, param=None):
     p = param if param is not None else est.maxDepth
     return ParamGridBuilder().addGrid(p, depths).build()
@@ -111,7 +201,7 @@ def depth_grid(est: Estimator, depths: list[int] = DEPTHS, param=None):
 
 @dataclass
 class SearchResult:
-    model: CrossValidatorModel
+    model: Model
     table: DataFrame
     best_depth: int
 
@@ -125,9 +215,10 @@ def cross_validate(
     parallelism: int = 3,
 ) -> SearchResult:
     """Mean and sample stddev of fold AUROC per depth; the best (ties to smaller depth) is refitted."""
+    pipeline = SearchedPipeline(stages=[])
     cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=depth_grid(est, depths, depth_param),
+        estimator=pipeline,
+        estimatorParamMaps=[{pipeline.stages: [est.copy(depth)]} for depth in depth_grid(est, depths, depth_param)],
         evaluator=auroc_evaluator(),
         numFolds=3,
         foldCol="fold",
@@ -143,7 +234,7 @@ def cross_validate(
     best = max(range(len(depths)), key=lambda i: (avg[i], -depths[i]))
     rows = [(depths[i], float(avg[i]), float(std[i]), i == best) for i in range(len(depths))]
     table = spark.createDataFrame(rows, "max_depth int, avg_auroc double, std_auroc double, is_best boolean")
-    return SearchResult(model, table, depths[best])
+    return SearchResult(model.bestModel.stages[-1], table, depths[best])
 
 
 def folded_training(featurized_train: DataFrame) -> DataFrame:
@@ -162,7 +253,7 @@ class Experiment:
 
     @property
     def model(self):
-        return self.search.model.bestModel
+        return self.search.model
 
 
 def run_experiment(spark: SparkSession, bronze: DataFrame, family: str, parallelism: int = 3) -> Experiment:
@@ -178,7 +269,7 @@ def run_experiment(spark: SparkSession, bronze: DataFrame, family: str, parallel
         search = cross_validate(spark, estimator(family), folded_training(train), parallelism=parallelism)
         test = data.filter(F.col("split") == "test")
         scored = materialize(
-            predict(search.model.bestModel, test).select("reading_id", "label", "probability_damaged", "prediction_damaged")
+            predict(search.model, test).select("reading_id", "label", "probability_damaged", "prediction_damaged")
         )
         counts = data.agg(
             F.count_if(F.col("split") == "train").alias("train_rows"),

@@ -71,6 +71,26 @@ def test_learners_get_bounded_partitions(spark, monkeypatch):
         assert rows is train
 
 
+def test_forests_of_all_depths_are_read_from_one(spark, sf001, monkeypatch):
+    train = features.featurizer().fit(bronze(spark, sf001)).transform(bronze(spark, sf001))
+    rows = train.select("reading_id", "features", "label").repartition(4, "reading_id").cache()
+    fits = []
+    fit = training.Pipeline._fit
+    monkeypatch.setattr(training.Pipeline, "_fit", lambda self, df: fits.append(self.getStages()) or fit(self, df))
+    search = training.SearchedPipeline(stages=[])
+    depths = [1, 3, 4, 6]
+    found = dict(search.fitMultiple(rows, [{search.stages: [training.random_forest(d)]} for d in depths]))
+    assert [stages[-1].getMaxDepth() for stages in fits] == [6]
+    for i, depth in enumerate(depths):
+        alone = training.predict(training.random_forest(depth).fit(rows), rows)
+        both = alone.select("reading_id", "probability_damaged").join(
+            found[i].transform(rows).select("reading_id", "probability"), "reading_id"
+        )
+        assert both.where("abs(probability - probability_damaged) > 1e-12").count() == 0
+        assert both.count() == rows.count()
+    rows.unpersist()
+
+
 def test_equal_counts_order_alphabetically(spark):
     # Made-up rows: two classes of equal size.
     df = spark.createDataFrame([("HEALTHY",), ("DAMAGED",)] * 3, "ReadingType string")
