@@ -29,6 +29,7 @@ from gearwatch.plans.inputs import bounds, bronze
 from gearwatch.session import (
     checkpoint_root,
     committed_subdirs,
+    discard,
     materialize,
     named_dir,
     path_exists,
@@ -113,9 +114,12 @@ def _cross_validate(spark: SparkSession, data_dir: str, family: str) -> DataFram
 
     _, feat = features.featurize(bronze(spark, data_dir))
     train = feat.filter(F.col("split") == "train").withColumn("features", array_to_vector("features"))
-    training.require_both_classes(train)
-    folded = training.folded_training(train.select("reading_id", "features", "label"))
-    return training.cross_validate(spark, training.estimator(family), folded).table
+    train = materialize(train.select("reading_id", "features", "label"))
+    try:
+        training.require_both_classes(train)
+        return training.cross_validate(spark, training.estimator(family), training.folded_training(train)).table
+    finally:
+        discard(train)
 
 
 def cross_validate_gbt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ forest's probabilities, importances and reload equality.
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -163,6 +164,18 @@ def test_tree_nodes_reproduce_forest(spark, sf001):
         assert abs(np.mean(shares) - expected.loc[row.reading_id].probability_damaged) < 1e-9
 
 
+def test_cross_validation_reads_training_rows_written_once(spark, sf001, monkeypatch):
+    files = []
+
+    def search(spark, learner, folded):
+        files.extend(folded.inputFiles())
+        return SimpleNamespace(table=None)
+
+    monkeypatch.setattr(training, "cross_validate", search)
+    modelling.cross_validate_forest(spark, sf001)
+    assert files and all("/materialized/" in f for f in files)
+
+
 def test_cross_validation_and_experiment_laws(spark, sf001):
     table = modelling.cross_validate_forest(spark, sf001).toPandas()
     assert sorted(table.max_depth) == [4, 5, 6] and table.is_best.sum() == 1
