@@ -106,6 +106,17 @@ def test_removed_bytes_equal_a_plain_search(spark, tmp_path, monkeypatch, stretc
     )
 
 
+def test_runs_of_a_batch_are_packed():
+    texts = [prose(i, 500).encode() for i in range(20)] + [b"short"]
+    packed = repeated_bytes.packed_runs(map(repeated_bytes.anchored_runs, texts))
+    assert [[tuple(run.values()) for run in runs] for runs in packed.to_pylist()] == [
+        list(repeated_bytes.anchored_runs(text)) for text in texts
+    ]
+    n_runs = len(packed.flatten())
+    assert packed.nbytes <= 28 * n_runs + 4 * (len(texts) + 1)
+    assert len(repeated_bytes.packed_runs([])) == 0
+
+
 def test_no_texts_have_no_repeats(no_docs):
     assert repeated_bytes.without_repeats(no_docs).count() == 0
 
