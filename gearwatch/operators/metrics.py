@@ -91,6 +91,27 @@ def exact_auroc(scored: DataFrame, score: str = "score", label: str = "label") -
     )
 
 
+def exact_aurocs(scored: DataFrame, n_scores: int) -> list[float]:
+    """``exact_auroc`` for each entry of the array ``scores``, from one sort of all their distinct values."""
+    # No array is empty, but an inner explode would compute them once more to filter on that.
+    each = scored.select("label", F.posexplode_outer("scores").alias("entry", "score"))
+    counts = each.groupBy("entry", "score").agg(
+        F.count_if(F.col("label") == 1.0).alias("n_pos"), F.count(F.lit(1)).alias("n_all")
+    )
+    # Ranks run on from one entry to the next, all of which have the same number of rows.
+    cum = running_totals(counts, "entry", ["n_all"], ["score"])
+    midrank = F.col("cum_n_all") - F.col("n_all") + (F.col("n_all") + 1) / 2.0
+    sums = cum.groupBy("entry").agg(
+        F.sum("n_pos").alias("p"), F.sum("n_all").alias("n"), F.sum(F.col("n_pos") * midrank).alias("ranks")
+    )
+    found = {r.entry: r for r in sums.collect()}  # one row per entry
+    aurocs = []
+    for i in range(n_scores):
+        p, n, ranks = found[i].p, found[i].n, found[i].ranks
+        aurocs.append((ranks - i * n * p - p * (p + 1) / 2) / (p * (n - p)))
+    return aurocs
+
+
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One ROC point per distinct score (falling thresholds) plus the origin with threshold NULL."""
     cum = running_totals(score_counts(scored, score, label), "score", ["n_pos", "n_neg", "n_all"], descending=True)

@@ -14,14 +14,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 from operator import add
+from statistics import mean, stdev
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -143,6 +146,10 @@ class GrownForest:
             self.trees[node.tree_id][node.node_id] = node
         forest.setLeafCol("leaf")
 
+    def leaves(self, rows: DataFrame) -> DataFrame:
+        """Add ``leaf``, the number of the leaf that a row reaches in each tree."""
+        return self.model.transform(rows).withColumn("leaf", vector_to_array("leaf"))
+
 
 class ForestOfDepth(Transformer):
     """Scores rows as the forest of ``depth`` would that is the top of a deeper one."""
@@ -151,12 +158,14 @@ class ForestOfDepth(Transformer):
         super().__init__()
         self.grown, self.depth = grown, depth
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.grown.model.transform(dataset).withColumn("leaf", vector_to_array("leaf"))
+    def probability(self, leaf: str = "leaf") -> Column:
         shares = [
-            F.lit(leaf_shares(tree, self.depth))[F.col("leaf")[i].cast("int")] for i, tree in enumerate(self.grown.trees)
+            F.lit(leaf_shares(tree, self.depth))[F.col(leaf)[i].cast("int")] for i, tree in enumerate(self.grown.trees)
         ]
-        return scored.withColumn("probability", reduce(add, shares) / len(shares))
+        return reduce(add, shares) / len(shares)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.grown.leaves(dataset).withColumn("probability", self.probability())
 
 
 class SearchedPipeline(Pipeline):
@@ -194,6 +203,60 @@ def _settings_but_depth(stages: list) -> tuple[list, dict] | None:
     return before, {p.name: value for p, value in learner.extractParamMap().items() if p.name != "maxDepth"}
 
 
+def scores_of_each(models: list[Transformer], rows: DataFrame) -> DataFrame:
+    """``label`` and the array ``scores``: the probability of class 1 by each model, in one pass over the rows."""
+    kept, scores, grown = rows.columns, [], []
+    for i, model in enumerate(models):
+        if not isinstance(model, ForestOfDepth):
+            scored = model.transform(rows).withColumn(f"score_{i}", vector_to_array("probability")[1])
+            kept, score = [*kept, f"score_{i}"], F.col(f"score_{i}")
+        else:
+            if model.grown not in grown:
+                grown.append(model.grown)
+                scored = model.grown.leaves(rows).withColumnRenamed("leaf", f"leaf_{len(grown) - 1}")
+                kept = [*kept, f"leaf_{len(grown) - 1}"]
+            score = model.probability(f"leaf_{grown.index(model.grown)}")
+        rows = scored.select(*kept)
+        scores.append(score)
+    return rows.select("label", F.array(*scores).alias("scores"))
+
+
+def fits_at_once(train: DataFrame, most: int) -> int:
+    """How many learners to fit side by side: one where the rows keep the cluster busy, up to ``most`` where they don't.
+
+    Each holds its own copy of the training rows in memory.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(most, 4 * cores // max(1, train.rdd.getNumPartitions())))
+
+
+def fold_aurocs(
+    folded: DataFrame, learners: list[Estimator], parallelism: int, before: Pipeline | None = None
+) -> list[list[float]]:
+    """Per learner its AUROC on every fold, fitted on the other folds.
+
+    ``before`` makes ``features`` and ``label``; it is fitted once inside every fold, for all learners.
+    """
+    found = []
+    for fold in range(sampling.NUM_FOLDS):
+        train, held = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        if before:
+            prepared = before.fit(train)
+            train, held = prepared.transform(train), prepared.transform(held)
+        train = train.select("features", "label").persist(StorageLevel.DISK_ONLY)
+        try:
+            search = SearchedPipeline(stages=[])
+            fits = search.fitMultiple(train, [{search.stages: [learner]} for learner in learners])
+            with ThreadPool(fits_at_once(train, parallelism)) as pool:
+                fit = inheritable_thread_target(folded.sparkSession)(lambda _: next(fits))
+                models = dict(pool.map(fit, learners, chunksize=1))
+        finally:
+            train.unpersist()
+        scored = scores_of_each([models[i] for i in range(len(learners))], held.select("features", "label"))
+        found.append(metrics.exact_aurocs(scored, len(learners)))
+    return [list(of_learner) for of_learner in zip(*found)]
+
+
 def depth_grid(est: Estimator, depths: list[int] = DEPTHS, param=None):
     p = param if param is not None else est.maxDepth
     return ParamGridBuilder().addGrid(p, depths).build()
@@ -215,26 +278,14 @@ def cross_validate(
     parallelism: int = 3,
 ) -> SearchResult:
     """Mean and sample stddev of fold AUROC per depth; the best (ties to smaller depth) is refitted."""
-    pipeline = SearchedPipeline(stages=[])
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=[{pipeline.stages: [est.copy(depth)]} for depth in depth_grid(est, depths, depth_param)],
-        evaluator=auroc_evaluator(),
-        numFolds=3,
-        foldCol="fold",
-        parallelism=parallelism,
-        seed=DEFAULT_SEED,
-    )
+    learners = [est.copy(depth) for depth in depth_grid(est, depths, depth_param)]
     with bounded_partitions(folded) as rows:
-        model = cv.fit(rows)
-    avg = list(model.avgMetrics)
-    # Spark reports the population deviation over folds; rescale to the sample deviation.
-    k = 3
-    std = [s * math.sqrt(k / (k - 1)) for s in model.stdMetrics]
-    best = max(range(len(depths)), key=lambda i: (avg[i], -depths[i]))
-    rows = [(depths[i], float(avg[i]), float(std[i]), i == best) for i in range(len(depths))]
+        aurocs = fold_aurocs(rows, learners, parallelism)
+        best = max(range(len(depths)), key=lambda i: (mean(aurocs[i]), -depths[i]))
+        model = learners[best].fit(rows)
+    rows = [(depth, mean(a), stdev(a), i == best) for i, (depth, a) in enumerate(zip(depths, aurocs))]
     table = spark.createDataFrame(rows, "max_depth int, avg_auroc double, std_auroc double, is_best boolean")
-    return SearchResult(model.bestModel.stages[-1], table, depths[best])
+    return SearchResult(model, table, depths[best])
 
 
 def folded_training(featurized_train: DataFrame) -> DataFrame:
@@ -326,28 +377,21 @@ def compare_pipelines(
     train = materialize(sampling.with_folds(split.where("split = 'train'").drop("split")))
     try:
         sampling.check_folds(train)
-        pipeline, raw_to_features = SearchedPipeline(stages=[]), featurizer().getStages()
-        grid = [{pipeline.stages: [*raw_to_features, c.learner]} for c in candidates]
-        search = CrossValidator(
-            estimator=pipeline, estimatorParamMaps=grid, evaluator=auroc_evaluator(), numFolds=sampling.NUM_FOLDS,
-            foldCol="fold", parallelism=parallelism, seed=DEFAULT_SEED,
-        )
         with bounded_partitions(train) as rows:
-            found = search.fit(rows)
-        tested = score_with_pipeline(found.bestModel, split.where("split = 'test'"), keep_class=True)
+            aurocs = fold_aurocs(rows, [c.learner for c in candidates], parallelism, featurizer())
+            best = max(range(len(candidates)), key=lambda i: (mean(aurocs[i]), -i))
+            model = Pipeline(stages=[*featurizer().getStages(), candidates[best].learner]).fit(rows)
+        tested = score_with_pipeline(model, split.where("split = 'test'"), keep_class=True)
         labelled = tested.select("probability_damaged", (F.col("true_class") == DAMAGED).cast("double").alias("label"))
         auroc = metrics.exact_auroc(labelled, "probability_damaged", "label").first()["auroc"]
     finally:
         discard(split, train)
-    best = max(range(len(candidates)), key=lambda i: (found.avgMetrics[i], -i))
-    # Spark reports the population deviation over folds; rescale to the sample deviation.
-    rescale = math.sqrt(sampling.NUM_FOLDS / (sampling.NUM_FOLDS - 1))
     rows = [
-        (c.family, c.max_depth, float(avg), float(std) * rescale, i == best, auroc if i == best else None)
-        for i, (c, avg, std) in enumerate(zip(candidates, found.avgMetrics, found.stdMetrics))
+        (c.family, c.max_depth, mean(a), stdev(a), i == best, auroc if i == best else None)
+        for i, (c, a) in enumerate(zip(candidates, aurocs))
     ]
     schema = "model_family string, max_depth int, avg_auroc double, std_auroc double, is_best boolean, test_auroc double"
-    return PipelineSearch(found.bestModel, spark.createDataFrame(rows, schema), auroc)
+    return PipelineSearch(model, spark.createDataFrame(rows, schema), auroc)
 
 
 def save_model(model: PipelineModel, folder: str) -> None:

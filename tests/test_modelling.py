@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from conftest import duck
@@ -92,6 +92,32 @@ def test_forests_of_all_depths_are_read_from_one(spark, sf001, monkeypatch):
     rows.unpersist()
 
 
+def test_channels_are_scaled_once_per_fold_for_all_candidates(spark, sf001, monkeypatch):
+    fits = []
+    fit = training.Pipeline._fit
+    monkeypatch.setattr(training.Pipeline, "_fit", lambda self, df: fits.append(self.getStages()) or fit(self, df))
+    lines = [LogisticRegression(featuresCol="features", labelCol="label", maxIter=n) for n in (1, 2)]
+    found = training.compare_pipelines(spark, bronze(spark, sf001), [training.Candidate("line", line) for line in lines])
+    assert found.table.count() == 2
+    assert sum(any(isinstance(stage, StandardScaler) for stage in stages) for stages in fits) == 3 + 1
+
+
+def test_scores_of_many_models_are_judged_in_one_sort(spark):
+    # Made-up scores of three models: good with ties, constant, and inverted.
+    rows = [([i // 7 / 10, 0.5, 1 - i / 100], float(i % 3 == 0 or i > 70)) for i in range(100)]
+    scored = spark.createDataFrame(rows, "scores array<double>, label double")
+    alone = [
+        metrics.exact_auroc(scored.withColumn("score", F.col("scores")[i])).first()["auroc"] for i in range(3)
+    ]
+    assert np.allclose(metrics.exact_aurocs(scored, 3), alone, rtol=0, atol=1e-12) and alone[1] == 0.5
+
+
+def test_learners_of_many_partitions_are_fitted_one_by_one(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training.fits_at_once(spark.range(0, 1000, 1, 1), 3) == 3
+    assert training.fits_at_once(spark.range(0, 1000, 1, 5 * cores), 3) == 1
+
+
 def test_equal_counts_order_alphabetically(spark):
     # Made-up rows: two classes of equal size.
     df = spark.createDataFrame([("HEALTHY",), ("DAMAGED",)] * 3, "ReadingType string")
